@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracefidelity.operators import profiles as P
+from tracefidelity.plans import evaluation as EV
+from tracefidelity.plans import reports as RP
+from tracefidelity.sources import saved_results as SR
 from tracefidelity.operators.gaps import ENTITY_KEYS, entity_gaps
 from tracefidelity.plans.catalog import checks_of
 from tracefidelity.plans.evaluate import score_table
 from tracefidelity.session import TableStore
-from tracefidelity.sources.packets import load_trace_pair
+from tracefidelity.sources.packets import load_trace_pair, read_table
 
 CHECK_COLUMNS = ("query_id", "metric", "score")
 
@@ -280,3 +283,114 @@ def flow_records(spark, data_dir):
     """The directional flow table of both traces, written once as a reusable data set."""
     store = TableStore(spark, name="flow-records")
     return store.save(P.flow_records(_flows(spark, data_dir)), "flow_records")
+
+
+# ---- saved evaluations and their reports ---------------------------------------------
+
+def _saved(spark, data_dir):
+    return read_table(spark, data_dir, "saved_results")
+
+
+def _current(spark, data_dir):
+    return SR.current_documents(_saved(spark, data_dir))
+
+
+def _scored(spark, data_dir):
+    return SR.scored_entries(_current(spark, data_dir))
+
+
+def sanitize_saved_results(spark, data_dir):
+    """Every saved evaluation flattened to metric rows, NaN and infinite scores as null."""
+    return SR.sanitize_saved_results(_saved(spark, data_dir))
+
+
+def report_scores(spark, data_dir):
+    """One row per successful metric score of each job's current evaluation."""
+    return RP.report_scores(_scored(spark, data_dir))
+
+
+def report_failures(spark, data_dir):
+    """Failed checks and failed or unscored metrics of each job's current evaluation."""
+    docs = _current(spark, data_dir)
+    return RP.report_failures(SR.query_entries(docs), SR.metric_entries(docs))
+
+
+def report_overall(spark, data_dir):
+    """Mean, median, extremes, deviation and count of scores per job and phase."""
+    return RP.report_overall(_scored(spark, data_dir))
+
+
+def report_percentiles(spark, data_dir):
+    """Thirteen interpolated percentiles of scores per job and phase."""
+    return RP.report_percentiles(_scored(spark, data_dir))
+
+
+def report_by_category(spark, data_dir):
+    """Score statistics per metric family."""
+    return RP.report_by_category(_scored(spark, data_dir))
+
+
+def report_by_metric_type(spark, data_dir):
+    """Score statistics per comparison kind."""
+    return RP.report_by_metric_type(_scored(spark, data_dir))
+
+
+def report_by_section(spark, data_dir):
+    """Score statistics per check section and per metric name."""
+    return RP.report_by_section(_scored(spark, data_dir))
+
+
+def report_best(spark, data_dir):
+    """Five lowest scores per job and phase."""
+    return RP.report_best(_scored(spark, data_dir))
+
+
+def report_worst(spark, data_dir):
+    """Five highest scores per job and phase."""
+    return RP.report_worst(_scored(spark, data_dir))
+
+
+def report_overall_rms(spark, data_dir):
+    """Root mean square of each job's rounded phase means."""
+    docs = _current(spark, data_dir)
+    return RP.report_overall_rms(SR.scored_entries(docs), docs)
+
+
+def rank_jobs_by_fidelity(spark, data_dir):
+    """All evaluated jobs ranked by overall fidelity, best first."""
+    docs = _current(spark, data_dir)
+    rms = RP.report_overall_rms(SR.scored_entries(docs), docs)
+    ranked = RP.rank_jobs(rms)
+    return ranked.join(docs.select("job_id", F.col("doc.mode").alias("mode")), on="job_id", how="left").select(
+        "job_id", "rms", "rank", "mode"
+    )
+
+
+def report_quality_band(spark, data_dir):
+    """Each scored metric labelled Excellent, Moderate or Poor."""
+    return RP.report_quality_band(_scored(spark, data_dir))
+
+
+def report_similarity_percent(spark, data_dir):
+    """Each metric as a whole-number similarity percentage, 0 when unscored."""
+    return RP.report_similarity_percent(SR.metric_entries(_current(spark, data_dir)))
+
+
+# ---- whole evaluations -----------------------------------------------------------------
+
+def evaluate_folder(spark, data_dir, name="evaluation"):
+    """Evaluate the folder's trace pair, writing scores, reports and the document."""
+    store = TableStore(spark, name=name)
+    return EV.evaluate(load_trace_pair(spark, data_dir), store), store
+
+
+def evaluate_trace_pair(spark, data_dir):
+    """All 135 catalog scores of the trace pair, with reports and a result document written."""
+    ev, _ = evaluate_folder(spark, data_dir)
+    return ev.scores.select(*EV.SCORE_COLUMNS)
+
+
+def export_result_document(spark, data_dir):
+    """The evaluation as one nested JSON document, written and read back."""
+    ev, store = evaluate_folder(spark, data_dir, name="export")
+    return EV.write_document_json(ev.document, store.path("document_json"))
