@@ -9,18 +9,24 @@ Run one from the shell with ``python -m tracefidelity <job> <data_dir>``.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracefidelity.operators import profiles as P
+from tracefidelity.plans import batch as BT
 from tracefidelity.plans import evaluation as EV
 from tracefidelity.plans import reports as RP
+from tracefidelity.sources import job_log as JL
 from tracefidelity.sources import saved_results as SR
+from tracefidelity.sources import uploads as U
 from tracefidelity.operators.gaps import ENTITY_KEYS, entity_gaps
 from tracefidelity.plans.catalog import checks_of
 from tracefidelity.plans.evaluate import score_table
-from tracefidelity.session import TableStore
-from tracefidelity.sources.packets import load_trace_pair, read_table
+from tracefidelity.session import TableStore, checkpoint_dir
+from tracefidelity.sources.packets import TRACE_COLUMNS, load_trace_pair, read_table
 
 CHECK_COLUMNS = ("query_id", "metric", "score")
 
@@ -394,3 +400,60 @@ def export_result_document(spark, data_dir):
     """The evaluation as one nested JSON document, written and read back."""
     ev, store = evaluate_folder(spark, data_dir, name="export")
     return EV.write_document_json(ev.document, store.path("document_json"))
+
+
+# ---- uploads, pairing and the job queue ------------------------------------------------
+
+def _lines(spark, data_dir):
+    return read_table(spark, data_dir, "trace_csv_lines")
+
+
+def _uploads(spark, data_dir):
+    return read_table(spark, data_dir, "trace_uploads")
+
+
+def ingest_trace_csv(spark, data_dir):
+    """Typed trace rows of every uploaded CSV; rejected files and quarantined lines written."""
+    res = U.ingest(_lines(spark, data_dir))
+    store = TableStore(spark, name="ingest")
+    store.save(res.rejected, "rejected_files")
+    store.save(res.quarantine, "quarantine")
+    store.save(U.accepted_counts(res), "accepted_counts")
+    return store.save(res.rows, "rows")
+
+
+def trace_csv_to_parquet(spark, data_dir):
+    """One Parquet data set of the seven trace columns per valid upload, with its row count."""
+    res = U.ingest(_lines(spark, data_dir))
+    store = TableStore(spark, name="csv-to-parquet")
+    path = store.path("uploads")
+    res.rows.select("upload_id", *TRACE_COLUMNS).write.mode("overwrite").partitionBy("upload_id").parquet(path)
+    written = spark.read.parquet(path).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n"))
+    valid = res.headers.where("valid").select("upload_id")
+    return valid.join(written, "upload_id", "left").select(
+        "upload_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows")
+    )
+
+
+def pair_job_traces(spark, data_dir):
+    """Each job's current real and synthetic uploads as one trace pair; failures written."""
+    res = U.ingest(_lines(spark, data_dir))
+    paired = U.pair_jobs(_uploads(spark, data_dir), res)
+    store = TableStore(spark, name="pairing")
+    store.save(paired.failed, "failed_jobs")
+    return paired.pairs
+
+
+def resume_interrupted_jobs(spark, data_dir):
+    """Jobs whose latest status is queued or running, with the mode they were queued in."""
+    return JL.ready_jobs(read_table(spark, data_dir, "job_events"))
+
+
+def evaluate_ready_jobs(spark, data_dir, state_dir=None):
+    """Evaluate every ready job from its current uploads; resumable through ``state_dir``."""
+    if state_dir is None:
+        digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        state_dir = os.path.join(checkpoint_dir(spark), f"ready-jobs-{digest}")
+    return BT.evaluate_ready_jobs(
+        spark, read_table(spark, data_dir, "job_events"), _uploads(spark, data_dir), _lines(spark, data_dir), state_dir
+    )

@@ -77,4 +77,5 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        # Read with the written schema, so an empty table reads back as well.
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
