@@ -15,7 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracefidelity.operators import distances as D
 from tracefidelity.operators import profiles as P
+from tracefidelity.operators import quality as QC
+from tracefidelity.operators import series as S
 from tracefidelity.plans import batch as BT
 from tracefidelity.plans import evaluation as EV
 from tracefidelity.plans import reports as RP
@@ -23,8 +26,8 @@ from tracefidelity.sources import job_log as JL
 from tracefidelity.sources import saved_results as SR
 from tracefidelity.sources import uploads as U
 from tracefidelity.operators.gaps import ENTITY_KEYS, entity_gaps
-from tracefidelity.plans.catalog import checks_of
-from tracefidelity.plans.evaluate import score_table
+from tracefidelity.plans.catalog import CATALOG, checks_of
+from tracefidelity.plans.evaluate import ProfileSet, long_table, score_table
 from tracefidelity.session import TableStore, checkpoint_dir
 from tracefidelity.sources.packets import TRACE_COLUMNS, load_trace_pair, read_table
 
@@ -457,3 +460,116 @@ def evaluate_ready_jobs(spark, data_dir, state_dir=None):
     return BT.evaluate_ready_jobs(
         spark, read_table(spark, data_dir, "job_events"), _uploads(spark, data_dir), _lines(spark, data_dir), state_dir
     )
+
+
+# ---- data quality and raw distances ----------------------------------------------------
+
+def validate_trace(spark, data_dir):
+    """Nulls, out-of-range ports, non-positive lengths and duplicate rows per side."""
+    return QC.validate_trace(load_trace_pair(spark, data_dir))
+
+
+def wasserstein_raw_lengths(spark, data_dir):
+    """Unweighted, unscaled earth mover's distance between the two packet-length samples."""
+    pair = load_trace_pair(spark, data_dir)
+    samples = pair.where(F.col("pkt_len").isNotNull()).select(
+        F.lit("pktlen_wasserstein_raw").alias("metric"), "side", F.col("pkt_len").alias("x")
+    )
+    raw = D.wasserstein_samples_kernel(samples, ["metric"])
+    synth = (
+        pair.where((F.col("side") == "synthetic") & F.col("pkt_len").isNotNull())
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit("pktlen_wasserstein_raw").alias("metric"), "n")
+    )
+    return synth.join(raw, "metric", "left").select(
+        "metric", F.when(F.col("n") == 0, F.lit(1.0)).otherwise(F.col("raw")).alias("score")
+    )
+
+
+# ---- comparison series -----------------------------------------------------------------
+
+def _series_long(spark, data_dir, rows):
+    profiles = ProfileSet(load_trace_pair(spark, data_dir))
+    return long_table(profiles, rows)
+
+
+def _catalog_where(pred):
+    return [r for r in CATALOG if pred(r)]
+
+
+def _query_ids(spark, rows):
+    return spark.createDataFrame([(r.metric, r.query_id) for r in rows], "metric string, query_id string")
+
+
+def series_scalar_pair(spark, data_dir):
+    """Real and synthetic values behind each relative-error score of the packet phase."""
+    rows = _catalog_where(lambda r: r.kernel == "RE")
+    long = _series_long(spark, data_dir, rows)
+    pairs = S.scalar_pairs(long, ["metric"]).join(F.broadcast(_query_ids(spark, rows)), "metric")
+    return pairs.select("query_id", "metric", "real", "synthetic")
+
+
+def series_topn_values(spark, data_dir):
+    """Rank-aligned top-10 values of every top-N value metric, with a display unit."""
+    rows = _catalog_where(lambda r: r.kernel == "TV")
+    long = _series_long(spark, data_dir, rows)
+    return S.topn_values(long, ["metric"], _query_ids(spark, rows))
+
+
+def series_topn_key_overlap(spark, data_dir):
+    """Both top-10 port sets of every top-N key metric, with membership flags."""
+    long = _series_long(spark, data_dir, _catalog_where(lambda r: r.kernel == "TK"))
+    return S.topn_key_overlap(long, ["metric"])
+
+
+def series_top_categories(spark, data_dir):
+    """Ten ports with the largest real share for each port-keyed distribution."""
+    rows = _catalog_where(lambda r: r.kernel == "JK" and r.query_id[:3] in ("SP-", "DP-"))
+    return S.top_categories(_series_long(spark, data_dir, rows), ["metric"])
+
+
+DOMINANT_METRICS = {
+    "packet_stateless_srcport_distribution": S.DOMINANT_PORTS,
+    "packet_stateless_dstport_distribution": S.DOMINANT_PORTS,
+    "packet_stateless_proto_distribution": None,
+}
+
+
+def series_dominant_categories(spark, data_dir):
+    """Port and protocol keys ordered by the larger of their two shares."""
+    long = _series_long(spark, data_dir, _catalog_where(lambda r: r.metric in DOMINANT_METRICS))
+    limit = None
+    for name, cap in DOMINANT_METRICS.items():
+        if cap is not None:
+            limit = (F.when if limit is None else limit.when)(F.col("metric") == name, F.lit(cap))
+    return S.dominant_categories(long, ["metric"], limit)
+
+
+def series_rank_share_head(spark, data_dir):
+    """Shares at ranks 1..500 of every rank-aligned flow distribution."""
+    rows = _catalog_where(lambda r: r.kernel == "JR" and r.phase != "packet")
+    return S.rank_share_head(_series_long(spark, data_dir, rows).drop("kernel", "k", "korder"), ["metric"])
+
+
+def series_rank_share_log(spark, data_dir):
+    """Shares at up to 500 log-spaced ranks of the two address distributions."""
+    rows = _catalog_where(lambda r: r.kernel == "JR" and r.phase == "packet")
+    return S.rank_share_log(_series_long(spark, data_dir, rows).drop("kernel", "k", "korder"), ["metric"])
+
+
+def series_time_histogram(spark, data_dir):
+    """The per-second packet histograms downsampled to about 50 points."""
+    long = _series_long(spark, data_dir, _catalog_where(lambda r: r.kernel == "W1"))
+    hist = long.select("metric", "side", F.col("korder").alias("x"), F.col("value").alias("w"))
+    out = S.downsampled_histogram(hist, ["metric"])
+    return out.select("grp", F.round(F.col("mean_offset") / 3600.0, 2).alias("position"), "real_share", "synthetic_share")
+
+
+def series_length_histogram(spark, data_dir):
+    """The packet-length histograms downsampled to about 50 points."""
+    long = _series_long(spark, data_dir, _catalog_where(lambda r: r.metric == "packet_stateless_pktlen_distribution"))
+    hist = long.where(F.col("korder").isNotNull()).select(
+        "metric", "side", F.col("korder").alias("x"), F.col("value").alias("w")
+    )
+    out = S.downsampled_histogram(hist, ["metric"])
+    return out.select("grp", F.col("mean_x").cast("bigint").alias("label"), "real_share", "synthetic_share")

@@ -289,3 +289,34 @@ FLOW_RECORDS_SQL = f"""WITH {PAIR}
 SELECT side, srcip, dstip, srcport, dstport, proto, COUNT(*) AS packets, SUM(pkt_len) AS bytes,
        MIN(time) AS first_time, MAX(time) AS last_time
 FROM pair GROUP BY side, srcip, dstip, srcport, dstport, proto"""
+
+WASSERSTEIN_RAW_LENGTHS_SQL = f"""WITH {PAIR},
+pos AS (SELECT pkt_len AS x, CAST(COUNT(*) FILTER (WHERE side = 'real') AS DOUBLE) AS r,
+               CAST(COUNT(*) FILTER (WHERE side = 'synthetic') AS DOUBLE) AS s
+        FROM pair WHERE pkt_len IS NOT NULL GROUP BY pkt_len),
+t AS (SELECT COALESCE(SUM(r), 0) AS rt, COALESCE(SUM(s), 0) AS st FROM pos),
+c AS (SELECT x, SUM(r) OVER (ORDER BY x) AS cr, SUM(s) OVER (ORDER BY x) AS cs, LEAD(x) OVER (ORDER BY x) AS nx FROM pos)
+SELECT 'pktlen_wasserstein_raw' AS metric,
+       CASE WHEN MAX(t.st) = 0 THEN 1.0 WHEN MAX(t.rt) = 0 THEN NULL
+            ELSE SUM(ABS(cr / t.rt - cs / t.st) * COALESCE(nx - x, 0)) END AS score
+FROM t LEFT JOIN c ON TRUE"""
+
+VALIDATE_TRACE_SQL = f"""WITH {PAIR},
+sides AS (SELECT 'real' AS side UNION ALL SELECT 'synthetic'),
+checks AS (
+  SELECT side, 'null' AS "check", 'time' AS "column", COUNT(*) FILTER (WHERE time IS NULL) AS n FROM pair GROUP BY side
+  UNION ALL SELECT side, 'null', 'pkt_len', COUNT(*) FILTER (WHERE pkt_len IS NULL) FROM pair GROUP BY side
+  UNION ALL SELECT side, 'null', 'srcip', COUNT(*) FILTER (WHERE srcip IS NULL) FROM pair GROUP BY side
+  UNION ALL SELECT side, 'null', 'dstip', COUNT(*) FILTER (WHERE dstip IS NULL) FROM pair GROUP BY side
+  UNION ALL SELECT side, 'null', 'srcport', COUNT(*) FILTER (WHERE srcport IS NULL) FROM pair GROUP BY side
+  UNION ALL SELECT side, 'null', 'dstport', COUNT(*) FILTER (WHERE dstport IS NULL) FROM pair GROUP BY side
+  UNION ALL SELECT side, 'null', 'proto', COUNT(*) FILTER (WHERE proto IS NULL) FROM pair GROUP BY side
+  UNION ALL SELECT side, 'port_out_of_range', 'srcport', COUNT(*) FILTER (WHERE srcport < 0 OR srcport > 65535) FROM pair GROUP BY side
+  UNION ALL SELECT side, 'port_out_of_range', 'dstport', COUNT(*) FILTER (WHERE dstport < 0 OR dstport > 65535) FROM pair GROUP BY side
+  UNION ALL SELECT side, 'length_not_positive', 'pkt_len', COUNT(*) FILTER (WHERE pkt_len <= 0) FROM pair GROUP BY side
+  UNION ALL SELECT side, 'duplicate_row', '*', SUM(n - 1) FROM (
+      SELECT side, COUNT(*) AS n FROM pair GROUP BY side, time, pkt_len, srcip, dstip, srcport, dstport, proto) GROUP BY side),
+kinds AS (SELECT DISTINCT "check", "column" FROM checks)
+SELECT s.side, k."check" AS "check", k."column" AS "column", CAST(COALESCE(c.n, 0) AS BIGINT) AS rows
+FROM sides s CROSS JOIN kinds k
+LEFT JOIN checks c ON c.side = s.side AND c."check" = k."check" AND c."column" = k."column\""""
