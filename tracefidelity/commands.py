@@ -20,11 +20,13 @@ from tracefidelity.operators import profiles as P
 from tracefidelity.operators import quality as QC
 from tracefidelity.operators import series as S
 from tracefidelity.plans import batch as BT
+from tracefidelity.plans import custom as CU
 from tracefidelity.plans import evaluation as EV
 from tracefidelity.plans import reports as RP
 from tracefidelity.sources import job_log as JL
 from tracefidelity.sources import saved_results as SR
 from tracefidelity.sources import uploads as U
+from tracefidelity.streaming import flows as ST
 from tracefidelity.operators.gaps import ENTITY_KEYS, entity_gaps
 from tracefidelity.plans.catalog import CATALOG, checks_of
 from tracefidelity.plans.evaluate import ProfileSet, long_table, score_table
@@ -573,3 +575,43 @@ def series_length_histogram(spark, data_dir):
     )
     out = S.downsampled_histogram(hist, ["metric"])
     return out.select("grp", F.col("mean_x").cast("bigint").alias("label"), "real_share", "synthetic_share")
+
+
+# ---- extension points -------------------------------------------------------------------
+
+def run_named_metric(spark, data_dir, names=None):
+    """Score a list of metric names (all catalog metrics by default); unknown names are errors."""
+    return CU.named_metrics(load_trace_pair(spark, data_dir), names)
+
+
+# A check that is not in the catalog: packets per (protocol, destination port) service.
+SERVICE_MIX_TEMPLATE = (
+    "SELECT concat_ws('/', coalesce(proto, ''), coalesce(cast(dstport AS STRING), '')) AS key, "
+    "count(*) AS value FROM {table_name} GROUP BY proto, dstport"
+)
+SERVICE_MIX_METRICS = (
+    ("custom_service_mix_topnkey", "topnkey"),
+    ("custom_service_mix_distribution", "distribution"),
+)
+
+
+def run_custom_check(spark, data_dir, template=SERVICE_MIX_TEMPLATE, metrics=SERVICE_MIX_METRICS, query_id="CUSTOM-SERVICE"):
+    """Run a query template on both traces and score the results with named kernels."""
+    return CU.custom_check(load_trace_pair(spark, data_dir), template, metrics, query_id)
+
+
+# ---- streaming ----------------------------------------------------------------------------
+
+def _stream_state(spark, data_dir, name):
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_dir(spark), f"{name}-{digest}")
+
+
+def stream_flow_records(spark, data_dir, state_dir=None):
+    """The flow table kept current from packet streams; resumes from saved progress."""
+    return ST.stream_flow_records(spark, data_dir, state_dir or _stream_state(spark, data_dir, "stream-flows"))
+
+
+def stream_global_profile(spark, data_dir, state_dir=None):
+    """The whole-trace profile kept current from packet streams; resumes from saved progress."""
+    return ST.stream_global_profile(spark, data_dir, state_dir or _stream_state(spark, data_dir, "stream-profile"))

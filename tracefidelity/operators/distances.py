@@ -60,7 +60,7 @@ def top_n(df: DataFrame, unit: Sequence[str], order, n: int) -> DataFrame:
 def topn_keys_kernel(keyed: DataFrame, unit: Sequence[str], n: int = TOP_N) -> DataFrame:
     """TK: 1 - (keys in both top-n sets) / n.  Ties by key order ascending, null keys last."""
     unit = list(unit)
-    top = top_n(keyed, unit, [F.col("value").desc(), F.col("korder").asc_nulls_last()], n)
+    top = top_n(keyed, unit, [F.col("value").desc(), F.col("korder").asc_nulls_last(), F.col("k").asc_nulls_last()], n)
     per_key = top.groupBy(*unit, "k").agg(
         F.max(F.when(F.col("side") == "real", 1)).alias("_r"),
         F.max(F.when(F.col("side") == "synthetic", 1)).alias("_s"),

@@ -320,3 +320,6 @@ kinds AS (SELECT DISTINCT "check", "column" FROM checks)
 SELECT s.side, k."check" AS "check", k."column" AS "column", CAST(COALESCE(c.n, 0) AS BIGINT) AS rows
 FROM sides s CROSS JOIN kinds k
 LEFT JOIN checks c ON c.side = s.side AND c."check" = k."check" AND c."column" = k."column\""""
+
+STREAM_FLOW_RECORDS_SQL = FLOW_RECORDS_SQL
+STREAM_GLOBAL_PROFILE_SQL = PROFILE_GLOBAL_SQL
