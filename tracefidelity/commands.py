@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracefidelity.operators import approx as AP
 from tracefidelity.operators import distances as D
 from tracefidelity.operators import profiles as P
 from tracefidelity.operators import quality as QC
@@ -615,3 +616,40 @@ def stream_flow_records(spark, data_dir, state_dir=None):
 def stream_global_profile(spark, data_dir, state_dir=None):
     """The whole-trace profile kept current from packet streams; resumes from saved progress."""
     return ST.stream_global_profile(spark, data_dir, state_dir or _stream_state(spark, data_dir, "stream-profile"))
+
+
+# ---- approximate forms ---------------------------------------------------------------------
+
+def _flow_tuple():
+    return F.struct(*[F.col(c) for c in ("srcip", "dstip", "srcport", "dstport", "proto")])
+
+
+def approx_global_distinct(spark, data_dir):
+    """Per side: exact packets and sketch-estimated distinct addresses, ports, protocols, flows."""
+    pair = load_trace_pair(spark, data_dir)
+    targets = {c: F.col(c) for c in ("srcip", "dstip", "srcport", "dstport", "proto")}
+    targets["flows"] = _flow_tuple()
+    return AP.approx_distinct(pair, ["side"], targets, {"packets": F.count(F.lit(1))})
+
+
+def approx_port_fanout(spark, data_dir):
+    """Per side and source port: exact packets and sketch-estimated fan-out counts."""
+    pair = load_trace_pair(spark, data_dir)
+    targets = {
+        "srcip": F.col("srcip"),
+        "dstip": F.col("dstip"),
+        "dstport": F.col("dstport"),
+        "dstipport": F.struct("dstip", "dstport"),
+        "flows": _flow_tuple(),
+    }
+    return AP.approx_distinct(pair, ["side", "srcport"], targets, {"packets": F.count(F.lit(1))})
+
+
+def approx_js_ranked_flows(spark, data_dir):
+    """Approximate rank-aligned Jensen-Shannon scores of packets and bytes per flow."""
+    rows = [r for r in CATALOG if r.query_id in ("FT-PKT", "FT-BYTE") and r.kernel == "JR"]
+    long = long_table(ProfileSet(load_trace_pair(spark, data_dir)), rows).select("metric", "side", "value")
+    raw = AP.approx_js_ranked(long, ["metric"])
+    return raw.join(F.broadcast(_query_ids(spark, rows)), "metric").select(
+        "query_id", "metric", F.col("raw").alias("score")
+    )
