@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracefidelity.functions.scalar import js_distance, js_term, order_bucket, relative_error
-from tracefidelity.operators.prefix import running_totals
+from tracefidelity.operators.prefix import largest_group, running_totals
 
 TOP_N = 10
 # Added to the denominator of the top-N value distance.
@@ -115,11 +115,13 @@ def _identity(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def rank_runs(values: DataFrame, unit: Sequence[str], keep=_identity) -> DataFrame:
+def rank_runs(values: DataFrame, unit: Sequence[str], keep=_identity, block: int = RANK_BLOCK) -> DataFrame:
     """Each side's values collapsed to runs of equal value with their last rank.
 
     Values are clipped at 0 and sorted descending; ``end_rank`` is the run's last
     1-based position.  Equal values are interchangeable, so runs need no tie order.
+    When every (unit, side) has at most ``block`` runs, ranks come from one window per
+    group; otherwise from blocked running totals.
     """
     unit = list(unit)
     runs = (
@@ -128,8 +130,9 @@ def rank_runs(values: DataFrame, unit: Sequence[str], keep=_identity) -> DataFra
         .agg(F.count(F.lit(1)).alias("c"))
     )
     runs = keep(runs, "runs")
+    small = largest_group(runs, [*unit, "side"]) <= block
     ranked = running_totals(
-        runs, [*unit, "side"], "value", ["c"], order_bucket("value"), descending=True
+        runs, [*unit, "side"], "value", ["c"], order_bucket("value"), descending=True, single_window=small
     )
     return keep(ranked.withColumnRenamed("cum_c", "end_rank"), "ranked_runs")
 
@@ -141,52 +144,72 @@ def rank_segments(
 
     Returns unit, rank, width, real and synthetic (0 past a side's end) and the side
     totals ``rt``/``st``.  Each side contributes an event where a run starts and one
-    past its last rank; a forward fill over events, cut into rank blocks, gives the
-    current value of each side at every event.
+    past its last rank; a forward fill over events gives the current value of each
+    side at every event.  The fill runs in rank blocks, or in one window per unit when
+    every unit has at most ``block`` events.
     """
     unit = list(unit)
-    runs = rank_runs(values, unit, keep)
-    totals = runs.groupBy(*unit, "side").agg(
-        F.sum("c").alias("n"), F.sum(F.col("value") * F.col("c")).alias("t")
+    runs = rank_runs(values, unit, keep, block // 2)
+    tot = runs.groupBy(*unit).agg(
+        F.coalesce(F.sum(F.when(F.col("side") == "real", F.col("c"))), F.lit(0)).alias("nr"),
+        F.coalesce(F.sum(F.when(F.col("side") == "synthetic", F.col("c"))), F.lit(0)).alias("ns"),
+        F.coalesce(F.sum(F.when(F.col("side") == "real", F.col("value") * F.col("c"))), F.lit(0.0)).alias("rt"),
+        F.coalesce(F.sum(F.when(F.col("side") == "synthetic", F.col("value") * F.col("c"))), F.lit(0.0)).alias("st"),
     )
+    tot = keep(tot, "rank_totals")
     starts = runs.select(*unit, "side", (F.col("end_rank") - F.col("c") + 1).alias("rank"), "value")
-    both = F.explode(F.array(F.lit("real"), F.lit("synthetic"))).alias("side")
-    sides = runs.select(*unit).distinct().select(*unit, both)
-    ends = sides.join(totals, on=[*unit, "side"], how="left").select(
-        *unit, "side", (F.coalesce(F.col("n"), F.lit(0)) + 1).alias("rank"), F.lit(0.0).alias("value")
-    )
-    ev = starts.unionByName(ends).withColumn("_blk", F.floor((F.col("rank") - 1) / F.lit(block)))
-
-    def last_of(side):
-        return F.max(F.when(F.col("side") == side, F.struct("rank", "value"))).getField("value")
-
-    blocks = ev.groupBy(*unit, "_blk").agg(
-        F.min("rank").alias("_first"), last_of("real").alias("_lr"), last_of("synthetic").alias("_ls")
-    )
-    prior = Window.partitionBy(*unit).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    nxt = Window.partitionBy(*unit).orderBy("_blk")
-    blocks = blocks.select(
+    ends = tot.select(
         *unit,
-        "_blk",
-        F.last("_lr", ignorenulls=True).over(prior).alias("_cr"),
-        F.last("_ls", ignorenulls=True).over(prior).alias("_cs"),
-        F.lead("_first").over(nxt).alias("_nf"),
-    )
-    ev = ev.join(blocks, on=[*unit, "_blk"])
-    upto = Window.partitionBy(*unit, "_blk").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    inblk = Window.partitionBy(*unit, "_blk").orderBy("rank")
-    seg = ev.select(
-        *unit,
-        "rank",
-        F.coalesce(F.last(_side_value("real"), ignorenulls=True).over(upto), F.col("_cr")).alias("real"),
-        F.coalesce(F.last(_side_value("synthetic"), ignorenulls=True).over(upto), F.col("_cs")).alias("synthetic"),
-        F.coalesce(F.coalesce(F.lead("rank").over(inblk), F.col("_nf")) - F.col("rank"), F.lit(0)).alias("width"),
-    )
-    tot = totals.groupBy(*unit).agg(
-        F.coalesce(F.sum(_side_value("real", "t")), F.lit(0.0)).alias("rt"),
-        F.coalesce(F.sum(_side_value("synthetic", "t")), F.lit(0.0)).alias("st"),
-    )
-    return seg.join(_maybe_broadcast(tot, bounded_units), on=unit)
+        F.explode(
+            F.array(
+                F.struct(F.lit("real").alias("side"), (F.col("nr") + 1).alias("rank")),
+                F.struct(F.lit("synthetic").alias("side"), (F.col("ns") + 1).alias("rank")),
+            )
+        ).alias("_e"),
+    ).select(*unit, "_e.side", "_e.rank", F.lit(0.0).alias("value"))
+    ev = starts.unionByName(ends)
+    # Each unit has at most (its runs on both sides + 2) events.
+    single = largest_group(runs, unit) + 2 <= block
+
+    if single:
+        upto = Window.partitionBy(*unit).orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+        nxt = Window.partitionBy(*unit).orderBy("rank")
+        seg = ev.select(
+            *unit,
+            "rank",
+            F.last(_side_value("real"), ignorenulls=True).over(upto).alias("real"),
+            F.last(_side_value("synthetic"), ignorenulls=True).over(upto).alias("synthetic"),
+            F.coalesce(F.lead("rank").over(nxt) - F.col("rank"), F.lit(0)).alias("width"),
+        )
+    else:
+        ev = ev.withColumn("_blk", F.floor((F.col("rank") - 1) / F.lit(block)))
+
+        def last_of(side):
+            return F.max(F.when(F.col("side") == side, F.struct("rank", "value"))).getField("value")
+
+        blocks = ev.groupBy(*unit, "_blk").agg(
+            F.min("rank").alias("_first"), last_of("real").alias("_lr"), last_of("synthetic").alias("_ls")
+        )
+        prior = Window.partitionBy(*unit).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+        following = Window.partitionBy(*unit).orderBy("_blk")
+        blocks = blocks.select(
+            *unit,
+            "_blk",
+            F.last("_lr", ignorenulls=True).over(prior).alias("_cr"),
+            F.last("_ls", ignorenulls=True).over(prior).alias("_cs"),
+            F.lead("_first").over(following).alias("_nf"),
+        )
+        ev = ev.join(blocks, on=[*unit, "_blk"])
+        upto = Window.partitionBy(*unit, "_blk").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+        inblk = Window.partitionBy(*unit, "_blk").orderBy("rank")
+        seg = ev.select(
+            *unit,
+            "rank",
+            F.coalesce(F.last(_side_value("real"), ignorenulls=True).over(upto), F.col("_cr")).alias("real"),
+            F.coalesce(F.last(_side_value("synthetic"), ignorenulls=True).over(upto), F.col("_cs")).alias("synthetic"),
+            F.coalesce(F.coalesce(F.lead("rank").over(inblk), F.col("_nf")) - F.col("rank"), F.lit(0)).alias("width"),
+        )
+    return seg.join(_maybe_broadcast(tot.select(*unit, "rt", "st"), bounded_units), on=unit)
 
 
 def js_ranked_kernel(
@@ -220,7 +243,8 @@ def position_cdfs(weighted: DataFrame, unit: Sequence[str], block: int | None =
         F.coalesce(F.sum(_side_value("synthetic", "w")), F.lit(0.0)).alias("s"),
     )
     blk = F.floor(F.col("x") / F.lit(block)) if block else order_bucket("x")
-    cum = running_totals(pos, unit, "x", ["r", "s"], blk, next_col="next_x")
+    small = largest_group(pos, unit) <= (block or POSITION_BLOCK)
+    cum = running_totals(pos, unit, "x", ["r", "s"], blk, next_col="next_x", single_window=small)
     tot = pos.groupBy(*unit).agg(
         F.sum("r").alias("rt"), F.sum("s").alias("st"), F.min("x").alias("xmin"), F.max("x").alias("xmax")
     )

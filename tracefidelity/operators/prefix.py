@@ -15,6 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def largest_group(df: DataFrame, part: Sequence[str]) -> int:
+    """Rows in the largest group: one small aggregate, used to pick a plan."""
+    row = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0]
+    return int(row or 0)
+
+
 def running_totals(
     df: DataFrame,
     part: Sequence[str],
@@ -24,17 +30,28 @@ def running_totals(
     descending: bool = False,
     next_col: str | None = None,
     prefix: str = "cum_",
+    single_window: bool = False,
 ) -> DataFrame:
     """Add inclusive running sums ``cum_<w>`` of each weight column along ``order``.
 
     ``order`` must be unique within ``part`` and ``block`` must be a monotone
     (non-decreasing) function of it.  With ``next_col`` set, that column receives the
     next value of ``order`` in the same direction (null for the last row).
+    ``single_window`` skips the blocks when the caller has checked that every group
+    is small enough for one task (see ``largest_group``).
     """
     part = list(part)
+    row_order = F.col(order).desc() if descending else F.col(order).asc()
+    if single_window:
+        w = Window.partitionBy(*part).orderBy(row_order)
+        upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        return df.select(
+            *df.columns,
+            *[F.sum(x).over(upto).alias(f"{prefix}{x}") for x in weights],
+            *([F.lead(order).over(w).alias(next_col)] if next_col else []),
+        )
     d = df.withColumn("_blk", block)
     blk_order = F.col("_blk").desc() if descending else F.col("_blk").asc()
-    row_order = F.col(order).desc() if descending else F.col(order).asc()
     first_in_block = F.max(order) if descending else F.min(order)
 
     totals = d.groupBy(*part, "_blk").agg(

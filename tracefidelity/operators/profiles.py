@@ -69,6 +69,43 @@ def entity_profile(flows: DataFrame, entity: str, scope: Sequence[str] = ()) ->
     return flows.groupBy(*scope, "side", *keys).agg(*aggs)
 
 
+def direct_profile(pair: DataFrame, entity: str, scope: Sequence[str] = ()) -> DataFrame:
+    """The same profile as ``entity_profile``, aggregated straight from the packets.
+
+    Cheaper when a single profile is wanted (no flow table in between); unused
+    measures are pruned by the optimizer.
+    """
+    if entity == "fivetuple":
+        return pair.groupBy(*scope, "side", *FLOW).agg(
+            F.count(F.lit(1)).alias("packets"), F.sum("pkt_len").alias("bytes")
+        )
+    keys, singles, tuples = PROFILE_SPECS[entity]
+    aggs = [F.count(F.lit(1)).alias("packets"), F.sum("pkt_len").alias("bytes")]
+    aggs += [F.count_distinct(c).alias(f"n_{c}") for c in singles]
+    aggs += [_count_tuple(cols).alias(f"n_{name}") for name, cols in tuples]
+    aggs.append(_count_tuple(FLOW).alias("n_flows"))
+    return pair.groupBy(*scope, "side", *keys).agg(*aggs)
+
+
+def direct_global_profile(pair: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``global_profile`` aggregated straight from the packets."""
+    agg = pair.groupBy(*scope, "side").agg(
+        F.count(F.lit(1)).alias("packets"),
+        *[F.count_distinct(c).alias(f"n_{c}") for c in FLOW],
+        F.sum("pkt_len").alias("bytes"),
+        F.count("pkt_len").alias("n_len"),
+    )
+    out = sides_frame(pair, scope).join(agg, on=[*scope, "side"], how="left")
+    return out.select(
+        *scope,
+        "side",
+        F.coalesce(F.col("packets"), F.lit(0)).cast("bigint").alias("packets"),
+        *[F.coalesce(F.col(f"n_{c}"), F.lit(0)).cast("bigint").alias(f"n_{c}") for c in FLOW],
+        "bytes",
+        F.when(F.col("n_len") > 0, F.col("bytes") / F.col("n_len")).alias("avg_len"),
+    )
+
+
 def sides_frame(flows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every (scope, side) combination, so an empty side still gets a row."""
     both = F.explode(F.array(*[F.lit(s) for s in SIDES])).alias("side")

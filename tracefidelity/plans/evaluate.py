@@ -32,6 +32,9 @@ from tracefidelity.operators.gaps import DEFAULT_HOT_ROWS
 from tracefidelity.plans.catalog import CATALOG, CatalogRow
 from tracefidelity.session import TableStore
 
+# Profiles that roll up from the flow table.
+FLOW_SOURCES = {"global", "srcport", "dstport", "srcip", "dstip", "ippair", "fivetuple", "proto"}
+
 # Profile -> its key column when a kernel aligns on keys (TK, JK) or positions (W1).
 KEY_COLUMNS = {"srcport": "srcport", "dstport": "dstport", "proto": "proto", "length": "len_bucket", "time": "bucket"}
 
@@ -45,11 +48,14 @@ class ProfileSet:
         scope: Sequence[str] = (),
         hot_rows: int | None = DEFAULT_HOT_ROWS,
         store: TableStore | None = None,
+        direct: bool = False,
     ):
         self.pair = pair
         self.scope = list(scope)
         self.hot_rows = hot_rows
         self.store = store
+        # Aggregate flow-derived profiles straight from packets (one profile wanted).
+        self.direct = direct
         self._cache: dict[str, DataFrame] = {}
 
     def keep(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
@@ -74,6 +80,13 @@ class ProfileSet:
         """
         if self.hot_rows is None or not entities:
             return {e: None for e in entities}
+        # No entity can hold more packets than its whole side: one tiny aggregate
+        # settles the common case without looking at entities at all.
+        biggest = (
+            self.flows.groupBy(*self.scope, "side").agg(F.sum("packets").alias("n")).agg(F.max("n")).collect()[0][0]
+        )
+        if not biggest or biggest <= self.hot_rows:
+            return {e: None for e in entities}
         tables = {e: P.entity_hot_table(self.flows, e, self.scope, self.hot_rows) for e in entities}
         counts = reduce(
             DataFrame.unionByName,
@@ -92,6 +105,12 @@ class ProfileSet:
 
     def _build(self, source: str) -> DataFrame:
         sc = self.scope
+        if self.direct and source == "global":
+            return P.direct_global_profile(self.pair, sc)
+        if self.direct and (source in P.PROFILE_SPECS or source == "fivetuple"):
+            return P.direct_profile(self.pair, source, sc)
+        if self.direct and source == "proto":
+            return self.pair.groupBy(*sc, "side", "proto").agg(F.count(F.lit(1)).alias("packets"))
         if source == "global":
             return P.global_profile(self.flows, sc)
         if source in P.PROFILE_SPECS or source == "fivetuple":
@@ -112,28 +131,34 @@ def long_table(profiles: ProfileSet, rows: Sequence[CatalogRow]) -> DataFrame:
     """All kernel inputs of the given catalog rows as one table.
 
     Columns: scope, kernel, metric, side, k (key as text), korder (key as a number, for
-    ordering keys or positions) and value.  Null values are dropped except for the
-    relative error, whose null input means an undefined score.
+    ordering keys or positions) and value.  Each profile is unpivoted once for all of
+    its metrics, whatever kernels they use, so every profile is computed a single time.
+    Null values are dropped except for the relative error, whose null input means an
+    undefined score.
     """
     sc = profiles.scope
-    groups: dict[tuple[str, str], list[tuple[str, str]]] = defaultdict(list)
+    by_source: dict[str, list[CatalogRow]] = defaultdict(list)
     for r in rows:
-        groups[(r.source, r.kernel)].append((r.metric, r.measure))
-    profiles.prepare_timing(sorted({s for s, _ in groups}))
+        by_source[r.source].append(r)
+    profiles.prepare_timing(sorted(by_source))
     parts = []
-    for (source, kernel), metrics in groups.items():
+    for source, metrics in by_source.items():
         frame = profiles.get(source)
-        key = KEY_COLUMNS.get(source) if kernel in ("TK", "JK", "W1") else None
+        key = KEY_COLUMNS.get(source)
         ids = [key] if key else []
-        wide = frame.select(*sc, "side", *ids, *[F.col(m).cast("double").alias(name) for name, m in metrics])
-        lf = wide.unpivot([*sc, "side", *ids], [name for name, _ in metrics], "metric", "value")
-        if kernel != "RE":
+        wide = frame.select(*sc, "side", *ids, *[F.col(r.measure).cast("double").alias(r.metric) for r in metrics])
+        lf = wide.unpivot([*sc, "side", *ids], [r.metric for r in metrics], "metric", "value")
+        kernels = {r.metric: r.kernel for r in metrics}
+        kernel = F.create_map(*[F.lit(x) for kv in kernels.items() for x in kv])[F.col("metric")]
+        if "RE" not in kernels.values():
             lf = lf.where(F.col("value").isNotNull())
+        else:
+            lf = lf.where(F.col("value").isNotNull() | (kernel == "RE"))
         numeric = key is not None and dict(frame.dtypes)[key] != "string"
         parts.append(
             lf.select(
                 *sc,
-                F.lit(kernel).alias("kernel"),
+                kernel.alias("kernel"),
                 "metric",
                 "side",
                 (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("k"),
@@ -206,7 +231,11 @@ def score_table(
     """
     scope = list(scope)
     spark = pair.sparkSession
-    profiles = ProfileSet(pair, scope, hot_rows, store)
+    if store is None and any(r.kernel == "JR" for r in rows):
+        # The rank-aligned kernel reads its run tables several times: write them once.
+        store = TableStore(spark, name="scores")
+    flow_sources = {r.source for r in rows} & FLOW_SOURCES
+    profiles = ProfileSet(pair, scope, hot_rows, store, direct=len(flow_sources) <= 1)
     raw = raw_scores(profiles, rows, top_n)
     if scope:
         # Each scope value (for example each job) gets the whole requested catalog.
