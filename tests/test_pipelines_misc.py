@@ -1,0 +1,96 @@
+"""Streaming equals batch, approximations stay in bounds, series stay bounded, plans stay JVM-side."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from tracefidelity import commands as C
+from tracefidelity.plans.catalog import checks_of
+from tracefidelity.plans.evaluate import score_table
+from tracefidelity.sources.packets import load_trace_pair
+from tests.helpers import HAND_REAL, HAND_SYNTHETIC, make_pair, sorted_rows
+
+
+def test_stream_flow_records_equals_batch_and_resumes(spark, small_dir):
+    state = tempfile.mkdtemp(prefix="stream-test-")
+    batch = sorted_rows(C.flow_records(spark, small_dir).collect())
+    first = sorted_rows(C.stream_flow_records(spark, small_dir, state).collect())
+    again = sorted_rows(C.stream_flow_records(spark, small_dir, state).collect())
+    assert first == batch and again == batch
+
+
+def test_stream_global_profile_equals_batch(spark, small_dir):
+    state = tempfile.mkdtemp(prefix="stream-test-")
+    assert sorted_rows(C.stream_global_profile(spark, small_dir, state).collect()) == sorted_rows(
+        C.profile_global(spark, small_dir).collect()
+    )
+
+
+def test_approx_counts_exact_when_small(spark, small_dir):
+    exact = {r["side"]: r for r in C.profile_global(spark, small_dir).collect()}
+    for r in C.approx_global_distinct(spark, small_dir).collect():
+        e = exact[r["side"]]
+        for c in ("packets", "n_srcip", "n_dstip", "n_srcport", "n_dstport", "n_proto"):
+            assert r[c] == e[c]
+
+
+def test_approx_js_close_to_exact(spark, small_dir):
+    exact = {r["metric"]: r["score"] for r in C.ft_pkt(spark, small_dir).collect()}
+    exact.update({r["metric"]: r["score"] for r in C.run_checks(spark, small_dir, "FT-BYTE").collect()})
+    for r in C.approx_js_ranked_flows(spark, small_dir).collect():
+        assert abs(r["score"] - exact[r["metric"]]) <= max(0.005, 0.05 * exact[r["metric"]])
+
+
+def test_series_are_bounded(spark, small_dir):
+    head = C.series_rank_share_head(spark, small_dir)
+    assert head.groupBy("metric").agg(F.max("rank").alias("m")).where("m > 500").count() == 0
+    assert head.select("metric").distinct().count() == 39
+    log = C.series_rank_share_log(spark, small_dir)
+    assert log.groupBy("metric").count().where("count > 500").count() == 0
+    hist = C.series_time_histogram(spark, small_dir).collect()
+    assert len(hist) <= 50 and abs(sum(r["real_share"] for r in hist) - 1.0) < 1e-9
+    top = C.series_top_categories(spark, small_dir)
+    assert top.groupBy("metric").count().where("count > 10").count() == 0
+    overlap = C.series_topn_key_overlap(spark, small_dir).select("metric").distinct().count()
+    assert overlap == 14
+
+
+def test_named_metrics_unknown_names(spark):
+    pair = make_pair(spark, HAND_REAL, HAND_SYNTHETIC)
+    from tracefidelity.plans.custom import named_metrics
+
+    rows = {r["metric"]: r for r in named_metrics(pair, ["packet_stateless__count", "bogus", "bogus"]).collect()}
+    assert rows["packet_stateless__count"]["score"] == 0.3333
+    assert rows["bogus"]["status"] == "error" and rows["bogus"]["error"] == "Unknown metric: bogus"
+    assert len(rows) == 2
+
+
+def test_custom_check_error_row(spark):
+    pair = make_pair(spark, HAND_REAL, HAND_SYNTHETIC)
+    from tracefidelity.plans.custom import custom_check
+
+    bad = custom_check(pair, "SELECT missing_column FROM {table_name}", [("m", "topnvalue")]).collect()
+    assert bad[0]["status"] == "error" and bad[0]["score"] is None
+    ok = custom_check(pair, "SELECT srcip AS key, count(*) AS value FROM {table_name} GROUP BY srcip", [("m", "topnvalue")]).collect()
+    assert ok[0]["score"] == 0.4444
+
+
+def test_plans_have_no_python_udf_and_limit_top_n_early(spark, small_dir):
+    pair = load_trace_pair(spark, small_dir)
+    df = score_table(pair, checks_of(query_ids={"SI-PKT", "SP-PKT"}))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in final
+
+
+def test_batch_evaluation_of_ready_jobs_resumes(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    state = tempfile.mkdtemp(prefix="ready-test-")
+    first = sorted_rows(C.evaluate_ready_jobs(spark, folder, state).collect())
+    again = sorted_rows(C.evaluate_ready_jobs(spark, folder, state).collect())
+    assert first == again
