@@ -28,7 +28,8 @@ from tracefidelity.sources import job_log as JL
 from tracefidelity.sources import saved_results as SR
 from tracefidelity.sources import uploads as U
 from tracefidelity.streaming import flows as ST
-from tracefidelity.operators.gaps import ENTITY_KEYS, entity_gaps
+from tracefidelity.operators.gaps import DEFAULT_HOT_ROWS, ENTITY_KEYS, entity_gaps
+from tracefidelity.operators.prefix import largest_group
 from tracefidelity.plans.catalog import CATALOG, checks_of
 from tracefidelity.plans.evaluate import ProfileSet, long_table, score_table
 from tracefidelity.session import TableStore, checkpoint_dir
@@ -195,8 +196,14 @@ def suite_flow_stateful(spark, data_dir):
 
 # ---- profiles and gap tables ---------------------------------------------------------
 
+def _hot_rows(pair):
+    """The slicing threshold, or None when no side is large enough to need it."""
+    return None if largest_group(pair, ["side"]) <= DEFAULT_HOT_ROWS else DEFAULT_HOT_ROWS
+
+
 def _gaps(spark, data_dir, entity):
-    return entity_gaps(load_trace_pair(spark, data_dir), entity)
+    pair = load_trace_pair(spark, data_dir)
+    return entity_gaps(pair, entity, hot_rows=_hot_rows(pair))
 
 
 def gaps_srcip(spark, data_dir):
@@ -263,7 +270,8 @@ def profile_fivetuple(spark, data_dir):
 
 
 def _timing(spark, data_dir, entity):
-    prof = P.timing_profile(load_trace_pair(spark, data_dir), entity)
+    pair = load_trace_pair(spark, data_dir)
+    prof = P.timing_profile(pair, entity, hot_rows=_hot_rows(pair))
     keys = ENTITY_KEYS[entity]
     cols = ["side", *keys, "packets", "avg_gap", "duration", "byte_rate", "std_gap", "cv_gap"]
     if entity == "fivetuple":
@@ -420,18 +428,18 @@ def _uploads(spark, data_dir):
 
 def ingest_trace_csv(spark, data_dir):
     """Typed trace rows of every uploaded CSV; rejected files and quarantined lines written."""
-    res = U.ingest(_lines(spark, data_dir))
     store = TableStore(spark, name="ingest")
+    res = U.ingest(_lines(spark, data_dir), keep=store.save)
     store.save(res.rejected, "rejected_files")
     store.save(res.quarantine, "quarantine")
     store.save(U.accepted_counts(res), "accepted_counts")
-    return store.save(res.rows, "rows")
+    return res.rows
 
 
 def trace_csv_to_parquet(spark, data_dir):
     """One Parquet data set of the seven trace columns per valid upload, with its row count."""
-    res = U.ingest(_lines(spark, data_dir))
     store = TableStore(spark, name="csv-to-parquet")
+    res = U.ingest(_lines(spark, data_dir), keep=store.save)
     path = store.path("uploads")
     res.rows.select("upload_id", *TRACE_COLUMNS).write.mode("overwrite").partitionBy("upload_id").parquet(path)
     written = spark.read.parquet(path).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n"))
@@ -443,9 +451,9 @@ def trace_csv_to_parquet(spark, data_dir):
 
 def pair_job_traces(spark, data_dir):
     """Each job's current real and synthetic uploads as one trace pair; failures written."""
-    res = U.ingest(_lines(spark, data_dir))
-    paired = U.pair_jobs(_uploads(spark, data_dir), res)
     store = TableStore(spark, name="pairing")
+    res = U.ingest(_lines(spark, data_dir), keep=store.save)
+    paired = U.pair_jobs(_uploads(spark, data_dir), res)
     store.save(paired.failed, "failed_jobs")
     return paired.pairs
 

@@ -56,7 +56,9 @@ def evaluate_ready_jobs(
     todo = store.save(todo, "todo")
     if todo.limit(1).count() > 0:
         JL.status_events(todo, "running").write.mode("append").parquet(log_path)
-        ingest = U.ingest(lines.join(uploads.join(todo, "job_id").select("upload_id"), "upload_id", "left_semi"))
+        ingest = U.ingest(
+            lines.join(uploads.join(todo, "job_id").select("upload_id"), "upload_id", "left_semi"), keep=store.save
+        )
         paired = U.pair_jobs(uploads.join(todo, "job_id", "left_semi"), ingest)
         pair = store.save(paired.pairs, "pairs")
         failed = store.save(paired.failed, "failed")
