@@ -637,7 +637,8 @@ def approx_global_distinct(spark, data_dir):
     pair = load_trace_pair(spark, data_dir)
     targets = {c: F.col(c) for c in ("srcip", "dstip", "srcport", "dstport", "proto")}
     targets["flows"] = _flow_tuple()
-    return AP.approx_distinct(pair, ["side"], targets, {"packets": F.count(F.lit(1))})
+    store = TableStore(spark, name="approx-distinct")
+    return AP.approx_distinct(pair, ["side"], targets, {"packets": F.count(F.lit(1))}, keep=store.save)
 
 
 def approx_port_fanout(spark, data_dir):
@@ -650,7 +651,8 @@ def approx_port_fanout(spark, data_dir):
         "dstipport": F.struct("dstip", "dstport"),
         "flows": _flow_tuple(),
     }
-    return AP.approx_distinct(pair, ["side", "srcport"], targets, {"packets": F.count(F.lit(1))})
+    store = TableStore(spark, name="approx-fanout")
+    return AP.approx_distinct(pair, ["side", "srcport"], targets, {"packets": F.count(F.lit(1))}, keep=store.save)
 
 
 def approx_js_ranked_flows(spark, data_dir):

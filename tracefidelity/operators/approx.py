@@ -29,30 +29,60 @@ GRID_STEPS = 128
 GRID_FLOOR = 256.0
 
 
-def _exact_small(df: DataFrame, keys: Sequence[str], targets: dict[str, Column], est: DataFrame) -> DataFrame:
-    """Exact distinct counts for the groups where some estimate is below the threshold."""
-    small_cond = None
-    for name in targets:
-        c = F.col(f"est_{name}") < EXACT_BELOW
-        small_cond = c if small_cond is None else (small_cond | c)
-    small = est.where(small_cond).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    cond = [df[k].eqNullSafe(small[f"_s_{k}"]) for k in keys]
-    rows = df.join(small, cond, "left_semi")
-    return rows.groupBy(*keys).agg(*[F.count_distinct(expr).alias(f"exact_{name}") for name, expr in targets.items()])
-
-
-def approx_distinct(df: DataFrame, keys: Sequence[str], targets: dict[str, Column], exact: dict[str, Column]) -> DataFrame:
-    """Per group: exact aggregates from ``exact`` and a distinct count per target,
-    estimated by sketch and made exact where the estimate is below ``EXACT_BELOW``."""
+def _exact_small(df: DataFrame, keys: Sequence[str], targets: dict[str, Column], est: DataFrame) -> dict[str, DataFrame]:
+    """Per target, exact distinct counts on only the groups where its estimate is small.
+
+    The distinct set of such a group is small by construction, so the exact count's
+    state stays bounded; other targets of the same group keep their estimates.
+    """
+    out = {}
+    for name, expr in targets.items():
+        small = est.where(F.col(f"est_{name}") < EXACT_BELOW).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+        rows = df.join(small, [df[k].eqNullSafe(small[f"_s_{k}"]) for k in keys], "left_semi")
+        out[name] = rows.groupBy(*keys).agg(F.count_distinct(expr).alias(f"exact_{name}"))
+    return out
+
+
+def _identity(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def approx_distinct(
+    df: DataFrame, keys: Sequence[str], targets: dict[str, Column], exact: dict[str, Column], keep=_identity
+) -> DataFrame:
+    """Per group: exact aggregates from ``exact`` and a distinct count per target.
+
+    A group with fewer rows than ``EXACT_BELOW`` cannot have more distinct values than
+    rows, so it is counted exactly with bounded state.  Only larger groups carry
+    sketches, and their estimates below the threshold are made exact as well.
+    ``keep(df, name)`` may materialize the group sizes and the estimates, each read twice.
+    """
     keys = list(keys)
-    est = df.groupBy(*keys).agg(
+    sizes = keep(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")), "group_sizes")
+    # At most (rows / EXACT_BELOW) groups are large: a broadcast with a size bound.
+    big = sizes.where(F.col("_rows") >= EXACT_BELOW).select(
+        *[F.col(k).alias(f"_b_{k}") for k in keys], F.lit(True).alias("_big")
+    )
+    tagged = df.join(F.broadcast(big), [df[k].eqNullSafe(big[f"_b_{k}"]) for k in keys], "left")
+    tagged = tagged.withColumn("_big", F.coalesce(F.col("_big"), F.lit(False))).drop(*[f"_b_{k}" for k in keys])
+    small_rows = tagged.where(~F.col("_big")).drop("_big")
+    big_rows = tagged.where(F.col("_big")).drop("_big")
+    small = small_rows.groupBy(*keys).agg(
+        *[e.alias(n) for n, e in exact.items()],
+        *[F.count_distinct(expr).cast("bigint").alias(f"n_{name}") for name, expr in targets.items()],
+    )
+    est = big_rows.groupBy(*keys).agg(
         *[e.alias(n) for n, e in exact.items()],
         *[F.approx_count_distinct(expr, SKETCH_RSD).alias(f"est_{name}") for name, expr in targets.items()],
     )
-    fix = _exact_small(df, keys, targets, est)
-    r = fix.select(*[F.col(k).alias(f"_f_{k}") for k in keys], *[f"exact_{n}" for n in targets])
-    joined = est.join(r, [est[k].eqNullSafe(r[f"_f_{k}"]) for k in keys], "left")
-    return joined.select(
+    est = keep(est, "estimates")
+    joined = est
+    for name, fix in _exact_small(big_rows, keys, targets, est).items():
+        r = fix.select(*[F.col(k).alias(f"_f_{k}") for k in keys], f"exact_{name}")
+        joined = joined.join(r, [joined[k].eqNullSafe(r[f"_f_{k}"]) for k in keys], "left").drop(
+            *[f"_f_{k}" for k in keys]
+        )
+    large = joined.select(
         *keys,
         *exact.keys(),
         *[
@@ -63,6 +93,7 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], targets: dict[str, Colum
             for n in targets
         ],
     )
+    return small.unionByName(large)
 
 
 def snap_to_grid(value: Column) -> Column:
