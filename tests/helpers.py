@@ -34,8 +34,9 @@ HAND_SYNTHETIC = [
 
 
 def norm(v):
+    """Floats compared to 10 significant digits: engines sum in different orders."""
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else float(f"{v:.10g}")
     return v
 
 

@@ -17,6 +17,9 @@ JOBS = [
     "pr_cd_flow", "ft_pkt", "si_aint", "si_dur", "si_sint", "di_aint", "pr_brate", "ft_cint",
     "ft_brate_dist", "ft_brate_topn", "profile_global", "profile_srcport", "profile_ippair",
     "profile_fivetuple", "gaps_ippair", "flow_records", "validate_trace", "wasserstein_raw_lengths",
+    "series_scalar_pair", "series_topn_values", "series_topn_key_overlap", "series_top_categories",
+    "series_dominant_categories", "series_rank_share_head", "series_rank_share_log", "series_time_histogram",
+    "series_length_histogram",
 ]
 
 

@@ -323,3 +323,138 @@ LEFT JOIN checks c ON c.side = s.side AND c."check" = k."check" AND c."column" =
 
 STREAM_FLOW_RECORDS_SQL = FLOW_RECORDS_SQL
 STREAM_GLOBAL_PROFILE_SQL = PROFILE_GLOBAL_SQL
+
+
+# ---- comparison series ------------------------------------------------------------------
+
+def _union_metrics(pred, build) -> str:
+    return "\nUNION ALL\n".join(f"SELECT * FROM (\n{build(r)})" for r in CATALOG if pred(r))
+
+
+def _prof_with(r) -> str:
+    return f"WITH {PAIR},\n{_profile_cte(r.source, r.measure)}"
+
+
+SERIES_SCALAR_PAIR_SQL = _union_metrics(
+    lambda r: r.kernel == "RE",
+    lambda r: f"WITH {PAIR}\nSELECT '{r.query_id}' AS query_id, '{r.metric}' AS metric, "
+    f"(SELECT {_GLOBAL[r.measure]} FROM pair WHERE side = 'real') AS real, "
+    f"(SELECT {_GLOBAL[r.measure]} FROM pair WHERE side = 'synthetic') AS synthetic",
+)
+
+
+def _unit(qid: str) -> tuple[str, str]:
+    if qid.endswith(("-AINT", "-DUR", "-SINT")):
+        return "1.0 / 1000000", "'seconds'"
+    if qid.endswith("-BRATE"):
+        return "1000000.0 / 1048576", "'MB/s'"
+    if qid.endswith("-CINT"):
+        return "1.0", "'CV'"
+    return "1.0", "CAST(NULL AS VARCHAR)"
+
+
+def _topn_values_sql(r) -> str:
+    factor, unit = _unit(r.query_id)
+    return f"""{_prof_with(r)}
+SELECT '{r.metric}' AS metric, CAST(rk AS INTEGER) AS rank, r * {factor} AS real, s * {factor} AS synthetic, {unit} AS unit FROM (
+  SELECT rk, COALESCE(SUM(v) FILTER (WHERE side = 'real'), 0) AS r, COALESCE(SUM(v) FILTER (WHERE side = 'synthetic'), 0) AS s
+  FROM (SELECT side, v, ROW_NUMBER() OVER (PARTITION BY side ORDER BY v DESC) AS rk FROM prof WHERE v IS NOT NULL)
+  WHERE rk <= 10 GROUP BY rk)"""
+
+
+SERIES_TOPN_VALUES_SQL = _union_metrics(lambda r: r.kernel == "TV", _topn_values_sql)
+
+
+def _key_overlap_sql(r) -> str:
+    return f"""{_prof_with(r)},
+top AS (SELECT side, key FROM (SELECT side, key, ROW_NUMBER() OVER (PARTITION BY side ORDER BY v DESC, key ASC NULLS LAST) AS rk
+                               FROM prof WHERE v IS NOT NULL) WHERE rk <= 10),
+u AS (SELECT key, BOOL_OR(side = 'real') AS in_real, BOOL_OR(side = 'synthetic') AS in_synthetic FROM top GROUP BY key)
+SELECT '{r.metric}' AS metric, CAST(key AS INTEGER) AS port, in_real, in_synthetic,
+       CAST(SUM(CASE WHEN in_real AND in_synthetic THEN 1 ELSE 0 END) OVER () AS INTEGER) AS overlap FROM u"""
+
+
+SERIES_TOPN_KEY_OVERLAP_SQL = _union_metrics(lambda r: r.kernel == "TK", _key_overlap_sql)
+
+
+def _shares_cte(r) -> str:
+    return f"""{_prof_with(r)},
+al AS (SELECT key, GREATEST(COALESCE(SUM(v) FILTER (WHERE side = 'real'), 0), 0) AS r,
+              GREATEST(COALESCE(SUM(v) FILTER (WHERE side = 'synthetic'), 0), 0) AS s
+       FROM prof WHERE v IS NOT NULL GROUP BY key),
+sh AS (SELECT key, CASE WHEN SUM(r) OVER () > 0 THEN r / SUM(r) OVER () ELSE 0 END AS real_share,
+              CASE WHEN SUM(s) OVER () > 0 THEN s / SUM(s) OVER () ELSE 0 END AS synthetic_share FROM al)"""
+
+
+def _top_categories_sql(r) -> str:
+    return f"""{_shares_cte(r)}
+SELECT '{r.metric}' AS metric, CAST(rk AS INTEGER) AS rank, CAST(key AS INTEGER) AS port, real_share, synthetic_share FROM (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY real_share DESC, key ASC NULLS LAST) AS rk FROM sh) WHERE rk <= 10"""
+
+
+SERIES_TOP_CATEGORIES_SQL = _union_metrics(
+    lambda r: r.kernel == "JK" and r.query_id[:3] in ("SP-", "DP-"), _top_categories_sql
+)
+
+
+def _dominant_sql(r) -> str:
+    cap = "" if r.source == "proto" else "WHERE rk <= 20"
+    return f"""{_shares_cte(r)}
+SELECT '{r.metric}' AS metric, CAST(rk AS INTEGER) AS rank, CAST(key AS VARCHAR) AS key, real_share, synthetic_share FROM (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY GREATEST(real_share, synthetic_share) DESC, key ASC NULLS LAST) AS rk FROM sh) {cap}"""
+
+
+SERIES_DOMINANT_CATEGORIES_SQL = _union_metrics(
+    lambda r: r.metric in ("packet_stateless_srcport_distribution", "packet_stateless_dstport_distribution",
+                           "packet_stateless_proto_distribution"),
+    _dominant_sql,
+)
+
+
+def _rank_shares_sql(r, ranks_cte: str) -> str:
+    return f"""{_prof_with(r)},
+ranked AS (SELECT side, GREATEST(v, 0) AS v, ROW_NUMBER() OVER (PARTITION BY side ORDER BY v DESC) AS rk
+           FROM prof WHERE v IS NOT NULL),
+tot AS (SELECT COALESCE(SUM(v) FILTER (WHERE side = 'real'), 0) AS rt, COALESCE(SUM(v) FILTER (WHERE side = 'synthetic'), 0) AS st,
+               GREATEST(COUNT(*) FILTER (WHERE side = 'real'), COUNT(*) FILTER (WHERE side = 'synthetic')) AS L FROM ranked),
+{ranks_cte}
+SELECT '{r.metric}' AS metric, CAST(k.rk AS INTEGER) AS rank,
+       CASE WHEN t.rt > 0 THEN COALESCE(a.v, 0) / t.rt ELSE 0 END AS real_share,
+       CASE WHEN t.st > 0 THEN COALESCE(b.v, 0) / t.st ELSE 0 END AS synthetic_share
+FROM ks k CROSS JOIN tot t
+LEFT JOIN ranked a ON a.side = 'real' AND a.rk = k.rk
+LEFT JOIN ranked b ON b.side = 'synthetic' AND b.rk = k.rk"""
+
+
+_HEAD_RANKS = "ks AS (SELECT range AS rk FROM range(1, 501) WHERE range <= (SELECT L FROM tot))"
+_LOG_RANKS = """ks AS (SELECT DISTINCT CASE WHEN (SELECT L FROM tot) <= 500 THEN i + 1
+                    ELSE CAST(FLOOR(POW(10.0, i * (LOG10((SELECT L FROM tot)) / 499))) AS BIGINT) END AS rk
+       FROM (SELECT range AS i FROM range(0, 500))
+       WHERE (CASE WHEN (SELECT L FROM tot) <= 500 THEN i + 1 ELSE 1 END) <= (SELECT L FROM tot))"""
+
+SERIES_RANK_SHARE_HEAD_SQL = _union_metrics(
+    lambda r: r.kernel == "JR" and r.phase != "packet", lambda r: _rank_shares_sql(r, _HEAD_RANKS)
+)
+SERIES_RANK_SHARE_LOG_SQL = _union_metrics(
+    lambda r: r.kernel == "JR" and r.phase == "packet", lambda r: _rank_shares_sql(r, _LOG_RANKS)
+)
+
+
+def _histogram_sql(bucket: str, where: str, label: str) -> str:
+    return f"""WITH {PAIR},
+h AS (SELECT {bucket} AS b, COUNT(*) FILTER (WHERE side = 'real') AS r, COUNT(*) FILTER (WHERE side = 'synthetic') AS s
+      FROM pair WHERE {where} GROUP BY {bucket}),
+t AS (SELECT SUM(r) AS rt, SUM(s) AS st, COUNT(*) AS L, MIN(b) AS b0 FROM h),
+ix AS (SELECT h.*, ROW_NUMBER() OVER (ORDER BY b) - 1 AS idx FROM h)
+SELECT CAST(FLOOR(idx / CEIL(t.L / 50.0)) AS INTEGER) AS grp, {label},
+       SUM(CASE WHEN t.rt > 0 THEN r / t.rt ELSE 0 END) AS real_share,
+       SUM(CASE WHEN t.st > 0 THEN s / t.st ELSE 0 END) AS synthetic_share
+FROM ix CROSS JOIN t GROUP BY 1"""
+
+
+SERIES_TIME_HISTOGRAM_SQL = _histogram_sql(
+    "FLOOR(time / 1000000)", "time IS NOT NULL", "ROUND(AVG((b - MAX(t.b0)) / 3600.0), 2) AS position"
+).replace("ROUND(AVG((b - MAX(t.b0)) / 3600.0), 2)", "ROUND(AVG((b - t.b0) / 3600.0), 2)")
+SERIES_LENGTH_HISTOGRAM_SQL = _histogram_sql(
+    "FLOOR(pkt_len)", "pkt_len IS NOT NULL", "CAST(TRUNC(AVG(b)) AS BIGINT) AS label"
+)
