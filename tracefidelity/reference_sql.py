@@ -458,3 +458,133 @@ SERIES_TIME_HISTOGRAM_SQL = _histogram_sql(
 SERIES_LENGTH_HISTOGRAM_SQL = _histogram_sql(
     "FLOOR(pkt_len)", "pkt_len IS NOT NULL", "CAST(TRUNC(AVG(b)) AS BIGINT) AS label"
 )
+
+
+# ---- job status log ----------------------------------------------------------------------
+
+RESUME_INTERRUPTED_JOBS_SQL = """WITH ev AS (SELECT DISTINCT job_id, status, "at", detail FROM job_events),
+r AS (SELECT *, CASE status WHEN 'created' THEN 0 WHEN 'uploading' THEN 1 WHEN 'queued' THEN 2 WHEN 'running' THEN 3
+                            WHEN 'done' THEN 4 WHEN 'failed' THEN 4 ELSE -1 END AS rk FROM ev),
+latest AS (SELECT job_id, status AS last_status, "at" AS since FROM (
+             SELECT *, ROW_NUMBER() OVER (PARTITION BY job_id ORDER BY "at" DESC, rk DESC, status DESC) AS n FROM r) WHERE n = 1),
+q AS (SELECT job_id, detail AS mode FROM (
+        SELECT e.job_id, e.detail, ROW_NUMBER() OVER (PARTITION BY e.job_id ORDER BY e."at" DESC, e.detail DESC NULLS LAST) AS n
+        FROM ev e JOIN latest l ON e.job_id = l.job_id WHERE e.status = 'queued' AND e."at" <= l.since) WHERE n = 1)
+SELECT l.job_id, l.last_status, l.since, q.mode FROM latest l LEFT JOIN q ON l.job_id = q.job_id
+WHERE l.last_status IN ('queued', 'running')"""
+
+
+# ---- saved evaluations ---------------------------------------------------------------------
+
+# Every metric entry of every saved document, with its position within the document.
+_ENTRIES = """clean AS (
+  SELECT job_id, saved_at,
+         replace(replace(replace(body, '"score": -Infinity', '"score": null'), '"score": Infinity', '"score": null'),
+                 '"score": NaN', '"score": null') AS body
+  FROM {docs}),
+phases AS (SELECT * FROM (VALUES ('packet', 1), ('flow_stateless', 2), ('flow_stateful', 3)) t(phase, pi)),
+res AS (
+  SELECT job_id, saved_at, phase, pi, ri, json_extract(body, '$.' || phase || '.results[' || ri || ']') AS q
+  FROM (SELECT c.job_id, c.saved_at, c.body, p.phase, p.pi,
+               unnest(range(CAST(COALESCE(json_array_length(json_extract(c.body, '$.' || p.phase || '.results')), 0) AS BIGINT))) AS ri
+        FROM clean c CROSS JOIN phases p)),
+met AS (
+  SELECT job_id, saved_at, phase, pi, ri, mi, q, json_extract(q, '$.metrics[' || mi || ']') AS m
+  FROM (SELECT *, unnest(range(CAST(COALESCE(json_array_length(json_extract(q, '$.metrics')), 0) AS BIGINT))) AS mi FROM res)),
+entries AS (
+  SELECT job_id, saved_at, phase,
+         CAST(ROW_NUMBER() OVER (PARTITION BY job_id, saved_at ORDER BY pi, ri, mi) AS INTEGER) AS position,
+         json_extract_string(q, '$.id') AS query_id, json_extract_string(q, '$.section') AS section,
+         json_extract_string(m, '$.metric') AS metric, TRY_CAST(json_extract_string(m, '$.score') AS DOUBLE) AS score,
+         json_extract_string(m, '$.status') AS status, json_extract_string(m, '$.error') AS error
+  FROM met)"""
+
+_CURRENT = """cur AS (SELECT job_id, saved_at, body FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY job_id ORDER BY saved_at DESC, body DESC) AS n FROM saved_results) WHERE n = 1)"""
+
+_SCORED = f"""WITH {_CURRENT},
+{_ENTRIES.format(docs="cur")},
+scored AS (SELECT * FROM entries WHERE status = 'success' AND score IS NOT NULL AND isfinite(score))"""
+
+SANITIZE_SAVED_RESULTS_SQL = f"""WITH {_ENTRIES.format(docs="saved_results")}
+SELECT job_id, saved_at, phase, position, query_id, metric, CASE WHEN isfinite(score) THEN score END AS score, status
+FROM entries"""
+
+REPORT_SCORES_SQL = f"""{_SCORED}
+SELECT job_id, phase, position, query_id, section, metric, score FROM scored"""
+
+R4 = "FLOOR(({}) * 10000 + 0.500001) / 10000"
+
+REPORT_OVERALL_SQL = f"""{_SCORED}
+SELECT job_id, phase, {R4.format("AVG(score)")} AS mean, {R4.format("MEDIAN(score)")} AS median,
+       {R4.format("MIN(score)")} AS min, {R4.format("MAX(score)")} AS max, {R4.format("STDDEV_POP(score)")} AS std,
+       COUNT(*) AS count
+FROM scored GROUP BY job_id, phase"""
+
+REPORT_PERCENTILES_SQL = f"""{_SCORED},
+q AS (SELECT job_id, phase, [5, 10, 20, 25, 30, 40, 50, 60, 70, 75, 80, 90, 95] AS pcts,
+             QUANTILE_CONT(score, [0.05, 0.10, 0.20, 0.25, 0.30, 0.40, 0.50, 0.60, 0.70, 0.75, 0.80, 0.90, 0.95]) AS vals
+      FROM scored GROUP BY job_id, phase),
+u AS (SELECT job_id, phase, unnest(pcts) AS pct, unnest(vals) AS v FROM q)
+SELECT job_id, phase, CAST(pct AS INTEGER) AS pct, {R4.format("v")} AS value FROM u"""
+
+_CATEGORY = """CASE WHEN starts_with(metric, 'packet_') OR starts_with(metric, 'flow_')
+  THEN split_part(metric, '_', 1) || '_' || split_part(metric, '_', 2) ELSE 'other' END"""
+_MTYPE = """CASE WHEN ends_with(metric, 'distribution') THEN 'distribution' WHEN ends_with(metric, 'topnkey') THEN 'topnkey'
+  WHEN ends_with(metric, 'topnvalue') THEN 'topnvalue' ELSE 'other' END"""
+_STATS = f"""{R4.format("AVG(score)")} AS mean, {R4.format("MIN(score)")} AS min, {R4.format("MAX(score)")} AS max, COUNT(*) AS count"""
+
+REPORT_BY_CATEGORY_SQL = f"""{_SCORED}
+SELECT job_id, phase, {_CATEGORY} AS category, {_STATS} FROM scored GROUP BY job_id, phase, {_CATEGORY}"""
+
+REPORT_BY_METRIC_TYPE_SQL = f"""{_SCORED}
+SELECT job_id, phase, {_MTYPE} AS metric_type, {_STATS} FROM scored GROUP BY job_id, phase, {_MTYPE}"""
+
+REPORT_BY_SECTION_SQL = f"""{_SCORED}
+SELECT job_id, phase, 'section' AS grouping, section AS name, {_STATS} FROM scored GROUP BY job_id, phase, section
+UNION ALL
+SELECT job_id, phase, 'metric', metric, {_STATS} FROM scored GROUP BY job_id, phase, metric"""
+
+REPORT_BEST_SQL = f"""{_SCORED}
+SELECT job_id, phase, CAST(rk AS INTEGER) AS rank, metric, score FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY job_id, phase ORDER BY score ASC, position ASC) AS rk FROM scored) WHERE rk <= 5"""
+
+REPORT_WORST_SQL = f"""{_SCORED}
+SELECT job_id, phase, CAST(rk AS INTEGER) AS rank, metric, score FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY job_id, phase ORDER BY score DESC, position ASC) AS rk FROM scored) WHERE rk <= 5"""
+
+_RMS = f"""rms AS (SELECT c.job_id, SQRT(AVG(m.mean * m.mean)) AS rms FROM (SELECT DISTINCT job_id FROM cur) c
+  LEFT JOIN (SELECT job_id, phase, {R4.format("AVG(score)")} AS mean FROM scored GROUP BY job_id, phase) m
+  ON c.job_id = m.job_id GROUP BY c.job_id)"""
+
+REPORT_OVERALL_RMS_SQL = f"""{_SCORED},
+{_RMS}
+SELECT job_id, rms FROM rms"""
+
+RANK_JOBS_BY_FIDELITY_SQL = f"""{_SCORED},
+{_RMS}
+SELECT r.job_id, r.rms, CAST(ROW_NUMBER() OVER (ORDER BY r.rms, r.job_id) AS INTEGER) AS rank,
+       json_extract_string(c.body, '$.mode') AS mode
+FROM rms r JOIN cur c ON r.job_id = c.job_id WHERE r.rms IS NOT NULL"""
+
+REPORT_QUALITY_BAND_SQL = f"""{_SCORED}
+SELECT job_id, position, metric, score,
+       CASE WHEN score <= 0.20 THEN 'Excellent' WHEN score <= 0.40 THEN 'Moderate' ELSE 'Poor' END AS band,
+       CASE WHEN score <= 0.20 THEN 'Excellent Match' WHEN score <= 0.40 THEN 'Acceptable Deviation'
+            ELSE 'Significant Divergence' END AS label
+FROM scored"""
+
+REPORT_SIMILARITY_PERCENT_SQL = f"""WITH {_CURRENT},
+{_ENTRIES.format(docs="cur")}
+SELECT job_id, position, metric,
+       CAST(COALESCE(FLOOR(GREATEST(0, (1 - CASE WHEN isfinite(score) THEN score END) * 100) + 0.5), 0) AS INTEGER) AS percent
+FROM entries"""
+
+REPORT_FAILURES_SQL = f"""WITH {_CURRENT},
+{_ENTRIES.format(docs="cur")}
+SELECT job_id, phase, json_extract_string(q, '$.id') AS query_id, CAST(NULL AS INTEGER) AS position,
+       CAST(NULL AS VARCHAR) AS metric, json_extract_string(q, '$.error') AS error
+FROM res WHERE json_extract_string(q, '$.status') = 'error'
+UNION ALL
+SELECT job_id, phase, query_id, position, metric, error FROM entries
+WHERE status = 'error' OR score IS NULL OR NOT isfinite(score)"""
