@@ -25,7 +25,7 @@ JOBS = [
     "series_length_histogram", "resume_interrupted_jobs", "sanitize_saved_results", "report_scores",
     "report_overall", "report_percentiles", "report_by_category", "report_by_metric_type", "report_by_section",
     "report_best", "report_worst", "report_overall_rms", "rank_jobs_by_fidelity", "report_quality_band",
-    "report_similarity_percent", "report_failures",
+    "report_similarity_percent", "report_failures", "ingest_trace_csv", "trace_csv_to_parquet", "pair_job_traces",
 ]
 
 
@@ -57,6 +57,7 @@ def test_matches_reference_on_small_tables(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["p_count", "p_proto_dist", "sp_byte", "si_byte", "ft_cint", "profile_dstip",
                                   "timing_fivetuple", "validate_trace", "suite_flow_stateless", "report_failures",
-                                  "report_percentiles", "resume_interrupted_jobs"])
+                                  "report_percentiles", "resume_interrupted_jobs", "ingest_trace_csv",
+                                  "pair_job_traces"])
 def test_matches_reference_on_dirty_tables(spark, odd_dir, name):
     compare(spark, odd_dir, name)

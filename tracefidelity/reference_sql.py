@@ -588,3 +588,70 @@ FROM res WHERE json_extract_string(q, '$.status') = 'error'
 UNION ALL
 SELECT job_id, phase, query_id, position, metric, error FROM entries
 WHERE status = 'error' OR score IS NULL OR NOT isfinite(score)"""
+
+
+# ---- whole evaluation ----------------------------------------------------------------------
+
+EVALUATE_TRACE_PAIR_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{r.phase}' AS phase, {r.ordinal} AS ordinal, query_id, metric, score, "
+    f"CASE WHEN score IS NULL THEN 'error' ELSE 'success' END AS status FROM ({metric_sql(r.metric)})"
+    for r in CATALOG
+)
+
+RUN_NAMED_METRIC_SQL = f"""SELECT metric, score, status, CAST(NULL AS VARCHAR) AS error FROM (
+{EVALUATE_TRACE_PAIR_SQL})"""
+
+
+# ---- uploaded CSV files -----------------------------------------------------------------------
+
+_UNQ = "NULLIF(regexp_replace(trim(f[{i}]), '^\"(.*)\"$', '\\1'), '')"
+_DEC = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_WHOLE = r"'^[+-]?[0-9]+(\.0*)?$'"
+
+_PARSED = f"""l AS (SELECT upload_id, line_no, regexp_replace(line, '\\r$', '') AS line FROM trace_csv_lines),
+h AS (SELECT upload_id, CASE WHEN contains(line, ';') AND NOT contains(line, ',') THEN ';' ELSE ',' END AS d, line
+      FROM l WHERE line_no = 1),
+hn AS (SELECT upload_id, d, list_transform(string_split(line, d), lambda x: lower(regexp_replace(trim(x), '^"(.*)"$', '\\1'))) AS names
+       FROM h),
+hv AS (SELECT upload_id, d, len(names) AS n_fields,
+              list_position(names, 'time') AS i_time, list_position(names, 'pkt_len') AS i_pkt_len,
+              list_position(names, 'srcip') AS i_srcip, list_position(names, 'dstip') AS i_dstip,
+              list_position(names, 'srcport') AS i_srcport, list_position(names, 'dstport') AS i_dstport,
+              list_position(names, 'proto') AS i_proto
+       FROM hn),
+valid AS (SELECT * FROM hv WHERE i_time IS NOT NULL AND i_pkt_len IS NOT NULL AND i_srcip IS NOT NULL
+          AND i_dstip IS NOT NULL AND i_srcport IS NOT NULL AND i_dstport IS NOT NULL AND i_proto IS NOT NULL),
+fs AS (SELECT l.upload_id, l.line_no, string_split(l.line, v.d) AS f, v.*
+       FROM l JOIN valid v ON l.upload_id = v.upload_id WHERE l.line_no > 1 AND trim(l.line) <> ''),
+raw AS (SELECT upload_id, line_no, len(f) = n_fields AS count_ok,
+               {_UNQ.format(i="i_time")} AS t, {_UNQ.format(i="i_pkt_len")} AS pl,
+               {_UNQ.format(i="i_srcip")} AS srcip, {_UNQ.format(i="i_dstip")} AS dstip,
+               {_UNQ.format(i="i_srcport")} AS sp, {_UNQ.format(i="i_dstport")} AS dp,
+               {_UNQ.format(i="i_proto")} AS proto
+        FROM fs),
+typed AS (SELECT *, TRY_CAST(TRY_CAST(sp AS DECIMAL(38, 9)) AS BIGINT) AS spn, TRY_CAST(TRY_CAST(dp AS DECIMAL(38, 9)) AS BIGINT) AS dpn
+          FROM raw),
+ok AS (SELECT upload_id, line_no, CAST(t AS DOUBLE) AS time, CAST(pl AS DOUBLE) AS pkt_len, srcip, dstip,
+              CAST(spn AS INTEGER) AS srcport, CAST(dpn AS INTEGER) AS dstport, proto
+       FROM typed
+       WHERE count_ok
+         AND (t IS NULL OR regexp_full_match(t, {_DEC})) AND (pl IS NULL OR regexp_full_match(pl, {_DEC}))
+         AND (sp IS NULL OR (regexp_full_match(sp, {_WHOLE}) AND spn BETWEEN -2147483648 AND 2147483647))
+         AND (dp IS NULL OR (regexp_full_match(dp, {_WHOLE}) AND dpn BETWEEN -2147483648 AND 2147483647)))"""
+
+INGEST_TRACE_CSV_SQL = f"""WITH {_PARSED}
+SELECT upload_id, line_no, time, pkt_len, srcip, dstip, srcport, dstport, proto FROM ok"""
+
+TRACE_CSV_TO_PARQUET_SQL = f"""WITH {_PARSED}
+SELECT v.upload_id, CAST(COUNT(ok.line_no) AS BIGINT) AS rows FROM valid v LEFT JOIN ok ON ok.upload_id = v.upload_id
+GROUP BY v.upload_id"""
+
+PAIR_JOB_TRACES_SQL = f"""WITH {_PARSED},
+cur AS (SELECT job_id, side, upload_id FROM (
+          SELECT *, ROW_NUMBER() OVER (PARTITION BY job_id, side ORDER BY uploaded_at DESC, upload_id DESC) AS n
+          FROM trace_uploads) WHERE n = 1),
+good AS (SELECT c.job_id FROM cur c LEFT JOIN valid v ON c.upload_id = v.upload_id GROUP BY c.job_id
+         HAVING COUNT(*) FILTER (WHERE c.side = 'real' AND v.upload_id IS NOT NULL) = 1
+            AND COUNT(*) FILTER (WHERE c.side = 'synthetic' AND v.upload_id IS NOT NULL) = 1)
+SELECT c.job_id, c.side, ok.upload_id, ok.line_no, ok.time, ok.pkt_len, ok.srcip, ok.dstip, ok.srcport, ok.dstport, ok.proto
+FROM cur c JOIN good g ON c.job_id = g.job_id JOIN ok ON ok.upload_id = c.upload_id"""
