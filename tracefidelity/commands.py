@@ -663,3 +663,241 @@ def approx_js_ranked_flows(spark, data_dir):
     return raw.join(F.broadcast(_query_ids(spark, rows)), "metric").select(
         "query_id", "metric", F.col("raw").alias("score")
     )
+
+
+# ---- the other catalog checks, one job each ----------------------------------------------
+
+
+def p_srcip_cd(spark, data_dir):
+    """Number of distinct source IP addresses (P-SRCIP-CD)."""
+    return run_checks(spark, data_dir, "P-SRCIP-CD")
+
+
+def p_dstip_cd(spark, data_dir):
+    """Number of distinct destination IP addresses (P-DSTIP-CD)."""
+    return run_checks(spark, data_dir, "P-DSTIP-CD")
+
+
+def p_dstip_dist(spark, data_dir):
+    """Number of packets received by each destination IP (P-DSTIP-DIST)."""
+    return run_checks(spark, data_dir, "P-DSTIP-DIST")
+
+
+def p_srcport_dist(spark, data_dir):
+    """Packet distribution by source port (P-SRCPORT-DIST)."""
+    return run_checks(spark, data_dir, "P-SRCPORT-DIST")
+
+
+def p_dstport_cd(spark, data_dir):
+    """Number of distinct destination ports (P-DSTPORT-CD)."""
+    return run_checks(spark, data_dir, "P-DSTPORT-CD")
+
+
+def p_dstport_dist(spark, data_dir):
+    """Packet distribution by destination port (P-DSTPORT-DIST)."""
+    return run_checks(spark, data_dir, "P-DSTPORT-DIST")
+
+
+def p_proto_cd(spark, data_dir):
+    """Number of distinct protocols (P-PROTO-CD)."""
+    return run_checks(spark, data_dir, "P-PROTO-CD")
+
+
+def p_len_sum(spark, data_dir):
+    """Total packet bytes (sum of packet lengths) (P-LEN-SUM)."""
+    return run_checks(spark, data_dir, "P-LEN-SUM")
+
+
+def sp_cd_srcip(spark, data_dir):
+    """Distinct source IPs per source port (SP-CD-SRCIP)."""
+    return run_checks(spark, data_dir, "SP-CD-SRCIP")
+
+
+def sp_cd_dstip(spark, data_dir):
+    """Distinct destination IPs per source port (SP-CD-DSTIP)."""
+    return run_checks(spark, data_dir, "SP-CD-DSTIP")
+
+
+def sp_cd_dstport(spark, data_dir):
+    """Distinct destination ports per source port (SP-CD-DSTPORT)."""
+    return run_checks(spark, data_dir, "SP-CD-DSTPORT")
+
+
+def sp_cd_flow(spark, data_dir):
+    """Distinct flows (5-tuples) per source port (SP-CD-FLOW)."""
+    return run_checks(spark, data_dir, "SP-CD-FLOW")
+
+
+def dp_pkt(spark, data_dir):
+    """Number of packets per destination port (DP-PKT)."""
+    return run_checks(spark, data_dir, "DP-PKT")
+
+
+def dp_byte(spark, data_dir):
+    """Total bytes per destination port (DP-BYTE)."""
+    return run_checks(spark, data_dir, "DP-BYTE")
+
+
+def dp_cd_dstip(spark, data_dir):
+    """Distinct destination IPs per destination port (DP-CD-DSTIP)."""
+    return run_checks(spark, data_dir, "DP-CD-DSTIP")
+
+
+def dp_cd_srcip(spark, data_dir):
+    """Distinct source IPs per destination port (DP-CD-SRCIP)."""
+    return run_checks(spark, data_dir, "DP-CD-SRCIP")
+
+
+def dp_cd_srcport(spark, data_dir):
+    """Distinct source ports per destination port (DP-CD-SRCPORT)."""
+    return run_checks(spark, data_dir, "DP-CD-SRCPORT")
+
+
+def dp_cd_srcipport(spark, data_dir):
+    """Distinct (srcip, srcport) pairs per destination port (DP-CD-SRCIPPORT)."""
+    return run_checks(spark, data_dir, "DP-CD-SRCIPPORT")
+
+
+def si_cd_srcport(spark, data_dir):
+    """Distinct source ports per source IP (SI-CD-SRCPORT)."""
+    return run_checks(spark, data_dir, "SI-CD-SRCPORT")
+
+
+def si_cd_dstip(spark, data_dir):
+    """Distinct destination IPs contacted per source IP (SI-CD-DSTIP)."""
+    return run_checks(spark, data_dir, "SI-CD-DSTIP")
+
+
+def si_cd_dstport(spark, data_dir):
+    """Distinct destination ports contacted per source IP (SI-CD-DSTPORT)."""
+    return run_checks(spark, data_dir, "SI-CD-DSTPORT")
+
+
+def si_cd_dstipport(spark, data_dir):
+    """Distinct destination IP and destination port pairs contacted per source IP (SI-CD-DSTIPPORT)."""
+    return run_checks(spark, data_dir, "SI-CD-DSTIPPORT")
+
+
+def si_cd_flow(spark, data_dir):
+    """Distinct 5-tuple flows per source IP (SI-CD-FLOW)."""
+    return run_checks(spark, data_dir, "SI-CD-FLOW")
+
+
+def di_pkt(spark, data_dir):
+    """Number of packets per destination IP (DI-PKT)."""
+    return run_checks(spark, data_dir, "DI-PKT")
+
+
+def di_byte(spark, data_dir):
+    """Total bytes per destination IP (DI-BYTE)."""
+    return run_checks(spark, data_dir, "DI-BYTE")
+
+
+def di_cd_dstport(spark, data_dir):
+    """Distinct destination ports per destination IP (DI-CD-DSTPORT)."""
+    return run_checks(spark, data_dir, "DI-CD-DSTPORT")
+
+
+def di_cd_srcip(spark, data_dir):
+    """Distinct source IPs contacting each destination IP (DI-CD-SRCIP)."""
+    return run_checks(spark, data_dir, "DI-CD-SRCIP")
+
+
+def di_cd_srcport(spark, data_dir):
+    """Distinct source ports per destination IP (DI-CD-SRCPORT)."""
+    return run_checks(spark, data_dir, "DI-CD-SRCPORT")
+
+
+def di_cd_flow(spark, data_dir):
+    """Distinct 5-tuple flows per destination IP (DI-CD-FLOW)."""
+    return run_checks(spark, data_dir, "DI-CD-FLOW")
+
+
+def pr_pkt(spark, data_dir):
+    """Number of packets per source-destination IP pair (PR-PKT)."""
+    return run_checks(spark, data_dir, "PR-PKT")
+
+
+def pr_byte(spark, data_dir):
+    """Total bytes per source-destination IP pair (PR-BYTE)."""
+    return run_checks(spark, data_dir, "PR-BYTE")
+
+
+def pr_cd_srcport(spark, data_dir):
+    """Distinct source ports per source-destination IP pair (PR-CD-SRCPORT)."""
+    return run_checks(spark, data_dir, "PR-CD-SRCPORT")
+
+
+def pr_cd_dstport(spark, data_dir):
+    """Distinct destination ports per source-destination IP pair (PR-CD-DSTPORT)."""
+    return run_checks(spark, data_dir, "PR-CD-DSTPORT")
+
+
+def ft_byte(spark, data_dir):
+    """Total bytes per 5-tuple flow (FT-BYTE)."""
+    return run_checks(spark, data_dir, "FT-BYTE")
+
+
+def si_brate(spark, data_dir):
+    """Byte rate per source IP (SI-BRATE)."""
+    return run_checks(spark, data_dir, "SI-BRATE")
+
+
+def si_cint(spark, data_dir):
+    """Coefficient of variation of packet inter-arrival times per source IP (SI-CINT)."""
+    return run_checks(spark, data_dir, "SI-CINT")
+
+
+def di_dur(spark, data_dir):
+    """Flow duration per destination IP (DI-DUR)."""
+    return run_checks(spark, data_dir, "DI-DUR")
+
+
+def di_brate(spark, data_dir):
+    """Byte rate per destination IP (DI-BRATE)."""
+    return run_checks(spark, data_dir, "DI-BRATE")
+
+
+def di_sint(spark, data_dir):
+    """Standard deviation of packet inter-arrival times per destination IP (DI-SINT)."""
+    return run_checks(spark, data_dir, "DI-SINT")
+
+
+def di_cint(spark, data_dir):
+    """Coefficient of variation of packet inter-arrival times per destination IP (DI-CINT)."""
+    return run_checks(spark, data_dir, "DI-CINT")
+
+
+def pr_aint(spark, data_dir):
+    """Average packet inter-arrival time per source-destination IP pair (pairs with more than one packet) (PR-AINT)."""
+    return run_checks(spark, data_dir, "PR-AINT")
+
+
+def pr_dur(spark, data_dir):
+    """Flow duration per source-destination IP pair (PR-DUR)."""
+    return run_checks(spark, data_dir, "PR-DUR")
+
+
+def pr_sint(spark, data_dir):
+    """Standard deviation of packet inter-arrival times per source-destination IP pair (PR-SINT)."""
+    return run_checks(spark, data_dir, "PR-SINT")
+
+
+def pr_cint(spark, data_dir):
+    """Coefficient of variation of packet inter-arrival times per source-destination IP pair (PR-CINT)."""
+    return run_checks(spark, data_dir, "PR-CINT")
+
+
+def ft_aint(spark, data_dir):
+    """Average packet inter-arrival time per 5-tuple flow (flows with more than one packet) (FT-AINT)."""
+    return run_checks(spark, data_dir, "FT-AINT")
+
+
+def ft_dur(spark, data_dir):
+    """Flow duration per 5-tuple flow (FT-DUR)."""
+    return run_checks(spark, data_dir, "FT-DUR")
+
+
+def ft_sint(spark, data_dir):
+    """Standard deviation of packet inter-arrival times per 5-tuple flow (FT-SINT)."""
+    return run_checks(spark, data_dir, "FT-SINT")

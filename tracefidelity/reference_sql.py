@@ -655,3 +655,54 @@ good AS (SELECT c.job_id FROM cur c LEFT JOIN valid v ON c.upload_id = v.upload_
             AND COUNT(*) FILTER (WHERE c.side = 'synthetic' AND v.upload_id IS NOT NULL) = 1)
 SELECT c.job_id, c.side, ok.upload_id, ok.line_no, ok.time, ok.pkt_len, ok.srcip, ok.dstip, ok.srcport, ok.dstport, ok.proto
 FROM cur c JOIN good g ON c.job_id = g.job_id JOIN ok ON ok.upload_id = c.upload_id"""
+
+
+# ---- the other catalog checks ---------------------------------------------------------------
+
+P_SRCIP_CD_SQL = check_sql(*_check_metrics("P-SRCIP-CD"))
+P_DSTIP_CD_SQL = check_sql(*_check_metrics("P-DSTIP-CD"))
+P_DSTIP_DIST_SQL = check_sql(*_check_metrics("P-DSTIP-DIST"))
+P_SRCPORT_DIST_SQL = check_sql(*_check_metrics("P-SRCPORT-DIST"))
+P_DSTPORT_CD_SQL = check_sql(*_check_metrics("P-DSTPORT-CD"))
+P_DSTPORT_DIST_SQL = check_sql(*_check_metrics("P-DSTPORT-DIST"))
+P_PROTO_CD_SQL = check_sql(*_check_metrics("P-PROTO-CD"))
+P_LEN_SUM_SQL = check_sql(*_check_metrics("P-LEN-SUM"))
+SP_CD_SRCIP_SQL = check_sql(*_check_metrics("SP-CD-SRCIP"))
+SP_CD_DSTIP_SQL = check_sql(*_check_metrics("SP-CD-DSTIP"))
+SP_CD_DSTPORT_SQL = check_sql(*_check_metrics("SP-CD-DSTPORT"))
+SP_CD_FLOW_SQL = check_sql(*_check_metrics("SP-CD-FLOW"))
+DP_PKT_SQL = check_sql(*_check_metrics("DP-PKT"))
+DP_BYTE_SQL = check_sql(*_check_metrics("DP-BYTE"))
+DP_CD_DSTIP_SQL = check_sql(*_check_metrics("DP-CD-DSTIP"))
+DP_CD_SRCIP_SQL = check_sql(*_check_metrics("DP-CD-SRCIP"))
+DP_CD_SRCPORT_SQL = check_sql(*_check_metrics("DP-CD-SRCPORT"))
+DP_CD_SRCIPPORT_SQL = check_sql(*_check_metrics("DP-CD-SRCIPPORT"))
+SI_CD_SRCPORT_SQL = check_sql(*_check_metrics("SI-CD-SRCPORT"))
+SI_CD_DSTIP_SQL = check_sql(*_check_metrics("SI-CD-DSTIP"))
+SI_CD_DSTPORT_SQL = check_sql(*_check_metrics("SI-CD-DSTPORT"))
+SI_CD_DSTIPPORT_SQL = check_sql(*_check_metrics("SI-CD-DSTIPPORT"))
+SI_CD_FLOW_SQL = check_sql(*_check_metrics("SI-CD-FLOW"))
+DI_PKT_SQL = check_sql(*_check_metrics("DI-PKT"))
+DI_BYTE_SQL = check_sql(*_check_metrics("DI-BYTE"))
+DI_CD_DSTPORT_SQL = check_sql(*_check_metrics("DI-CD-DSTPORT"))
+DI_CD_SRCIP_SQL = check_sql(*_check_metrics("DI-CD-SRCIP"))
+DI_CD_SRCPORT_SQL = check_sql(*_check_metrics("DI-CD-SRCPORT"))
+DI_CD_FLOW_SQL = check_sql(*_check_metrics("DI-CD-FLOW"))
+PR_PKT_SQL = check_sql(*_check_metrics("PR-PKT"))
+PR_BYTE_SQL = check_sql(*_check_metrics("PR-BYTE"))
+PR_CD_SRCPORT_SQL = check_sql(*_check_metrics("PR-CD-SRCPORT"))
+PR_CD_DSTPORT_SQL = check_sql(*_check_metrics("PR-CD-DSTPORT"))
+FT_BYTE_SQL = check_sql(*_check_metrics("FT-BYTE"))
+SI_BRATE_SQL = check_sql(*_check_metrics("SI-BRATE"))
+SI_CINT_SQL = check_sql(*_check_metrics("SI-CINT"))
+DI_DUR_SQL = check_sql(*_check_metrics("DI-DUR"))
+DI_BRATE_SQL = check_sql(*_check_metrics("DI-BRATE"))
+DI_SINT_SQL = check_sql(*_check_metrics("DI-SINT"))
+DI_CINT_SQL = check_sql(*_check_metrics("DI-CINT"))
+PR_AINT_SQL = check_sql(*_check_metrics("PR-AINT"))
+PR_DUR_SQL = check_sql(*_check_metrics("PR-DUR"))
+PR_SINT_SQL = check_sql(*_check_metrics("PR-SINT"))
+PR_CINT_SQL = check_sql(*_check_metrics("PR-CINT"))
+FT_AINT_SQL = check_sql(*_check_metrics("FT-AINT"))
+FT_DUR_SQL = check_sql(*_check_metrics("FT-DUR"))
+FT_SINT_SQL = check_sql(*_check_metrics("FT-SINT"))

@@ -80,3 +80,16 @@ def load_trace_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_traces(
         read_table(spark, data_dir, REAL_TABLE), read_table(spark, data_dir, SYNTHETIC_TABLE)
     )
+
+
+def read_trace_csv(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
+    """A trace from CSV files with a header, columns matched by name in any order and case.
+
+    Spark does not sniff delimiters: pass ``delimiter`` for ';'-separated files.  Values
+    are read as text and cast by name, since a schema given to the CSV reader would bind
+    columns by position.
+    """
+    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    if delimiter:
+        reader = reader.option("sep", delimiter)
+    return project_trace(reader.csv(path))
