@@ -115,13 +115,16 @@ def _identity(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def rank_runs(values: DataFrame, unit: Sequence[str], keep=_identity, block: int = RANK_BLOCK) -> DataFrame:
+def rank_runs(
+    values: DataFrame, unit: Sequence[str], keep=_identity, block: int = RANK_BLOCK
+) -> tuple[DataFrame, bool]:
     """Each side's values collapsed to runs of equal value with their last rank.
 
     Values are clipped at 0 and sorted descending; ``end_rank`` is the run's last
     1-based position.  Equal values are interchangeable, so runs need no tie order.
     When every (unit, side) has at most ``block`` runs, ranks come from one window per
-    group; otherwise from blocked running totals.
+    group; otherwise from blocked running totals.  Returns the runs and whether every
+    group was that small.
     """
     unit = list(unit)
     runs = (
@@ -134,7 +137,7 @@ def rank_runs(values: DataFrame, unit: Sequence[str], keep=_identity, block: int
     ranked = running_totals(
         runs, [*unit, "side"], "value", ["c"], order_bucket("value"), descending=True, single_window=small
     )
-    return keep(ranked.withColumnRenamed("cum_c", "end_rank"), "ranked_runs")
+    return keep(ranked.withColumnRenamed("cum_c", "end_rank"), "ranked_runs"), small
 
 
 def rank_segments(
@@ -149,14 +152,14 @@ def rank_segments(
     every unit has at most ``block`` events.
     """
     unit = list(unit)
-    runs = rank_runs(values, unit, keep, block // 2)
+    # Both sides' runs plus two end events per unit must fit one block for one window.
+    runs, single = rank_runs(values, unit, keep, (block - 2) // 2)
     tot = runs.groupBy(*unit).agg(
         F.coalesce(F.sum(F.when(F.col("side") == "real", F.col("c"))), F.lit(0)).alias("nr"),
         F.coalesce(F.sum(F.when(F.col("side") == "synthetic", F.col("c"))), F.lit(0)).alias("ns"),
         F.coalesce(F.sum(F.when(F.col("side") == "real", F.col("value") * F.col("c"))), F.lit(0.0)).alias("rt"),
         F.coalesce(F.sum(F.when(F.col("side") == "synthetic", F.col("value") * F.col("c"))), F.lit(0.0)).alias("st"),
     )
-    tot = keep(tot, "rank_totals")
     starts = runs.select(*unit, "side", (F.col("end_rank") - F.col("c") + 1).alias("rank"), "value")
     ends = tot.select(
         *unit,
@@ -168,8 +171,6 @@ def rank_segments(
         ).alias("_e"),
     ).select(*unit, "_e.side", "_e.rank", F.lit(0.0).alias("value"))
     ev = starts.unionByName(ends)
-    # Each unit has at most (its runs on both sides + 2) events.
-    single = largest_group(runs, unit) + 2 <= block
 
     if single:
         upto = Window.partitionBy(*unit).orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
