@@ -94,3 +94,9 @@ def test_batch_evaluation_of_ready_jobs_resumes(spark, data_root):
     first = sorted_rows(C.evaluate_ready_jobs(spark, folder, state).collect())
     again = sorted_rows(C.evaluate_ready_jobs(spark, folder, state).collect())
     assert first == again
+
+
+def test_scans_read_only_needed_columns(spark, small_dir):
+    plan = C.si_pkt(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    schemas = [part.split()[0] for part in plan.split("ReadSchema: ")[1:]]
+    assert schemas and all(s == "struct<srcip:string>" for s in schemas)
