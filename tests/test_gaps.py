@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from tracefidelity.operators.gaps import inter_arrival_gaps
 from tracefidelity.operators.profiles import timing_profile
+from tracefidelity.plans.catalog import checks_of
+from tracefidelity.plans.evaluate import score_table
 from tracefidelity.sources.packets import load_trace_pair
 from tests.helpers import make_pair, sorted_rows
 
@@ -43,3 +45,11 @@ def test_timing_profile_rules(spark):
     assert q["byte_rate"] == 2.0 / 4.0
     r = rows[("synthetic", "R")]
     assert r["duration"] == 0.0 and r["byte_rate"] is None and r["std_gap"] is None
+
+
+def test_timing_phase_scores_equal_with_and_without_slicing(spark, odd_dir):
+    pair = load_trace_pair(spark, odd_dir)
+    rows = checks_of(phases={"flow_stateful"})
+    plain = {r["metric"]: r["score"] for r in score_table(pair, rows, hot_rows=None).collect()}
+    sliced = {r["metric"]: r["score"] for r in score_table(pair, rows, hot_rows=300).collect()}
+    assert plain == sliced and len(plain) == 40
