@@ -91,22 +91,14 @@ def budget_thresholds(items: DataFrame, budgets: DataFrame, store: TableStore) -
     return state.withColumnRenamed("low", "threshold")
 
 
-def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0
-) -> DataFrame:
-    """How often a weighted mix takes each document.
+def sized(docs: DataFrame) -> DataFrame:
+    """Each row of `docs` as the column `row`, with what the mix depends on."""
+    key = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << HASH_BITS))
+    return docs.select("source", word_count(F.col("text")).alias("size"), key.alias("hash"), F.struct("*").alias("row"))
 
-    Returns one row per row of `docs` (doc_id, text, source; other columns are ignored):
-    doc_id, size, source_size, target and copies.  Copies are whole documents: as many full
-    passes over a source as its target holds, then those with the lowest hashes.  A second
-    threshold fills what the first document too large for the budget would leave open, from
-    documents that fit.  Null or empty texts have size 0.  Rows alike in doc_id and text are
-    taken alike.  An empty table gives an empty result.  The choice depends on the rows only,
-    so a rerun repeats it.
-    """
-    store = TableStore(docs.sparkSession, name="mixing")
-    key = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << HASH_BITS)).alias("hash")
-    items = store.save(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key), "items")
+
+def plan_mix(items: DataFrame, weights: tuple[float, ...], share: float, most: float, store: TableStore) -> DataFrame:
+    """One row per source: source_size, target, full passes and the thresholds of the rest."""
     sizes = items.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -128,12 +120,46 @@ def mix_sources(
         .join(second.alias("f"), F.col("g.source").eqNullSafe(F.col("f.source")))
         .select("g.*", "t.threshold", "t.unused", "f.fill_threshold")
     )
+    return store.save(plan, "plan")
+
+
+def with_copies(items: DataFrame, plan: DataFrame) -> DataFrame:
+    """Join the plan of its source to each item and say how often the mix takes it."""
     taken = (F.col("i.hash") < F.col("p.threshold")) | (
         (F.col("i.size") <= F.col("p.unused")) & (F.col("i.hash") < F.col("p.fill_threshold"))
     )
-    return i.join(plan.alias("p"), F.col("i.source").eqNullSafe(F.col("p.source"))).select(
-        "i.doc_id", "i.size", "p.source_size", "p.target", (F.col("p.passes") + taken.cast("long")).alias("copies")
-    )
+    joined = items.alias("i").join(plan.alias("p"), F.col("i.source").eqNullSafe(F.col("p.source")))
+    return joined.select("i.*", "p.source_size", "p.target", (F.col("p.passes") + taken.cast("long")).alias("copies"))
+
+
+def mix_sources(
+    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0
+) -> DataFrame:
+    """How often a weighted mix takes each document.
+
+    Returns one row per row of `docs` (doc_id, text, source; other columns are ignored):
+    doc_id, size, source_size, target and copies.  Copies are whole documents: as many full
+    passes over a source as its target holds, then those with the lowest hashes.  A second
+    threshold fills what the first document too large for the budget would leave open, from
+    documents that fit.  Null or empty texts have size 0.  Rows alike in doc_id and text are
+    taken alike.  An empty table gives an empty result.  The choice depends on the rows only,
+    so a rerun repeats it.
+    """
+    store = TableStore(docs.sparkSession, name="mixing")
+    items = sized(docs.select("doc_id", "text", "source")).select("row.doc_id", "source", "size", "hash")
+    items = store.save(items, "items")
+    mixed = with_copies(items, plan_mix(items, weights, share, most, store))
+    return mixed.select("doc_id", "size", "source_size", "target", "copies")
+
+
+def mixed_documents(
+    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0
+) -> DataFrame:
+    """The rows of `docs`, with all columns, as often as `mix_sources` takes them."""
+    store = TableStore(docs.sparkSession, name="mixing")
+    items = store.save(sized(docs.select("doc_id", "text", "source")).select("source", "size", "hash"), "items")
+    mixed = with_copies(sized(docs), plan_mix(items, weights, share, most, store)).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
