@@ -176,7 +176,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts = signed.where("text_key is not null").groupBy("text_key").agg(F.first("prefixes").alias("prefixes"))
     nodes = store.save(forest_nodes(store.save(texts, "texts"), store), "nodes")
 
-    candidates = nodes.select("text_key").distinct()
+    # Joined by merging at every size: on large inputs the candidates are too many to send around.
+    candidates = nodes.select("text_key").distinct().hint("merge")
     sets = signed.select("text_key", "shingles").join(candidates, "text_key", "left_semi").dropDuplicates(["text_key"])
     grouped = nodes.join(store.save(sets, "sets"), "text_key").groupBy("node")
     links = store.save(grouped.applyInArrow(_link_texts, "a long, b long").distinct(), "links")
