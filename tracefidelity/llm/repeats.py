@@ -23,7 +23,7 @@ LENGTH = 200
 SEED = 50
 MARGIN = LENGTH - SEED
 #: Bytes of surroundings in one suffix array.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 #: Seeds with more different surroundings than this are compared by the hash of each stretch.
 SHARD_CONTEXTS = 5_000
 
@@ -57,7 +57,7 @@ def surroundings(block: Block, text: np.ndarray, seeds: np.ndarray) -> tuple[np.
 def _list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch["text_key"].to_numpy()
-        for block in blocks(batch["text"]):
+        for block in blocks(batch["text"], SHARD_BYTES):
             text, seeds, hashes = pick_seeds(block)
             start, end = surroundings(block, text, seeds)
             around = mix(range_hash(prefix_hash(block.data), start, end) + (seeds - start).astype(np.uint64))
@@ -264,7 +264,7 @@ def repeated_spans(texts: DataFrame, store: TableStore) -> DataFrame:
     """text_key, start and end of repeated stretches; `texts` has (text_key, text as bytes)."""
     listed = texts.mapInArrow(_list_seeds, "seed long, around long, text_key long, at int")
     some = F.min(F.struct("text_key", "at")).alias("some")
-    around = listed.groupBy("seed", "around").agg(F.count("*").alias("n"), some)
+    around = store.save(listed.groupBy("seed", "around").agg(F.count("*").alias("n"), some), "around")
     totals = around.groupBy("seed").agg(F.sum("n").alias("total"), F.count("*").alias("contexts")).where("total > 1")
     seeds = store.save(around.join(totals, "seed").select("seed", "around", "n", "some", "contexts"), "seeds")
 
