@@ -40,3 +40,10 @@ def test_pair_tags_sides(spark):
     real = spark.createDataFrame([(1.0, 2.0, "a", "b", 1, 2, "TCP")], "time double, pkt_len double, srcip string, dstip string, srcport int, dstport int, proto string")
     got = sorted(r["side"] for r in pair_traces(real, real).collect())
     assert got == ["real", "synthetic"]
+
+
+def test_text_ports_with_a_decimal_point_or_no_number(spark):
+    row = ("1", "60", "A", "B", "80.0", "N/A", "TCP")
+    columns = ["time", "pkt_len", "srcip", "dstip", "srcport", "dstport", "proto"]
+    found = project_trace(spark.createDataFrame([row], columns)).first()
+    assert (found.srcport, found.dstport, found.time) == (80, None, 1.0)

@@ -100,3 +100,10 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = C.si_pkt(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     schemas = [part.split()[0] for part in plan.split("ReadSchema: ")[1:]]
     assert schemas and all(s == "struct<srcip:string>" for s in schemas)
+
+
+def test_stream_reads_a_table_of_several_part_files(spark, small_dir, scratch):
+    for name in ("real_packets", "synthetic_packets"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    streamed = C.stream_flow_records(spark, scratch)
+    assert streamed.count() == C.flow_records(spark, small_dir).count()

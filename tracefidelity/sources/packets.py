@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The trace columns and the types every profile works with.  Times are microseconds and
 # lengths bytes; both are doubles because synthetic traces carry fractional values.
@@ -51,6 +52,8 @@ def project_trace(df: DataFrame) -> DataFrame:
     cols = []
     for name, typ in TRACE_TYPES.items():
         c = F.col(f"`{by_lower[name]}`")
+        if typ != "string" and df.schema[by_lower[name]].dataType == StringType():
+            c = c.try_cast("double")  # "80.0" is a port too, "N/A" is a missing one
         if typ == "double":
             c = c.cast("double")
             c = F.when(~F.isnan(c), c)

@@ -27,14 +27,15 @@ def packet_streams(spark: SparkSession, data_dir: str, max_files_per_trigger: in
     """Both packet tables as one stream of trace-pair rows, in file order."""
     parts = []
     for side, name in (("real", REAL_TABLE), ("synthetic", SYNTHETIC_TABLE)):
-        schema = spark.read.parquet(table_path(data_dir, name)).schema
-        # A file stream watches a folder; the glob keeps this table's files only.
-        stream = (
-            spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .parquet(data_dir)
-        )
+        path = table_path(data_dir, name)
+        table = spark.read.parquet(path)
+        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+        # A file stream watches a folder: the table's own, or for a table of one file the one it
+        # lies in, where the glob keeps other tables out.
+        if any(file.endswith(f"/{os.path.basename(path)}") for file in table.inputFiles()):
+            stream = reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
+        else:
+            stream = reader.parquet(path)
         parts.append(project_trace(stream).select(F.lit(side).alias("side"), "*"))
     return parts[0].unionByName(parts[1])
 
