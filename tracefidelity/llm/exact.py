@@ -86,7 +86,7 @@ def duplicate_groups(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame
     keep_id (the largest doc_id of the group), group_size, kept and text_sha256 (of the text
     with A-Z lower-cased).  A null text counts as empty.  If rows repeat a doc_id, one of them
     is kept.  Copies are merged where they are read, so even a text that a third of all rows
-    share reaches its owner as one entry per batch.
+    share reaches its owner as one entry per batch, without the doc_ids.
     """
     spark, store = docs.sparkSession, TableStore(docs.sparkSession, name="exact-duplicates")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -105,14 +105,16 @@ def duplicate_groups(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame
         .join(F.broadcast(buckets), "slot")
         .repartition("bucket")
         .sortWithinPartitions("bucket", "hash")
-        .select("hash", "text_sha256", "doc_ids", "entry", "text")
+        .select("hash", "entry", F.array_max("doc_ids").alias("last_id"), F.size("doc_ids").alias("n"), "text")
     )
-    chained = owned.mapInArrow(_chain_texts, f"hash long, text_sha256 string, doc_ids array<{id_type}>, entry long, link int")
+    chained = owned.mapInArrow(_chain_texts, f"hash long, entry long, last_id {id_type}, n int, link int")
     chained = store.save(chained, "chained")
 
-    last = F.max(F.struct(F.array_max("doc_ids").alias("doc_id"), "entry")).alias("last")
-    groups = chained.groupBy("hash", "link").agg(last, F.sum(F.size("doc_ids")).alias("group_size"))
-    rows = chained.join(groups, ["hash", "link"]).select(
+    last = F.max(F.struct(F.col("last_id").alias("doc_id"), "entry")).alias("last")
+    groups = chained.groupBy("hash", "link").agg(last, F.sum("n").alias("group_size"))
+    # The doc_ids join by entry, so those of a large group never meet in one task.
+    group_of_entry = chained.join(groups, ["hash", "link"]).select("entry", "last", "group_size")
+    rows = entries.select("entry", "doc_ids", "text_sha256").join(group_of_entry, "entry").select(
         F.posexplode("doc_ids").alias("position", "doc_id"), "doc_ids", "entry", "last", "group_size", "text_sha256"
     )
     place = F.greatest(F.coalesce(F.array_position("doc_ids", F.col("last.doc_id")), F.lit(1)), F.lit(1)) - 1
