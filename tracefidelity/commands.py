@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,117 +45,89 @@ def run_checks(spark: SparkSession, data_dir: str, *query_ids: str) -> DataFrame
     return score_table(pair, checks_of(query_ids=set(query_ids))).select(*CHECK_COLUMNS)
 
 
-# ---- single checks of the catalog -------------------------------------------------
-
-def p_count(spark, data_dir):
-    """Total packets, relative error."""
-    return run_checks(spark, data_dir, "P-COUNT")
-
-
-def p_len_avg(spark, data_dir):
-    """Mean packet length, relative error."""
-    return run_checks(spark, data_dir, "P-LEN-AVG")
-
-
-def p_srcport_cd(spark, data_dir):
-    """Distinct source ports, relative error."""
-    return run_checks(spark, data_dir, "P-SRCPORT-CD")
-
-
-def p_srcip_dist(spark, data_dir):
-    """Shape of packets per source address, rank-aligned Jensen-Shannon distance."""
-    return run_checks(spark, data_dir, "P-SRCIP-DIST")
-
-
-def p_proto_dist(spark, data_dir):
-    """Packets per protocol label, keyed Jensen-Shannon distance."""
-    return run_checks(spark, data_dir, "P-PROTO-DIST")
-
-
-def p_len_dist(spark, data_dir):
-    """Packets per whole-byte length, keyed Jensen-Shannon distance."""
-    return run_checks(spark, data_dir, "P-LEN-DIST")
-
-
-def p_time_dist(spark, data_dir):
-    """Packets per second, earth mover's distance on positions scaled over both traces."""
-    return run_checks(spark, data_dir, "P-TIME-DIST")
-
-
-def sp_pkt(spark, data_dir):
-    """Packets per source port: top-10 port overlap and top-10 volumes."""
-    return run_checks(spark, data_dir, "SP-PKT")
-
-
-def sp_byte(spark, data_dir):
-    """Bytes per source port: top-10 overlap, top-10 volumes, port-keyed distribution."""
-    return run_checks(spark, data_dir, "SP-BYTE")
-
-
-def sp_cd_dstipport(spark, data_dir):
-    """Distinct destination endpoints per source port."""
-    return run_checks(spark, data_dir, "SP-CD-DSTIPPORT")
-
-
-def dp_cd_flow(spark, data_dir):
-    """Distinct flows per destination port."""
-    return run_checks(spark, data_dir, "DP-CD-FLOW")
-
-
-def si_pkt(spark, data_dir):
-    """Ten largest packet counts per source address, top-N value distance."""
-    return run_checks(spark, data_dir, "SI-PKT")
-
-
-def si_byte(spark, data_dir):
-    """Bytes per source address: ten largest and rank-aligned distribution."""
-    return run_checks(spark, data_dir, "SI-BYTE")
-
-
-def di_cd_srcipport(spark, data_dir):
-    """Fan-in of distinct source endpoints per destination address."""
-    return run_checks(spark, data_dir, "DI-CD-SRCIPPORT")
-
-
-def pr_cd_flow(spark, data_dir):
-    """Distinct flows per address pair."""
-    return run_checks(spark, data_dir, "PR-CD-FLOW")
-
-
-def ft_pkt(spark, data_dir):
-    """Packets per flow: ten largest and the rank-aligned distribution of all flows."""
-    return run_checks(spark, data_dir, "FT-PKT")
-
-
-def si_aint(spark, data_dir):
-    """Mean inter-arrival gap per source address (sources with more than 10 packets)."""
-    return run_checks(spark, data_dir, "SI-AINT")
-
-
-def si_dur(spark, data_dir):
-    """Activity duration per source address."""
-    return run_checks(spark, data_dir, "SI-DUR")
+def check_job(query_id: str) -> Callable[[SparkSession, str], DataFrame]:
+    """A job that scores one check of the catalog."""
+
+    def job(spark, data_dir):
+        return run_checks(spark, data_dir, query_id)
+
+    job.__name__ = job.__qualname__ = query_id.lower().replace("-", "_")
+    job.__doc__ = f"Scores of {query_id}: {checks_of(query_ids={query_id})[0].description}."
+    return job
+
+
+p_count = check_job("P-COUNT")
+p_len_avg = check_job("P-LEN-AVG")
+p_srcport_cd = check_job("P-SRCPORT-CD")
+p_srcip_dist = check_job("P-SRCIP-DIST")
+p_proto_dist = check_job("P-PROTO-DIST")
+p_len_dist = check_job("P-LEN-DIST")
+p_time_dist = check_job("P-TIME-DIST")
+sp_pkt = check_job("SP-PKT")
+sp_byte = check_job("SP-BYTE")
+sp_cd_dstipport = check_job("SP-CD-DSTIPPORT")
+dp_cd_flow = check_job("DP-CD-FLOW")
+si_pkt = check_job("SI-PKT")
+si_byte = check_job("SI-BYTE")
+di_cd_srcipport = check_job("DI-CD-SRCIPPORT")
+pr_cd_flow = check_job("PR-CD-FLOW")
+ft_pkt = check_job("FT-PKT")
+si_aint = check_job("SI-AINT")
+si_dur = check_job("SI-DUR")
+si_sint = check_job("SI-SINT")
+di_aint = check_job("DI-AINT")
+pr_brate = check_job("PR-BRATE")
+ft_cint = check_job("FT-CINT")
+p_srcip_cd = check_job("P-SRCIP-CD")
+p_dstip_cd = check_job("P-DSTIP-CD")
+p_dstip_dist = check_job("P-DSTIP-DIST")
+p_srcport_dist = check_job("P-SRCPORT-DIST")
+p_dstport_cd = check_job("P-DSTPORT-CD")
+p_dstport_dist = check_job("P-DSTPORT-DIST")
+p_proto_cd = check_job("P-PROTO-CD")
+p_len_sum = check_job("P-LEN-SUM")
+sp_cd_srcip = check_job("SP-CD-SRCIP")
+sp_cd_dstip = check_job("SP-CD-DSTIP")
+sp_cd_dstport = check_job("SP-CD-DSTPORT")
+sp_cd_flow = check_job("SP-CD-FLOW")
+dp_pkt = check_job("DP-PKT")
+dp_byte = check_job("DP-BYTE")
+dp_cd_dstip = check_job("DP-CD-DSTIP")
+dp_cd_srcip = check_job("DP-CD-SRCIP")
+dp_cd_srcport = check_job("DP-CD-SRCPORT")
+dp_cd_srcipport = check_job("DP-CD-SRCIPPORT")
+si_cd_srcport = check_job("SI-CD-SRCPORT")
+si_cd_dstip = check_job("SI-CD-DSTIP")
+si_cd_dstport = check_job("SI-CD-DSTPORT")
+si_cd_dstipport = check_job("SI-CD-DSTIPPORT")
+si_cd_flow = check_job("SI-CD-FLOW")
+di_pkt = check_job("DI-PKT")
+di_byte = check_job("DI-BYTE")
+di_cd_dstport = check_job("DI-CD-DSTPORT")
+di_cd_srcip = check_job("DI-CD-SRCIP")
+di_cd_srcport = check_job("DI-CD-SRCPORT")
+di_cd_flow = check_job("DI-CD-FLOW")
+pr_pkt = check_job("PR-PKT")
+pr_byte = check_job("PR-BYTE")
+pr_cd_srcport = check_job("PR-CD-SRCPORT")
+pr_cd_dstport = check_job("PR-CD-DSTPORT")
+ft_byte = check_job("FT-BYTE")
+si_brate = check_job("SI-BRATE")
+si_cint = check_job("SI-CINT")
+di_dur = check_job("DI-DUR")
+di_brate = check_job("DI-BRATE")
+di_sint = check_job("DI-SINT")
+di_cint = check_job("DI-CINT")
+pr_aint = check_job("PR-AINT")
+pr_dur = check_job("PR-DUR")
+pr_sint = check_job("PR-SINT")
+pr_cint = check_job("PR-CINT")
+ft_aint = check_job("FT-AINT")
+ft_dur = check_job("FT-DUR")
+ft_sint = check_job("FT-SINT")
 
 
-def si_sint(spark, data_dir):
-    """Deviation of inter-arrival gaps per source address."""
-    return run_checks(spark, data_dir, "SI-SINT")
-
-
-def di_aint(spark, data_dir):
-    """Mean inter-arrival gap per destination address (more than one packet)."""
-    return run_checks(spark, data_dir, "DI-AINT")
-
-
-def pr_brate(spark, data_dir):
-    """Byte rate per address pair."""
-    return run_checks(spark, data_dir, "PR-BRATE")
-
-
-def ft_cint(spark, data_dir):
-    """Variation coefficient of inter-arrival gaps per flow."""
-    return run_checks(spark, data_dir, "FT-CINT")
-
+# ---- single checks of the catalog -------------------------------------------------
 
 def _ft_brate(spark, data_dir, metric):
     pair = load_trace_pair(spark, data_dir)
@@ -442,11 +415,12 @@ def trace_csv_to_parquet(spark, data_dir):
     res = U.ingest(_lines(spark, data_dir), keep=store.save)
     path = store.path("uploads")
     res.rows.select("upload_id", *TRACE_COLUMNS).write.mode("overwrite").partitionBy("upload_id").parquet(path)
-    written = spark.read.parquet(path).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n"))
-    valid = res.headers.where("valid").select("upload_id")
-    return valid.join(written, "upload_id", "left").select(
-        "upload_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows")
-    )
+    counts = store.save(U.accepted_counts(res), "accepted_counts")
+    # A partitioned write makes no folder without rows; files with only a header are rare.
+    nothing = spark.createDataFrame([], res.rows.select(*TRACE_COLUMNS).schema)
+    for row in counts.where("rows = 0").toLocalIterator():
+        nothing.write.parquet(os.path.join(path, f"upload_id={row.upload_id}"))
+    return counts
 
 
 def pair_job_traces(spark, data_dir):
@@ -466,7 +440,7 @@ def resume_interrupted_jobs(spark, data_dir):
 def evaluate_ready_jobs(spark, data_dir, state_dir=None):
     """Evaluate every ready job from its current uploads; resumable through ``state_dir``."""
     if state_dir is None:
-        digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
         state_dir = os.path.join(checkpoint_dir(spark), f"ready-jobs-{digest}")
     return BT.evaluate_ready_jobs(
         spark, read_table(spark, data_dir, "job_events"), _uploads(spark, data_dir), _lines(spark, data_dir), state_dir
@@ -612,7 +586,7 @@ def run_custom_check(spark, data_dir, template=SERVICE_MIX_TEMPLATE, metrics=SER
 # ---- streaming ----------------------------------------------------------------------------
 
 def _stream_state(spark, data_dir, name):
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(checkpoint_dir(spark), f"{name}-{digest}")
 
 
@@ -638,7 +612,9 @@ def approx_global_distinct(spark, data_dir):
     targets = {c: F.col(c) for c in ("srcip", "dstip", "srcport", "dstport", "proto")}
     targets["flows"] = _flow_tuple()
     store = TableStore(spark, name="approx-distinct")
-    return AP.approx_distinct(pair, ["side"], targets, {"packets": F.count(F.lit(1))}, keep=store.save)
+    counts = AP.approx_distinct(pair, ["side"], targets, {"packets": F.count(F.lit(1))}, keep=store.save)
+    sides = spark.createDataFrame([("real",), ("synthetic",)], "side string")
+    return sides.join(counts, "side", "left").fillna(0)
 
 
 def approx_port_fanout(spark, data_dir):
@@ -663,241 +639,3 @@ def approx_js_ranked_flows(spark, data_dir):
     return raw.join(F.broadcast(_query_ids(spark, rows)), "metric").select(
         "query_id", "metric", F.col("raw").alias("score")
     )
-
-
-# ---- the other catalog checks, one job each ----------------------------------------------
-
-
-def p_srcip_cd(spark, data_dir):
-    """Number of distinct source IP addresses (P-SRCIP-CD)."""
-    return run_checks(spark, data_dir, "P-SRCIP-CD")
-
-
-def p_dstip_cd(spark, data_dir):
-    """Number of distinct destination IP addresses (P-DSTIP-CD)."""
-    return run_checks(spark, data_dir, "P-DSTIP-CD")
-
-
-def p_dstip_dist(spark, data_dir):
-    """Number of packets received by each destination IP (P-DSTIP-DIST)."""
-    return run_checks(spark, data_dir, "P-DSTIP-DIST")
-
-
-def p_srcport_dist(spark, data_dir):
-    """Packet distribution by source port (P-SRCPORT-DIST)."""
-    return run_checks(spark, data_dir, "P-SRCPORT-DIST")
-
-
-def p_dstport_cd(spark, data_dir):
-    """Number of distinct destination ports (P-DSTPORT-CD)."""
-    return run_checks(spark, data_dir, "P-DSTPORT-CD")
-
-
-def p_dstport_dist(spark, data_dir):
-    """Packet distribution by destination port (P-DSTPORT-DIST)."""
-    return run_checks(spark, data_dir, "P-DSTPORT-DIST")
-
-
-def p_proto_cd(spark, data_dir):
-    """Number of distinct protocols (P-PROTO-CD)."""
-    return run_checks(spark, data_dir, "P-PROTO-CD")
-
-
-def p_len_sum(spark, data_dir):
-    """Total packet bytes (sum of packet lengths) (P-LEN-SUM)."""
-    return run_checks(spark, data_dir, "P-LEN-SUM")
-
-
-def sp_cd_srcip(spark, data_dir):
-    """Distinct source IPs per source port (SP-CD-SRCIP)."""
-    return run_checks(spark, data_dir, "SP-CD-SRCIP")
-
-
-def sp_cd_dstip(spark, data_dir):
-    """Distinct destination IPs per source port (SP-CD-DSTIP)."""
-    return run_checks(spark, data_dir, "SP-CD-DSTIP")
-
-
-def sp_cd_dstport(spark, data_dir):
-    """Distinct destination ports per source port (SP-CD-DSTPORT)."""
-    return run_checks(spark, data_dir, "SP-CD-DSTPORT")
-
-
-def sp_cd_flow(spark, data_dir):
-    """Distinct flows (5-tuples) per source port (SP-CD-FLOW)."""
-    return run_checks(spark, data_dir, "SP-CD-FLOW")
-
-
-def dp_pkt(spark, data_dir):
-    """Number of packets per destination port (DP-PKT)."""
-    return run_checks(spark, data_dir, "DP-PKT")
-
-
-def dp_byte(spark, data_dir):
-    """Total bytes per destination port (DP-BYTE)."""
-    return run_checks(spark, data_dir, "DP-BYTE")
-
-
-def dp_cd_dstip(spark, data_dir):
-    """Distinct destination IPs per destination port (DP-CD-DSTIP)."""
-    return run_checks(spark, data_dir, "DP-CD-DSTIP")
-
-
-def dp_cd_srcip(spark, data_dir):
-    """Distinct source IPs per destination port (DP-CD-SRCIP)."""
-    return run_checks(spark, data_dir, "DP-CD-SRCIP")
-
-
-def dp_cd_srcport(spark, data_dir):
-    """Distinct source ports per destination port (DP-CD-SRCPORT)."""
-    return run_checks(spark, data_dir, "DP-CD-SRCPORT")
-
-
-def dp_cd_srcipport(spark, data_dir):
-    """Distinct (srcip, srcport) pairs per destination port (DP-CD-SRCIPPORT)."""
-    return run_checks(spark, data_dir, "DP-CD-SRCIPPORT")
-
-
-def si_cd_srcport(spark, data_dir):
-    """Distinct source ports per source IP (SI-CD-SRCPORT)."""
-    return run_checks(spark, data_dir, "SI-CD-SRCPORT")
-
-
-def si_cd_dstip(spark, data_dir):
-    """Distinct destination IPs contacted per source IP (SI-CD-DSTIP)."""
-    return run_checks(spark, data_dir, "SI-CD-DSTIP")
-
-
-def si_cd_dstport(spark, data_dir):
-    """Distinct destination ports contacted per source IP (SI-CD-DSTPORT)."""
-    return run_checks(spark, data_dir, "SI-CD-DSTPORT")
-
-
-def si_cd_dstipport(spark, data_dir):
-    """Distinct destination IP and destination port pairs contacted per source IP (SI-CD-DSTIPPORT)."""
-    return run_checks(spark, data_dir, "SI-CD-DSTIPPORT")
-
-
-def si_cd_flow(spark, data_dir):
-    """Distinct 5-tuple flows per source IP (SI-CD-FLOW)."""
-    return run_checks(spark, data_dir, "SI-CD-FLOW")
-
-
-def di_pkt(spark, data_dir):
-    """Number of packets per destination IP (DI-PKT)."""
-    return run_checks(spark, data_dir, "DI-PKT")
-
-
-def di_byte(spark, data_dir):
-    """Total bytes per destination IP (DI-BYTE)."""
-    return run_checks(spark, data_dir, "DI-BYTE")
-
-
-def di_cd_dstport(spark, data_dir):
-    """Distinct destination ports per destination IP (DI-CD-DSTPORT)."""
-    return run_checks(spark, data_dir, "DI-CD-DSTPORT")
-
-
-def di_cd_srcip(spark, data_dir):
-    """Distinct source IPs contacting each destination IP (DI-CD-SRCIP)."""
-    return run_checks(spark, data_dir, "DI-CD-SRCIP")
-
-
-def di_cd_srcport(spark, data_dir):
-    """Distinct source ports per destination IP (DI-CD-SRCPORT)."""
-    return run_checks(spark, data_dir, "DI-CD-SRCPORT")
-
-
-def di_cd_flow(spark, data_dir):
-    """Distinct 5-tuple flows per destination IP (DI-CD-FLOW)."""
-    return run_checks(spark, data_dir, "DI-CD-FLOW")
-
-
-def pr_pkt(spark, data_dir):
-    """Number of packets per source-destination IP pair (PR-PKT)."""
-    return run_checks(spark, data_dir, "PR-PKT")
-
-
-def pr_byte(spark, data_dir):
-    """Total bytes per source-destination IP pair (PR-BYTE)."""
-    return run_checks(spark, data_dir, "PR-BYTE")
-
-
-def pr_cd_srcport(spark, data_dir):
-    """Distinct source ports per source-destination IP pair (PR-CD-SRCPORT)."""
-    return run_checks(spark, data_dir, "PR-CD-SRCPORT")
-
-
-def pr_cd_dstport(spark, data_dir):
-    """Distinct destination ports per source-destination IP pair (PR-CD-DSTPORT)."""
-    return run_checks(spark, data_dir, "PR-CD-DSTPORT")
-
-
-def ft_byte(spark, data_dir):
-    """Total bytes per 5-tuple flow (FT-BYTE)."""
-    return run_checks(spark, data_dir, "FT-BYTE")
-
-
-def si_brate(spark, data_dir):
-    """Byte rate per source IP (SI-BRATE)."""
-    return run_checks(spark, data_dir, "SI-BRATE")
-
-
-def si_cint(spark, data_dir):
-    """Coefficient of variation of packet inter-arrival times per source IP (SI-CINT)."""
-    return run_checks(spark, data_dir, "SI-CINT")
-
-
-def di_dur(spark, data_dir):
-    """Flow duration per destination IP (DI-DUR)."""
-    return run_checks(spark, data_dir, "DI-DUR")
-
-
-def di_brate(spark, data_dir):
-    """Byte rate per destination IP (DI-BRATE)."""
-    return run_checks(spark, data_dir, "DI-BRATE")
-
-
-def di_sint(spark, data_dir):
-    """Standard deviation of packet inter-arrival times per destination IP (DI-SINT)."""
-    return run_checks(spark, data_dir, "DI-SINT")
-
-
-def di_cint(spark, data_dir):
-    """Coefficient of variation of packet inter-arrival times per destination IP (DI-CINT)."""
-    return run_checks(spark, data_dir, "DI-CINT")
-
-
-def pr_aint(spark, data_dir):
-    """Average packet inter-arrival time per source-destination IP pair (pairs with more than one packet) (PR-AINT)."""
-    return run_checks(spark, data_dir, "PR-AINT")
-
-
-def pr_dur(spark, data_dir):
-    """Flow duration per source-destination IP pair (PR-DUR)."""
-    return run_checks(spark, data_dir, "PR-DUR")
-
-
-def pr_sint(spark, data_dir):
-    """Standard deviation of packet inter-arrival times per source-destination IP pair (PR-SINT)."""
-    return run_checks(spark, data_dir, "PR-SINT")
-
-
-def pr_cint(spark, data_dir):
-    """Coefficient of variation of packet inter-arrival times per source-destination IP pair (PR-CINT)."""
-    return run_checks(spark, data_dir, "PR-CINT")
-
-
-def ft_aint(spark, data_dir):
-    """Average packet inter-arrival time per 5-tuple flow (flows with more than one packet) (FT-AINT)."""
-    return run_checks(spark, data_dir, "FT-AINT")
-
-
-def ft_dur(spark, data_dir):
-    """Flow duration per 5-tuple flow (FT-DUR)."""
-    return run_checks(spark, data_dir, "FT-DUR")
-
-
-def ft_sint(spark, data_dir):
-    """Standard deviation of packet inter-arrival times per 5-tuple flow (FT-SINT)."""
-    return run_checks(spark, data_dir, "FT-SINT")

@@ -87,12 +87,13 @@ def topn_values_kernel(values: DataFrame, unit: Sequence[str], n: int = TOP_N) -
     return pairs.groupBy(*unit).agg(F.avg(rel).alias("raw"))
 
 
-def keyed_shares(keyed: DataFrame, unit: Sequence[str], bounded_units: bool = True) -> DataFrame:
-    """Both sides aligned on the union of keys, negatives clipped to 0, with side totals."""
+def keyed_shares(keyed: DataFrame, unit: Sequence[str], bounded_units: bool = True, clip: bool = True) -> DataFrame:
+    """Both sides aligned on the union of keys, with side totals; ``clip`` sets negatives to 0."""
     unit = list(unit)
+    least = F.lit(0.0 if clip else float("-inf"))
     aligned = keyed.groupBy(*unit, "k").agg(
-        F.greatest(F.coalesce(F.sum(_side_value("real")), F.lit(0.0)), F.lit(0.0)).alias("r"),
-        F.greatest(F.coalesce(F.sum(_side_value("synthetic")), F.lit(0.0)), F.lit(0.0)).alias("s"),
+        F.greatest(F.coalesce(F.sum(_side_value("real")), F.lit(0.0)), least).alias("r"),
+        F.greatest(F.coalesce(F.sum(_side_value("synthetic")), F.lit(0.0)), least).alias("s"),
         F.min("korder").alias("korder"),
     )
     totals = aligned.groupBy(*unit).agg(F.sum("r").alias("rt"), F.sum("s").alias("st"))
@@ -116,11 +117,11 @@ def _identity(df: DataFrame, name: str) -> DataFrame:
 
 
 def rank_runs(
-    values: DataFrame, unit: Sequence[str], keep=_identity, block: int = RANK_BLOCK
+    values: DataFrame, unit: Sequence[str], keep=_identity, block: int = RANK_BLOCK, clip: bool = True
 ) -> tuple[DataFrame, bool]:
     """Each side's values collapsed to runs of equal value with their last rank.
 
-    Values are clipped at 0 and sorted descending; ``end_rank`` is the run's last
+    Values are sorted descending, negative ones set to 0 first if ``clip``; ``end_rank`` is the run's last
     1-based position.  Equal values are interchangeable, so runs need no tie order.
     When every (unit, side) has at most ``block`` runs, ranks come from one window per
     group; otherwise from blocked running totals.  Returns the runs and whether every
@@ -128,7 +129,7 @@ def rank_runs(
     """
     unit = list(unit)
     runs = (
-        values.select(*unit, "side", F.greatest(F.col("value"), F.lit(0.0)).alias("value"))
+        values.select(*unit, "side", (F.greatest(F.col("value"), F.lit(0.0)) if clip else F.col("value")).alias("value"))
         .groupBy(*unit, "side", "value")
         .agg(F.count(F.lit(1)).alias("c"))
     )

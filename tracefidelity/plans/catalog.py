@@ -2,8 +2,8 @@
 
 A check compares one measure of one profile between the two traces; each of its metrics
 scores that comparison with one distance kernel.  Catalog order is the scoring order and
-the tie-break of the reports.  Ids, sections, descriptions and metric names are the
-published names of the checks, so saved evaluations stay comparable.
+the tie-break of the reports.  Ids, sections and metric names are the published names
+of the checks, so saved evaluations stay comparable; descriptions follow from the measure.
 """
 
 from __future__ import annotations
@@ -22,6 +22,40 @@ SECTION_STATEFUL = "Flow Level Stateful"
 KERNELS = ("RE", "TK", "TV", "JK", "JR", "W1")
 
 
+# What a measure says, and what one value of its profile stands for.
+MEASURE_TEXT = {
+    "packets": "how many packets there are",
+    "bytes": "how many bytes the packets hold together",
+    "avg_len": "how long a packet is on average",
+    "n_srcip": "how many senders occur",
+    "n_dstip": "how many receivers occur",
+    "n_srcport": "how many sending ports occur",
+    "n_dstport": "how many receiving ports occur",
+    "n_proto": "how many protocols occur",
+    "n_srcipport": "how many sending endpoints (address and port) occur",
+    "n_dstipport": "how many receiving endpoints (address and port) occur",
+    "n_flows": "how many flows occur",
+    "avg_gap": "the mean wait from one packet to the next",
+    "duration": "the time from the first packet to the last",
+    "byte_rate": "bytes a second from the first packet to the last",
+    "byte_rate_all": "bytes a second, or plain bytes where there is one packet",
+    "std_gap": "how far waits between packets spread around their mean",
+    "cv_gap": "the spread of waits between packets, relative to their mean",
+}
+SCOPE_TEXT = {
+    "global": " in the trace",
+    "srcip": ", for each sender",
+    "dstip": ", for each receiver",
+    "srcport": ", for each sending port",
+    "dstport": ", for each receiving port",
+    "proto": ", for each protocol",
+    "ippair": ", for each sender and receiver",
+    "fivetuple": ", for each flow",
+    "time": ", for each second",
+    "length": ", for each packet length",
+}
+
+
 @dataclass(frozen=True)
 class Metric:
     name: str
@@ -34,11 +68,15 @@ class Check:
     query_id: str
     section: str
     sub_section: str
-    description: str
     source: str  # profile the measure comes from
     measure: str  # column of that profile
     metrics: tuple[Metric, ...]
 
+    @property
+    def description(self) -> str:
+        """What is measured, and for what: for example "how many flows occur, for each sender"."""
+        return f"{MEASURE_TEXT[self.measure]}{SCOPE_TEXT[self.source.removeprefix('timing_')]}"
+
 
 def _m(*pairs) -> tuple[Metric, ...]:
     return tuple(Metric(name, kernel) for name, kernel in pairs)
@@ -47,44 +85,44 @@ def _m(*pairs) -> tuple[Metric, ...]:
 _GLOBAL = "Global Packet Statistics"
 
 PACKET_GLOBAL = (
-    Check("packet", "P-COUNT", SECTION_PACKET, _GLOBAL, "Total number of packets", "global", "packets",
+    Check("packet", "P-COUNT", SECTION_PACKET, _GLOBAL, "global", "packets",
           _m(("packet_stateless__count", "RE"))),
-    Check("packet", "P-SRCIP-CD", SECTION_PACKET, _GLOBAL, "Number of distinct source IP addresses", "global", "n_srcip",
+    Check("packet", "P-SRCIP-CD", SECTION_PACKET, _GLOBAL, "global", "n_srcip",
           _m(("packet_stateless_srcip_countdistinct", "RE"))),
-    Check("packet", "P-SRCIP-DIST", SECTION_PACKET, _GLOBAL, "Number of packets sent by each source IP", "srcip", "packets",
+    Check("packet", "P-SRCIP-DIST", SECTION_PACKET, _GLOBAL, "srcip", "packets",
           _m(("packet_stateless_srcip_distribution", "JR"))),
-    Check("packet", "P-DSTIP-CD", SECTION_PACKET, _GLOBAL, "Number of distinct destination IP addresses", "global", "n_dstip",
+    Check("packet", "P-DSTIP-CD", SECTION_PACKET, _GLOBAL, "global", "n_dstip",
           _m(("packet_stateless_dstip_countdistinct", "RE"))),
-    Check("packet", "P-DSTIP-DIST", SECTION_PACKET, _GLOBAL, "Number of packets received by each destination IP", "dstip", "packets",
+    Check("packet", "P-DSTIP-DIST", SECTION_PACKET, _GLOBAL, "dstip", "packets",
           _m(("packet_stateless_dstip_distribution", "JR"))),
-    Check("packet", "P-SRCPORT-CD", SECTION_PACKET, _GLOBAL, "Number of distinct source ports", "global", "n_srcport",
+    Check("packet", "P-SRCPORT-CD", SECTION_PACKET, _GLOBAL, "global", "n_srcport",
           _m(("packet_stateless_srcport_countdistinct", "RE"))),
-    Check("packet", "P-SRCPORT-DIST", SECTION_PACKET, _GLOBAL, "Packet distribution by source port", "srcport", "packets",
+    Check("packet", "P-SRCPORT-DIST", SECTION_PACKET, _GLOBAL, "srcport", "packets",
           _m(("packet_stateless_srcport_distribution", "JK"))),
-    Check("packet", "P-DSTPORT-CD", SECTION_PACKET, _GLOBAL, "Number of distinct destination ports", "global", "n_dstport",
+    Check("packet", "P-DSTPORT-CD", SECTION_PACKET, _GLOBAL, "global", "n_dstport",
           _m(("packet_stateless_dstport_countdistinct", "RE"))),
-    Check("packet", "P-DSTPORT-DIST", SECTION_PACKET, _GLOBAL, "Packet distribution by destination port", "dstport", "packets",
+    Check("packet", "P-DSTPORT-DIST", SECTION_PACKET, _GLOBAL, "dstport", "packets",
           _m(("packet_stateless_dstport_distribution", "JK"))),
-    Check("packet", "P-PROTO-CD", SECTION_PACKET, _GLOBAL, "Number of distinct protocols", "global", "n_proto",
+    Check("packet", "P-PROTO-CD", SECTION_PACKET, _GLOBAL, "global", "n_proto",
           _m(("packet_stateless_proto_countdistinct", "RE"))),
-    Check("packet", "P-PROTO-DIST", SECTION_PACKET, _GLOBAL, "Packet distribution by protocol", "proto", "packets",
+    Check("packet", "P-PROTO-DIST", SECTION_PACKET, _GLOBAL, "proto", "packets",
           _m(("packet_stateless_proto_distribution", "JK"))),
-    Check("packet", "P-TIME-DIST", SECTION_PACKET, _GLOBAL, "Packet timestamp distribution", "time", "packets",
+    Check("packet", "P-TIME-DIST", SECTION_PACKET, _GLOBAL, "time", "packets",
           _m(("packet_stateless_time_distribution", "W1"))),
-    Check("packet", "P-LEN-SUM", SECTION_PACKET, _GLOBAL, "Total packet bytes (sum of packet lengths)", "global", "bytes",
+    Check("packet", "P-LEN-SUM", SECTION_PACKET, _GLOBAL, "global", "bytes",
           _m(("packet_stateless_pktlen_sum", "RE"))),
-    Check("packet", "P-LEN-AVG", SECTION_PACKET, _GLOBAL, "Average packet length", "global", "avg_len",
+    Check("packet", "P-LEN-AVG", SECTION_PACKET, _GLOBAL, "global", "avg_len",
           _m(("packet_stateless_pktlen_avg", "RE"))),
-    Check("packet", "P-LEN-DIST", SECTION_PACKET, _GLOBAL, "Packet length distribution", "length", "packets",
+    Check("packet", "P-LEN-DIST", SECTION_PACKET, _GLOBAL, "length", "packets",
           _m(("packet_stateless_pktlen_distribution", "JK"))),
 )
 
 
 def _port_checks(prefix: str, entity: str, sub_section: str, rows) -> tuple[Check, ...]:
     out = []
-    for qid, desc, measure, word, kinds in rows:
+    for qid, measure, word, kinds in rows:
         base = f"flow_{entity}_stateless_{word}"
-        out.append(Check("packet", f"{prefix}-{qid}", SECTION_PACKET, sub_section, desc, entity, measure,
+        out.append(Check("packet", f"{prefix}-{qid}", SECTION_PACKET, sub_section, entity, measure,
                          _m(*[(f"{base}_{kind}", code) for kind, code in kinds])))
     return tuple(out)
 
@@ -93,23 +131,23 @@ _KEYS_VALUES = (("topnkey", "TK"), ("topnvalue", "TV"))
 _KEYS_VALUES_DIST = (("topnkey", "TK"), ("topnvalue", "TV"), ("distribution", "JK"))
 
 SOURCE_PORT = _port_checks("SP", "srcport", "Per Source Port Aggregations", (
-    ("PKT", "Packet count per source port", "packets", "packet", _KEYS_VALUES),
-    ("BYTE", "Total bytes per source port", "bytes", "bytes", _KEYS_VALUES_DIST),
-    ("CD-SRCIP", "Distinct source IPs per source port", "n_srcip", "connection2srcip", _KEYS_VALUES_DIST),
-    ("CD-DSTIP", "Distinct destination IPs per source port", "n_dstip", "connection2dstip", _KEYS_VALUES_DIST),
-    ("CD-DSTPORT", "Distinct destination ports per source port", "n_dstport", "connection2dstport", _KEYS_VALUES_DIST),
-    ("CD-DSTIPPORT", "Distinct (dstip, dstport) pairs per source port", "n_dstipport", "connection2dstipport", _KEYS_VALUES_DIST),
-    ("CD-FLOW", "Distinct flows (5-tuples) per source port", "n_flows", "connection2flow", _KEYS_VALUES_DIST),
+    ("PKT", "packets", "packet", _KEYS_VALUES),
+    ("BYTE", "bytes", "bytes", _KEYS_VALUES_DIST),
+    ("CD-SRCIP", "n_srcip", "connection2srcip", _KEYS_VALUES_DIST),
+    ("CD-DSTIP", "n_dstip", "connection2dstip", _KEYS_VALUES_DIST),
+    ("CD-DSTPORT", "n_dstport", "connection2dstport", _KEYS_VALUES_DIST),
+    ("CD-DSTIPPORT", "n_dstipport", "connection2dstipport", _KEYS_VALUES_DIST),
+    ("CD-FLOW", "n_flows", "connection2flow", _KEYS_VALUES_DIST),
 ))
 
 DESTINATION_PORT = _port_checks("DP", "dstport", "Per Destination Port Aggregations", (
-    ("PKT", "Number of packets per destination port", "packets", "packet", _KEYS_VALUES),
-    ("BYTE", "Total bytes per destination port", "bytes", "bytes", _KEYS_VALUES_DIST),
-    ("CD-DSTIP", "Distinct destination IPs per destination port", "n_dstip", "connection2dstip", _KEYS_VALUES_DIST),
-    ("CD-SRCIP", "Distinct source IPs per destination port", "n_srcip", "connection2srcip", _KEYS_VALUES_DIST),
-    ("CD-SRCPORT", "Distinct source ports per destination port", "n_srcport", "connection2srcport", _KEYS_VALUES_DIST),
-    ("CD-SRCIPPORT", "Distinct (srcip, srcport) pairs per destination port", "n_srcipport", "connection2srcipport", _KEYS_VALUES_DIST),
-    ("CD-FLOW", "Distinct flows per destination port", "n_flows", "connection2flow", _KEYS_VALUES_DIST),
+    ("PKT", "packets", "packet", _KEYS_VALUES),
+    ("BYTE", "bytes", "bytes", _KEYS_VALUES_DIST),
+    ("CD-DSTIP", "n_dstip", "connection2dstip", _KEYS_VALUES_DIST),
+    ("CD-SRCIP", "n_srcip", "connection2srcip", _KEYS_VALUES_DIST),
+    ("CD-SRCPORT", "n_srcport", "connection2srcport", _KEYS_VALUES_DIST),
+    ("CD-SRCIPPORT", "n_srcipport", "connection2srcipport", _KEYS_VALUES_DIST),
+    ("CD-FLOW", "n_flows", "connection2flow", _KEYS_VALUES_DIST),
 ))
 
 _VALUES = (("topnvalue", "TV"),)
@@ -119,81 +157,78 @@ _VALUES_DIST = (("topnvalue", "TV"), ("distribution", "JR"))
 def _flow_checks(phase: str, section: str, prefix: str, entity: str, source: str, sub_section: str, rows) -> tuple[Check, ...]:
     out = []
     kind_word = "stateless" if phase == "flow_stateless" else "stateful"
-    for qid, desc, measure, word, kinds in rows:
+    for qid, measure, word, kinds in rows:
         base = f"flow_{entity}_{kind_word}_{word}"
-        out.append(Check(phase, f"{prefix}-{qid}", section, sub_section, desc, source, measure,
+        out.append(Check(phase, f"{prefix}-{qid}", section, sub_section, source, measure,
                          _m(*[(f"{base}_{kind}", code) for kind, code in kinds])))
     return tuple(out)
 
 
 STATELESS = (
     _flow_checks("flow_stateless", SECTION_STATELESS, "SI", "srcip", "srcip", "Per Source IP", (
-        ("PKT", "Number of packets per source IP", "packets", "packet", _VALUES),
-        ("BYTE", "Total bytes per source IP", "bytes", "bytes", _VALUES_DIST),
-        ("CD-SRCPORT", "Distinct source ports per source IP", "n_srcport", "connection2srcport", _VALUES_DIST),
-        ("CD-DSTIP", "Distinct destination IPs contacted per source IP", "n_dstip", "connection2dstip", _VALUES_DIST),
-        ("CD-DSTPORT", "Distinct destination ports contacted per source IP", "n_dstport", "connection2dstport", _VALUES_DIST),
-        ("CD-DSTIPPORT", "Distinct destination IP and destination port pairs contacted per source IP", "n_dstipport",
+        ("PKT", "packets", "packet", _VALUES),
+        ("BYTE", "bytes", "bytes", _VALUES_DIST),
+        ("CD-SRCPORT", "n_srcport", "connection2srcport", _VALUES_DIST),
+        ("CD-DSTIP", "n_dstip", "connection2dstip", _VALUES_DIST),
+        ("CD-DSTPORT", "n_dstport", "connection2dstport", _VALUES_DIST),
+        ("CD-DSTIPPORT", "n_dstipport",
          "connection2dstipport", _VALUES_DIST),
-        ("CD-FLOW", "Distinct 5-tuple flows per source IP", "n_flows", "connection2flow", _VALUES_DIST),
+        ("CD-FLOW", "n_flows", "connection2flow", _VALUES_DIST),
     ))
     + _flow_checks("flow_stateless", SECTION_STATELESS, "DI", "dstip", "dstip", "Per Destination IP", (
-        ("PKT", "Number of packets per destination IP", "packets", "packet", _VALUES),
-        ("BYTE", "Total bytes per destination IP", "bytes", "bytes", _VALUES_DIST),
-        ("CD-DSTPORT", "Distinct destination ports per destination IP", "n_dstport", "connection2dstport", _VALUES_DIST),
-        ("CD-SRCIP", "Distinct source IPs contacting each destination IP", "n_srcip", "connection2srcip", _VALUES_DIST),
-        ("CD-SRCPORT", "Distinct source ports per destination IP", "n_srcport", "connection2srcport", _VALUES_DIST),
-        ("CD-SRCIPPORT", "Distinct source IP and source port pairs per destination IP", "n_srcipport",
+        ("PKT", "packets", "packet", _VALUES),
+        ("BYTE", "bytes", "bytes", _VALUES_DIST),
+        ("CD-DSTPORT", "n_dstport", "connection2dstport", _VALUES_DIST),
+        ("CD-SRCIP", "n_srcip", "connection2srcip", _VALUES_DIST),
+        ("CD-SRCPORT", "n_srcport", "connection2srcport", _VALUES_DIST),
+        ("CD-SRCIPPORT", "n_srcipport",
          "connection2srcipport", _VALUES_DIST),
-        ("CD-FLOW", "Distinct 5-tuple flows per destination IP", "n_flows", "connection2flow", _VALUES_DIST),
+        ("CD-FLOW", "n_flows", "connection2flow", _VALUES_DIST),
     ))
     + _flow_checks("flow_stateless", SECTION_STATELESS, "PR", "ippair", "ippair", "Per IP Pair", (
-        ("PKT", "Number of packets per source-destination IP pair", "packets", "packet", _VALUES_DIST),
-        ("BYTE", "Total bytes per source-destination IP pair", "bytes", "bytes", _VALUES_DIST),
-        ("CD-SRCPORT", "Distinct source ports per source-destination IP pair", "n_srcport", "connection2srcport", _VALUES_DIST),
-        ("CD-DSTPORT", "Distinct destination ports per source-destination IP pair", "n_dstport", "connection2dstport",
+        ("PKT", "packets", "packet", _VALUES_DIST),
+        ("BYTE", "bytes", "bytes", _VALUES_DIST),
+        ("CD-SRCPORT", "n_srcport", "connection2srcport", _VALUES_DIST),
+        ("CD-DSTPORT", "n_dstport", "connection2dstport",
          _VALUES_DIST),
-        ("CD-FLOW", "Distinct 5-tuple flows per source-destination IP pair", "n_flows", "connection2flow", _VALUES_DIST),
+        ("CD-FLOW", "n_flows", "connection2flow", _VALUES_DIST),
     ))
     + _flow_checks("flow_stateless", SECTION_STATELESS, "FT", "fivetuple", "fivetuple", "Per 5-Tuple Flow", (
-        ("PKT", "Number of packets per 5-tuple flow", "packets", "packet", _VALUES_DIST),
-        ("BYTE", "Total bytes per 5-tuple flow", "bytes", "bytes", _VALUES_DIST),
+        ("PKT", "packets", "packet", _VALUES_DIST),
+        ("BYTE", "bytes", "bytes", _VALUES_DIST),
     ))
 )
 
 _TIMING_ENTITIES = (
-    ("SI", "srcip", "Per Source IP", "source IP", "source IPs with more than 10 packets"),
-    ("DI", "dstip", "Per Destination IP", "destination IP", "destination IPs with more than one packet"),
-    ("PR", "ippair", "Per IP Pair", "source-destination IP pair", "pairs with more than one packet"),
-    ("FT", "fivetuple", "Per 5-Tuple Flow", "5-tuple flow", "flows with more than one packet"),
+    ("SI", "srcip", "Per Source IP"),
+    ("DI", "dstip", "Per Destination IP"),
+    ("PR", "ippair", "Per IP Pair"),
+    ("FT", "fivetuple", "Per 5-Tuple Flow"),
 )
 
 
 def _stateful() -> tuple[Check, ...]:
     out = []
-    for prefix, entity, sub, noun, mean_note in _TIMING_ENTITIES:
+    for prefix, entity, sub in _TIMING_ENTITIES:
         source = f"timing_{entity}"
         rows = [
-            ("AINT", f"Average packet inter-arrival time per {noun} ({mean_note})", "avg_gap", "avgpacketinterval",
-             _VALUES_DIST),
-            ("DUR", f"Flow duration per {noun}", "duration", "flowduration", _VALUES_DIST),
-            ("BRATE", f"Byte rate per {noun}", "byte_rate", "byterate", _VALUES_DIST),
-            ("SINT", f"Standard deviation of packet inter-arrival times per {noun}", "std_gap", "std_interarrival",
-             _VALUES_DIST),
-            ("CINT", f"Coefficient of variation of packet inter-arrival times per {noun}", "cv_gap", "cv_interarrival",
-             _VALUES_DIST),
+            ("AINT", "avg_gap", "avgpacketinterval", _VALUES_DIST),
+            ("DUR", "duration", "flowduration", _VALUES_DIST),
+            ("BRATE", "byte_rate", "byterate", _VALUES_DIST),
+            ("SINT", "std_gap", "std_interarrival", _VALUES_DIST),
+            ("CINT", "cv_gap", "cv_interarrival", _VALUES_DIST),
         ]
-        for qid, desc, measure, word, kinds in rows:
+        for qid, measure, word, kinds in rows:
             base = f"flow_{entity}_stateful_{word}"
             if entity == "fivetuple" and qid == "BRATE":
                 # Two entries share this id: the distribution drops one-packet flows,
                 # the top-N keeps them with a rate equal to their length.
-                out.append(Check("flow_stateful", f"{prefix}-{qid}", SECTION_STATEFUL, sub, desc, source, "byte_rate",
+                out.append(Check("flow_stateful", f"{prefix}-{qid}", SECTION_STATEFUL, sub, source, "byte_rate",
                                  _m((f"{base}_distribution", "JR"))))
-                out.append(Check("flow_stateful", f"{prefix}-{qid}", SECTION_STATEFUL, sub, desc, source, "byte_rate_all",
+                out.append(Check("flow_stateful", f"{prefix}-{qid}", SECTION_STATEFUL, sub, source, "byte_rate_all",
                                  _m((f"{base}_topnvalue", "TV"))))
                 continue
-            out.append(Check("flow_stateful", f"{prefix}-{qid}", SECTION_STATEFUL, sub, desc, source, measure,
+            out.append(Check("flow_stateful", f"{prefix}-{qid}", SECTION_STATEFUL, sub, source, measure,
                              _m(*[(f"{base}_{kind}", code) for kind, code in kinds])))
     return tuple(out)
 

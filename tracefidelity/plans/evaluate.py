@@ -222,9 +222,12 @@ def score_table(
     hot_rows: int | None = DEFAULT_HOT_ROWS,
     top_n: int = D.TOP_N,
     store: TableStore | None = None,
+    units: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (scope, requested metric): catalog fields, ``score`` and ``status``.
 
+    ``units`` lists the scope values to report, by default those that occur in ``pair``.
+
     The score is the raw distance rounded to 4 decimals, half up.  A metric whose
     profiles are both empty, or whose distance is undefined, gets a null score and
     status 'error'.
@@ -243,7 +246,7 @@ def score_table(
             F.struct(*[F.lit(getattr(r, f.name)).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields])
             for r in rows
         ])
-        units = pair.select(*scope).distinct().select(*scope, F.inline(entries))
+        units = (pair if units is None else units).select(*scope).distinct().select(*scope, F.inline(entries))
         joined = units.join(raw, on=[*scope, "metric"], how="left")
     else:
         joined = catalog_frame(spark, rows).join(F.broadcast(raw), on="metric", how="left")
