@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from tracefidelity.operators.gaps import inter_arrival_gaps
+from tracefidelity.operators.prefix import in_blocks
 from tracefidelity.operators.profiles import timing_profile
 from tracefidelity.plans.catalog import checks_of
 from tracefidelity.plans.evaluate import score_table
@@ -10,6 +15,19 @@ from tracefidelity.sources.packets import load_trace_pair
 from tests.helpers import make_pair, sorted_rows
 
 
+@pytest.fixture(autouse=True)
+def all_slices(spark):
+    """Small slices aren't merged, so that small tables have several."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def _plain_gaps(pair, keys):
+    in_time = Window.partitionBy("side", *keys).orderBy(F.col("time").asc_nulls_first())
+    return pair.select("side", *keys, "time", (F.col("time") - F.lag("time").over(in_time)).alias("gap"))
+
+
 def _hot_pair(spark):
     # One busy source with bursts (equal times), a packet without time, and quiet ones.
     real = [(float(t // 3 * 7), 10.0, "G", "S", 1, 2, "TCP") for t in range(300)]
@@ -22,14 +40,14 @@ def _hot_pair(spark):
 def test_sliced_equals_plain_on_hot_entities(spark):
     pair = _hot_pair(spark)
     for keys in (["srcip"], ["srcip", "dstip"], ["srcip", "dstip", "srcport", "dstport", "proto"]):
-        plain = inter_arrival_gaps(pair, keys, hot_rows=None).select("side", *keys, "time", "gap")
+        plain = _plain_gaps(pair, keys)
         sliced = inter_arrival_gaps(pair, keys, hot_rows=17).select("side", *keys, "time", "gap")
         assert sorted_rows(plain.collect()) == sorted_rows(sliced.collect())
 
 
 def test_sliced_equals_plain_on_dirty_tables(spark, odd_dir):
     pair = load_trace_pair(spark, odd_dir)
-    plain = inter_arrival_gaps(pair, ["dstip"], hot_rows=None).select("side", "dstip", "time", "gap")
+    plain = _plain_gaps(pair, ["dstip"])
     sliced = inter_arrival_gaps(pair, ["dstip"], hot_rows=500).select("side", "dstip", "time", "gap")
     assert sliced.count() == pair.count()
     assert plain.exceptAll(sliced).count() == 0 and sliced.exceptAll(plain).count() == 0
@@ -37,7 +55,7 @@ def test_sliced_equals_plain_on_dirty_tables(spark, odd_dir):
 
 def test_timing_profile_rules(spark):
     pair = _hot_pair(spark)
-    rows = {(r["side"], r["srcip"]): r for r in timing_profile(pair, "srcip", hot_rows=None).collect()}
+    rows = {(r["side"], r["srcip"]): r for r in timing_profile(pair, "srcip").collect()}
     q = rows[("real", "Q")]
     assert q["packets"] == 2 and q["duration"] == 4.0
     assert q["avg_gap"] is None  # mean gap needs more than 10 packets for sources
@@ -50,6 +68,22 @@ def test_timing_profile_rules(spark):
 def test_timing_phase_scores_equal_with_and_without_slicing(spark, odd_dir):
     pair = load_trace_pair(spark, odd_dir)
     rows = checks_of(phases={"flow_stateful"})
-    plain = {r["metric"]: r["score"] for r in score_table(pair, rows, hot_rows=None).collect()}
+    plain = {r["metric"]: r["score"] for r in score_table(pair, rows).collect()}
     sliced = {r["metric"]: r["score"] for r in score_table(pair, rows, hot_rows=300).collect()}
     assert plain == sliced and len(plain) == 40
+
+
+def test_a_burst_at_one_time_is_cut_into_slices(spark):
+    pair = make_pair(spark, [(5.0, 1.0, "G", "S", 1, 2, "TCP")] * 400 + [(9.0, 1.0, "G", "S", 1, 2, "TCP")], [])
+    blocks = in_blocks(pair.withColumn("tie", F.monotonically_increasing_id()), "srcip", "time", "tie")
+    assert blocks.groupBy("_blk").count().agg(F.max("count")).first()[0] < 150
+    gaps = [row.gap for row in inter_arrival_gaps(pair, ["srcip"], hot_rows=10).collect()]
+    assert sorted(gaps, key=lambda gap: -1 if gap is None else gap) == [None] + [0.0] * 399 + [4.0]
+
+
+def test_durations_and_rates_need_no_order(spark, odd_dir):
+    pair = load_trace_pair(spark, odd_dir)
+    columns = ["side", "srcip", "packets", "avg_gap", "duration", "byte_rate"]
+    unordered = timing_profile(pair, "srcip", deviation=False)
+    assert "Window" not in unordered._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted_rows(unordered.select(columns).collect()) == sorted_rows(timing_profile(pair, "srcip").select(columns).collect())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tracefidelity.functions.scalar import round4
 from tracefidelity.operators import distances as D
+from tracefidelity.operators.prefix import in_blocks
 from tracefidelity.plans.catalog import checks_of
 from tracefidelity.plans.evaluate import score_table
 from tests.helpers import HAND_REAL, HAND_SYNTHETIC, make_pair
@@ -96,11 +97,19 @@ def test_ranked_js_matches_sort_and_pad(spark, real, synth):
     assert raw == pytest.approx(expect, abs=1e-12)
 
 
-def test_ranked_js_small_blocks_equal_one_block(spark):
-    real = [float(x % 17 + 1) for x in range(200)]
-    synth = [float(x % 5 + 1) for x in range(150)]
+def test_ranked_js_in_blocks_of_close_values(spark):
+    # All but a few values lie within 1% of each other and still spread over the blocks.
+    real = [1000 + x / 200 for x in range(1900)] + [1.0, 5e9]
+    synth = [1000 + x / 150 for x in range(1400)] + [2.0] * 40
     df = _values(spark, real, synth)
-    assert _raw(D.js_ranked_kernel(df, ["metric"], block=7)) == pytest.approx(_raw(D.js_ranked_kernel(df, ["metric"])), abs=1e-12)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        blocks = in_blocks(df.distinct(), "metric", "side", F.desc("value")).groupBy("_blk").count()
+        assert blocks.agg(F.max("count")).first()[0] < 1000
+        raw = _raw(D.js_ranked_kernel(df, ["metric"], block=7))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert raw == pytest.approx(_js(sorted(real, reverse=True), sorted(synth, reverse=True)), abs=1e-9)
 
 
 def test_topn_keys_ties_and_short_lists(spark):

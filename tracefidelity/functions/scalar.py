@@ -21,11 +21,6 @@ QUALITY_BANDS = (
 )
 QUALITY_BAND_ELSE = ("Poor", "Significant Divergence")
 
-# Number of sub-buckets per power of two used to cut ordered values into blocks.
-_LOG_BUCKETS_PER_OCTAVE = 64
-# Shift that keeps every positive bucket above zero (log2 of the smallest double is -1074).
-_LOG_BUCKET_SHIFT = 70000
-
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -81,18 +76,6 @@ def js_distance(divergence_sum: str | Column, real_total: str | Column, synth_to
     )
 
 
-def order_bucket(v: str | Column) -> Column:
-    """A monotone integer bucket of a double: about 1% wide, so equal values share one.
-
-    Used to cut a sort order into independent blocks for distributed running sums.
-    Positive values map above zero, negative values below, zero to zero.
-    """
-    x = col_of(v)
-    pos = F.floor(F.log2(x) * _LOG_BUCKETS_PER_OCTAVE) + _LOG_BUCKET_SHIFT
-    neg = -(F.floor(F.log2(-x) * _LOG_BUCKETS_PER_OCTAVE) + _LOG_BUCKET_SHIFT)
-    return F.when(x > 0, pos).when(x < 0, neg).otherwise(F.lit(0).cast("bigint"))
-
-
 def quality_band(score: str | Column) -> Column:
     s = col_of(score)
     expr = None

@@ -17,16 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracefidelity.functions.scalar import js_distance, js_term, order_bucket, relative_error
-from tracefidelity.operators.prefix import largest_group, running_totals
+from tracefidelity.functions.scalar import js_distance, js_term, relative_error
+from tracefidelity.operators.prefix import in_blocks, running_totals
 
 TOP_N = 10
 # Added to the denominator of the top-N value distance.
 TOPN_EPS = 1e-12
 # Ranks per block when rank-aligning distributions; bounds the rows of one window task.
 RANK_BLOCK = 1 << 20
-# Positions per block for cumulative distributions over ordered positions.
-POSITION_BLOCK = 1 << 16
 
 
 def _side_value(side: str, value: str = "value"):
@@ -116,29 +114,20 @@ def _identity(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def rank_runs(
-    values: DataFrame, unit: Sequence[str], keep=_identity, block: int = RANK_BLOCK, clip: bool = True
-) -> tuple[DataFrame, bool]:
+def rank_runs(values: DataFrame, unit: Sequence[str], keep=_identity, clip: bool = True) -> DataFrame:
     """Each side's values collapsed to runs of equal value with their last rank.
 
     Values are sorted descending, negative ones set to 0 first if ``clip``; ``end_rank`` is the run's last
     1-based position.  Equal values are interchangeable, so runs need no tie order.
-    When every (unit, side) has at most ``block`` runs, ranks come from one window per
-    group; otherwise from blocked running totals.  Returns the runs and whether every
-    group was that small.
     """
-    unit = list(unit)
+    group = [*unit, "side"]
     runs = (
-        values.select(*unit, "side", (F.greatest(F.col("value"), F.lit(0.0)) if clip else F.col("value")).alias("value"))
-        .groupBy(*unit, "side", "value")
+        values.select(*group, (F.greatest(F.col("value"), F.lit(0.0)) if clip else F.col("value")).alias("value"))
+        .groupBy(*group, "value")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    runs = keep(runs, "runs")
-    small = largest_group(runs, [*unit, "side"]) <= block
-    ranked = running_totals(
-        runs, [*unit, "side"], "value", ["c"], order_bucket("value"), descending=True, single_window=small
-    )
-    return keep(ranked.withColumnRenamed("cum_c", "end_rank"), "ranked_runs"), small
+    ranked = running_totals(in_blocks(runs, *group, F.desc("value")), group, "value", ["c"], descending=True)
+    return keep(ranked.withColumnRenamed("cum_c", "end_rank"), "ranked_runs")
 
 
 def rank_segments(
@@ -149,12 +138,11 @@ def rank_segments(
     Returns unit, rank, width, real and synthetic (0 past a side's end) and the side
     totals ``rt``/``st``.  Each side contributes an event where a run starts and one
     past its last rank; a forward fill over events gives the current value of each
-    side at every event.  The fill runs in rank blocks, or in one window per unit when
-    every unit has at most ``block`` events.
+    side at every event.  The fill runs in blocks of ``block`` ranks, each of which has at
+    most two events a rank.
     """
     unit = list(unit)
-    # Both sides' runs plus two end events per unit must fit one block for one window.
-    runs, single = rank_runs(values, unit, keep, (block - 2) // 2)
+    runs = rank_runs(values, unit, keep)
     tot = runs.groupBy(*unit).agg(
         F.coalesce(F.sum(F.when(F.col("side") == "real", F.col("c"))), F.lit(0)).alias("nr"),
         F.coalesce(F.sum(F.when(F.col("side") == "synthetic", F.col("c"))), F.lit(0)).alias("ns"),
@@ -171,46 +159,32 @@ def rank_segments(
             )
         ).alias("_e"),
     ).select(*unit, "_e.side", "_e.rank", F.lit(0.0).alias("value"))
-    ev = starts.unionByName(ends)
-
-    if single:
-        upto = Window.partitionBy(*unit).orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-        nxt = Window.partitionBy(*unit).orderBy("rank")
-        seg = ev.select(
-            *unit,
-            "rank",
-            F.last(_side_value("real"), ignorenulls=True).over(upto).alias("real"),
-            F.last(_side_value("synthetic"), ignorenulls=True).over(upto).alias("synthetic"),
-            F.coalesce(F.lead("rank").over(nxt) - F.col("rank"), F.lit(0)).alias("width"),
-        )
-    else:
-        ev = ev.withColumn("_blk", F.floor((F.col("rank") - 1) / F.lit(block)))
-
-        def last_of(side):
-            return F.max(F.when(F.col("side") == side, F.struct("rank", "value"))).getField("value")
-
-        blocks = ev.groupBy(*unit, "_blk").agg(
-            F.min("rank").alias("_first"), last_of("real").alias("_lr"), last_of("synthetic").alias("_ls")
-        )
-        prior = Window.partitionBy(*unit).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-        following = Window.partitionBy(*unit).orderBy("_blk")
-        blocks = blocks.select(
-            *unit,
-            "_blk",
-            F.last("_lr", ignorenulls=True).over(prior).alias("_cr"),
-            F.last("_ls", ignorenulls=True).over(prior).alias("_cs"),
-            F.lead("_first").over(following).alias("_nf"),
-        )
-        ev = ev.join(blocks, on=[*unit, "_blk"])
-        upto = Window.partitionBy(*unit, "_blk").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-        inblk = Window.partitionBy(*unit, "_blk").orderBy("rank")
-        seg = ev.select(
-            *unit,
-            "rank",
-            F.coalesce(F.last(_side_value("real"), ignorenulls=True).over(upto), F.col("_cr")).alias("real"),
-            F.coalesce(F.last(_side_value("synthetic"), ignorenulls=True).over(upto), F.col("_cs")).alias("synthetic"),
-            F.coalesce(F.coalesce(F.lead("rank").over(inblk), F.col("_nf")) - F.col("rank"), F.lit(0)).alias("width"),
-        )
+    ev = starts.unionByName(ends).withColumn("_blk", F.floor((F.col("rank") - 1) / F.lit(block)))
+
+    def last_of(side):
+        return F.max(F.when(F.col("side") == side, F.struct("rank", "value"))).getField("value")
+
+    blocks = ev.groupBy(*unit, "_blk").agg(
+        F.min("rank").alias("_first"), last_of("real").alias("_lr"), last_of("synthetic").alias("_ls")
+    )
+    following = Window.partitionBy(*unit).orderBy("_blk")
+    prior = following.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        *unit,
+        "_blk",
+        F.last("_lr", ignorenulls=True).over(prior).alias("_cr"),
+        F.last("_ls", ignorenulls=True).over(prior).alias("_cs"),
+        F.lead("_first").over(following).alias("_nf"),
+    )
+    inblk = Window.partitionBy(*unit, "_blk").orderBy("rank")
+    upto = inblk.rowsBetween(Window.unboundedPreceding, 0)
+    seg = ev.join(blocks, on=[*unit, "_blk"]).select(
+        *unit,
+        "rank",
+        F.coalesce(F.last(_side_value("real"), ignorenulls=True).over(upto), F.col("_cr")).alias("real"),
+        F.coalesce(F.last(_side_value("synthetic"), ignorenulls=True).over(upto), F.col("_cs")).alias("synthetic"),
+        F.coalesce(F.coalesce(F.lead("rank").over(inblk), F.col("_nf")) - F.col("rank"), F.lit(0)).alias("width"),
+    )
     return seg.join(_maybe_broadcast(tot.select(*unit, "rt", "st"), bounded_units), on=unit)
 
 
@@ -233,7 +207,7 @@ def js_ranked_kernel(
     return agg.select(*unit, js_distance("_d", "rt", "st").alias("raw"))
 
 
-def position_cdfs(weighted: DataFrame, unit: Sequence[str], block: int | None = POSITION_BLOCK) -> DataFrame:
+def position_cdfs(weighted: DataFrame, unit: Sequence[str]) -> DataFrame:
     """Cumulative weights of both sides over ascending positions ``x``.
 
     Input rows: unit, side, x, w.  Output: unit, x, cum_r, cum_s, next_x, with the side
@@ -244,9 +218,8 @@ def position_cdfs(weighted: DataFrame, unit: Sequence[str], block: int | None =
         F.coalesce(F.sum(_side_value("real", "w")), F.lit(0.0)).alias("r"),
         F.coalesce(F.sum(_side_value("synthetic", "w")), F.lit(0.0)).alias("s"),
     )
-    blk = F.floor(F.col("x") / F.lit(block)) if block else order_bucket("x")
-    small = largest_group(pos, unit) <= (block or POSITION_BLOCK)
-    cum = running_totals(pos, unit, "x", ["r", "s"], blk, next_col="next_x", single_window=small)
+    pos = in_blocks(pos, *unit, "x")
+    cum = running_totals(pos, unit, "x", ["r", "s"], next_col="next_x")
     tot = pos.groupBy(*unit).agg(
         F.sum("r").alias("rt"), F.sum("s").alias("st"), F.min("x").alias("xmin"), F.max("x").alias("xmax")
     )
@@ -289,7 +262,7 @@ def wasserstein_samples_kernel(samples: DataFrame, unit: Sequence[str]) -> DataF
     """
     unit = list(unit)
     weighted = samples.groupBy(*unit, "side", "x").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    c = position_cdfs(weighted, unit, block=None)
+    c = position_cdfs(weighted, unit)
     fr = F.when(F.col("rt") > 0, F.col("cum_r") / F.col("rt"))
     fs = F.when(F.col("st") > 0, F.col("cum_s") / F.col("st"))
     area = F.abs(fr - fs) * F.coalesce(F.col("next_x") - F.col("x"), F.lit(0.0))

@@ -3,11 +3,11 @@
 A gap is a packet's time minus the previous time of the same entity on the same side.
 The plain form is ``time - lag(time)`` over a window partitioned by the entity, but that
 puts every packet of a busy entity (a gateway can send a third of a trace) into one
-task.  Here an entity with more than ``hot_rows`` packets is cut into time slices of
-about ``hot_rows`` packets each.  The lag runs inside (entity, slice); the first packet
-of a slice takes its previous time from a marker row carrying the last time of the
-entity's previous occupied slice.  Markers come from a small per-slice aggregate and are
-removed after the window, so the result equals the plain lag.
+task.  Here the packets of entities with more than ``hot_rows`` are cut into slices of about
+equal size along their order in time, also within a burst at one time.  The lag runs inside
+(entity, slice); the first packet of a slice takes its previous time from a marker row
+carrying the last time of the entity's previous slice.  Markers come from a small per-slice
+aggregate and are removed after the window, so the result equals the plain lag.
 
 Packets with a null time get a null gap and are skipped when other packets look for
 their previous time.  Equal times give a gap of 0, so tie order never changes the gaps.
@@ -16,10 +16,14 @@ their previous time.  Equal times give a gap of 0, so tie order never changes th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracefidelity.operators.prefix import in_blocks
+from tracefidelity.session import TableStore
+
 # Entity name -> key columns.  Flows are directional 5-tuples that never time out.
 ENTITY_KEYS = {
     "srcip": ("srcip",),
@@ -32,84 +36,42 @@ ENTITY_KEYS = {
 DEFAULT_HOT_ROWS = 2_000_000
 
 
-def hot_entities(stats: DataFrame, keys: Sequence[str], scope: Sequence[str] = (), hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Entities with more than ``hot_rows`` packets and the width of their time slices.
-
-    ``stats`` holds one row per entity with ``packets``, ``first_time`` and
-    ``last_time``.  The result has at most (packets in the trace / hot_rows) rows, a
-    size bound that follows from the input and the threshold, so it may be broadcast.
-    """
-    group = [*scope, "side", *keys]
-    return stats.where(F.col("packets") > F.lit(hot_rows)).select(
-        *[F.col(c).alias(f"_h_{c}") for c in group],
-        F.col("first_time").alias("_h_t0"),
-        ((F.col("last_time") - F.col("first_time")) / F.ceil(F.col("packets") / F.lit(hot_rows))).alias("_h_w"),
-    )
-
-
 def inter_arrival_gaps(
     pair: DataFrame,
     keys: Sequence[str],
     scope: Sequence[str] = (),
     carry: Sequence[str] = (),
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
-    hot: DataFrame | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    packets: DataFrame | None = None,
 ) -> DataFrame:
     """One row per packet: scope, side, keys, time, carried columns and ``gap``.
 
     ``scope`` columns (for example a job id) separate independent trace pairs.
-    ``hot`` is a table from ``hot_entities``; without it, hot entities are found here
-    from a grouped count.  ``hot_rows=None`` uses the plain entity window.
+    ``packets`` has the number of ``packets`` of each entity; without it they are counted here.
     """
     group = [*scope, "side", *keys]
     base = pair.select(*group, "time", *carry)
-    if hot_rows is None and hot is None:
-        w = Window.partitionBy(*group).orderBy(F.col("time").asc_nulls_first())
-        return base.withColumn("gap", F.col("time") - F.lag("time").over(w))
-
-    if hot is None:
-        stats = base.groupBy(*group).agg(
-            F.count(F.lit(1)).alias("packets"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
-        )
-        hot = hot_entities(stats, keys, scope, hot_rows)
-    cond = [base[c].eqNullSafe(hot[f"_h_{c}"]) for c in group]
-    joined = base.join(F.broadcast(hot), on=cond, how="left")
-    slice_of = (
-        F.when(F.col("_h_w").isNull(), F.lit(0).cast("bigint"))
-        .when(F.col("time").isNull(), F.lit(None).cast("bigint"))
-        .when(F.col("_h_w") <= 0, F.lit(0).cast("bigint"))
-        .otherwise(F.floor((F.col("time") - F.col("_h_t0")) / F.col("_h_w")))
-    )
-    sliced = joined.select(*group, "time", *carry, slice_of.alias("_slice"), F.col("_h_w").isNotNull().alias("_hot"))
-
-    # Last time of each occupied slice of a hot entity, shifted to the next occupied slice.
-    per_slice = (
-        sliced.where(F.col("_hot") & F.col("time").isNotNull())
-        .groupBy(*group, "_slice")
-        .agg(F.max("time").alias("_tmax"))
-    )
-    prev = F.lag("_tmax").over(Window.partitionBy(*group).orderBy("_slice"))
-    markers = (
-        per_slice.select(*group, "_slice", prev.alias("time"))
-        .where(F.col("time").isNotNull())
-        .select(
-            *group,
-            "time",
-            *[F.lit(None).cast(dict(pair.dtypes)[c]).alias(c) for c in carry],
-            "_slice",
-            F.lit(True).alias("_marker"),
-        )
-    )
-    rows = sliced.select(*group, "time", *carry, "_slice", F.lit(False).alias("_marker")).unionByName(markers)
-    w = Window.partitionBy(*group, "_slice").orderBy(F.col("time").asc_nulls_first())
-    return (
-        rows.withColumn("gap", F.col("time") - F.lag("time").over(w))
-        .where(~F.col("_marker"))
-        .drop("_marker", "_slice")
-    )
-
-
-def entity_gaps(pair: DataFrame, entity: str, scope: Sequence[str] = (), hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    if packets is None:
+        packets = base.groupBy(*group).agg(F.count(F.lit(1)).alias("packets"))
+    hot = packets.where(F.col("packets") > hot_rows).select(*[F.col(c).alias(f"_h_{c}") for c in group])
+    hot = TableStore(pair.sparkSession, name="gaps").save(hot, "hot")
+    is_hot = reduce(lambda a, b: a & b, [base[c].eqNullSafe(hot[f"_h_{c}"]) for c in group])
+    busy = base.join(hot, is_hot, "left_semi").withColumn("_tie", F.monotonically_increasing_id())
+    busy = in_blocks(busy, *group, "time", "_tie").drop("_tie")
+
+    # The last time of all slices up to a slice goes to the entity's next one.
+    per_slice = busy.groupBy(*group, "_blk").agg(F.max("time").alias("_last"))
+    earlier = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    markers = per_slice.select(*group, F.max("_last").over(earlier).alias("time"), "_blk", F.lit(True).alias("_marker"))
+    quiet = base.join(hot, is_hot, "left_anti").withColumn("_blk", F.lit(0))
+    rows = quiet.unionByName(busy).withColumn("_marker", F.lit(False))
+    rows = rows.unionByName(markers.where(F.col("time").isNotNull()), allowMissingColumns=True)
+    # A marker is no later than the packets of its slice and comes before those of its own time.
+    w = Window.partitionBy(*group, "_blk").orderBy(F.col("time").asc_nulls_first(), F.col("_marker").desc())
+    return rows.withColumn("gap", F.col("time") - F.lag("time").over(w)).where(~F.col("_marker")).drop("_marker", "_blk")
+
+
+def entity_gaps(pair: DataFrame, entity: str, scope: Sequence[str] = (), hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """The gap table of one entity: scope, side, entity keys, time and gap."""
     keys = ENTITY_KEYS[entity]
     return inter_arrival_gaps(pair, keys, scope=scope, hot_rows=hot_rows).select(*scope, "side", *keys, "time", "gap")

@@ -1,10 +1,11 @@
 """Running totals over an ordered column without a single-partition window.
 
-A window ordered over a whole group sorts the group in one task.  Here the order is cut
-into blocks by a monotone block expression: each block is totalled, the block offsets
-come from a window over the (small) table of block totals, and the running sum inside a
-block comes from a window partitioned by block.  The result equals the plain running
-sum, but no task holds more than one block.
+A window ordered over a whole group sorts the group in one task.  Here Spark's range
+partitioning samples the order and cuts it into blocks with about the same number of rows,
+however the values are spread.  Each block is totalled, the block offsets come from a
+window over the (small) table of block totals, and the running sum inside a block comes
+from a window partitioned by block.  The result equals the plain running sum, but no task
+holds more than one block.
 """
 
 from __future__ import annotations
@@ -14,71 +15,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracefidelity.session import TableStore
 
-def largest_group(df: DataFrame, part: Sequence[str]) -> int:
-    """Rows in the largest group: one small aggregate, used to pick a plan."""
-    row = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0]
-    return int(row or 0)
+
+def in_blocks(df: DataFrame, *order: str | Column) -> DataFrame:
+    """``df`` with ``_blk``, the number of each row's block in the given order.
+
+    There are up to ``spark.sql.shuffle.partitions`` blocks; adaptive execution merges small
+    ones.  The table is written, so that all later reads see the same blocks.
+    """
+    cut = df.repartitionByRange(*order).withColumn("_blk", F.spark_partition_id())
+    return TableStore(df.sparkSession, name="blocks").save(cut, "ordered")
 
 
 def running_totals(
-    df: DataFrame,
+    blocks: DataFrame,
     part: Sequence[str],
     order: str,
     weights: Sequence[str],
-    block: Column,
     descending: bool = False,
     next_col: str | None = None,
     prefix: str = "cum_",
-    single_window: bool = False,
 ) -> DataFrame:
     """Add inclusive running sums ``cum_<w>`` of each weight column along ``order``.
 
-    ``order`` must be unique within ``part`` and ``block`` must be a monotone
-    (non-decreasing) function of it.  With ``next_col`` set, that column receives the
-    next value of ``order`` in the same direction (null for the last row).
-    ``single_window`` skips the blocks when the caller has checked that every group
-    is small enough for one task (see ``largest_group``).
+    ``blocks`` comes from ``in_blocks`` with the order ``part``, then ``order`` in the same
+    direction; ``order`` must be unique within ``part``.  With ``next_col`` set, that column
+    receives the next value of ``order`` in the same direction (null for the last row).
     """
     part = list(part)
     row_order = F.col(order).desc() if descending else F.col(order).asc()
-    if single_window:
-        w = Window.partitionBy(*part).orderBy(row_order)
-        upto = w.rowsBetween(Window.unboundedPreceding, 0)
-        return df.select(
-            *df.columns,
-            *[F.sum(x).over(upto).alias(f"{prefix}{x}") for x in weights],
-            *([F.lead(order).over(w).alias(next_col)] if next_col else []),
-        )
-    d = df.withColumn("_blk", block)
-    blk_order = F.col("_blk").desc() if descending else F.col("_blk").asc()
     first_in_block = F.max(order) if descending else F.min(order)
-
-    totals = d.groupBy(*part, "_blk").agg(
+    totals = blocks.groupBy(*part, "_blk").agg(
         first_in_block.alias("_first"), *[F.sum(w).alias(f"_t_{w}") for w in weights]
     )
-    before = Window.partitionBy(*part).orderBy(blk_order).rowsBetween(Window.unboundedPreceding, -1)
+    along = Window.partitionBy(*part).orderBy("_blk")
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *part,
         "_blk",
         *[F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weights],
-        F.lead("_first").over(Window.partitionBy(*part).orderBy(blk_order)).alias("_next_first"),
+        F.lead("_first").over(along).alias("_next_first"),
     )
-
-    joined = d.join(offsets, on=[*part, "_blk"], how="inner")
-    upto = Window.partitionBy(*part, "_blk").orderBy(row_order).rowsBetween(Window.unboundedPreceding, 0)
-    out = joined.select(
-        *[c for c in df.columns],
+    inside = Window.partitionBy(*part, "_blk").orderBy(row_order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    following = [F.coalesce(F.lead(order).over(inside), F.col("_next_first")).alias(next_col)] if next_col else []
+    return blocks.join(offsets, on=[*part, "_blk"]).select(
+        *[c for c in blocks.columns if c != "_blk"],
         *[(F.col(f"_o_{w}") + F.sum(w).over(upto)).alias(f"{prefix}{w}") for w in weights],
-        *(
-            [
-                F.coalesce(
-                    F.lead(order).over(Window.partitionBy(*part, "_blk").orderBy(row_order)),
-                    F.col("_next_first"),
-                ).alias(next_col)
-            ]
-            if next_col
-            else []
-        ),
+        *following,
     )
-    return out

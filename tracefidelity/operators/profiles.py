@@ -3,7 +3,7 @@
 Every entity key and every fan-out target is part of the flow 5-tuple, so the flow table
 (one row per side and flow) is built once and every stateless profile rolls up from it:
 the packet table is aggregated a single time, and the roll-ups read far fewer rows.
-Timing profiles need packet order and come from the gap tables instead.
+Timing profiles come from the packets; only the deviation of gaps needs them in order.
 
 Null key values form their own group everywhere.  A column's distinct count skips
 nulls, while a tuple's distinct count counts tuples that contain nulls.
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracefidelity.operators.gaps import DEFAULT_HOT_ROWS, ENTITY_KEYS, hot_entities, inter_arrival_gaps
+from tracefidelity.operators.gaps import DEFAULT_HOT_ROWS, ENTITY_KEYS, inter_arrival_gaps
 from tracefidelity.sources.packets import SIDES
 
 FLOW = ENTITY_KEYS["fivetuple"]
@@ -153,57 +153,54 @@ def time_histogram(pair: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def entity_stats(flows: DataFrame, entity: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Packets and first/last time per entity, rolled up from the flow table."""
-    keys = ENTITY_KEYS[entity]
-    return flows.groupBy(*scope, "side", *keys).agg(
-        F.sum("packets").alias("packets"), F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
-    )
-
-
-def entity_hot_table(flows: DataFrame, entity: str, scope: Sequence[str] = (), hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Entities busy enough to be cut into time slices for the gap window."""
-    return hot_entities(entity_stats(flows, entity, scope), ENTITY_KEYS[entity], scope, hot_rows)
+def entity_packets(flows: DataFrame, entity: str, scope: Sequence[str] = ()) -> DataFrame:
+    """Packets per entity, rolled up from the flow table."""
+    return flows.groupBy(*scope, "side", *ENTITY_KEYS[entity]).agg(F.sum("packets").alias("packets"))
 
 
 def timing_profile(
     pair: DataFrame,
     entity: str,
     scope: Sequence[str] = (),
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
-    mean_gap_min_packets: int | None = None,
-    hot: DataFrame | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    deviation: bool = True,
+    packets: DataFrame | None = None,
 ) -> DataFrame:
     """Mean gap, duration, byte rate, gap deviation and gap variation per entity.
 
     Units stay microseconds and bytes per microsecond.  A zero duration counts as 1 in
     the byte rate.  Flows also get ``byte_rate_all``, the rate without the two-packet
-    condition, so a one-packet flow's rate is its length.
+    condition, so a one-packet flow's rate is its length.  Without ``deviation`` the packets
+    aren't put in order, and the deviation and variation of gaps are left out.  ``packets``
+    is passed on to ``inter_arrival_gaps``.
     """
     keys = ENTITY_KEYS[entity]
-    min_pk = MEAN_GAP_MIN_PACKETS[entity] if mean_gap_min_packets is None else mean_gap_min_packets
-    gaps = inter_arrival_gaps(pair, keys, scope=scope, carry=("pkt_len",), hot_rows=hot_rows, hot=hot)
-    agg = gaps.groupBy(*scope, "side", *keys).agg(
+    rows = pair
+    if deviation:
+        rows = inter_arrival_gaps(pair, keys, scope=scope, carry=("pkt_len",), hot_rows=hot_rows, packets=packets)
+    agg = rows.groupBy(*scope, "side", *keys).agg(
         F.count(F.lit(1)).alias("packets"),
-        F.avg("gap").alias("_mean"),
-        F.stddev_pop("gap").alias("_std"),
+        F.count("time").alias("_times"),
         F.min("time").alias("_t0"),
         F.max("time").alias("_t1"),
         F.sum("pkt_len").alias("_bytes"),
+        *([F.stddev_pop("gap").alias("_std")] if deviation else []),
     )
     duration = F.col("_t1") - F.col("_t0")
+    # The gaps of an entity add up to its duration.
+    mean = F.when(F.col("_times") > 1, duration / (F.col("_times") - 1))
     rate = F.col("_bytes") / F.when(duration == 0, F.lit(1.0)).otherwise(duration)
     cols = [
         *scope,
         "side",
         *keys,
         "packets",
-        F.when(F.col("packets") > min_pk, F.col("_mean")).alias("avg_gap"),
+        F.when(F.col("packets") > MEAN_GAP_MIN_PACKETS[entity], mean).alias("avg_gap"),
         duration.alias("duration"),
         F.when(F.col("packets") > 1, rate).alias("byte_rate"),
-        F.col("_std").alias("std_gap"),
-        F.when(F.col("_mean") > 0, F.col("_std") / F.col("_mean")).alias("cv_gap"),
     ]
+    if deviation:
+        cols += [F.col("_std").alias("std_gap"), F.when(mean > 0, F.col("_std") / mean).alias("cv_gap")]
     if entity == "fivetuple":
         cols.append(rate.alias("byte_rate_all"))
     return agg.select(*cols)

@@ -1,8 +1,8 @@
 """Scoring plans: profiles -> long (metric, side, key, value) rows -> kernels -> score table.
 
 ``score_table`` builds only the profiles the requested catalog rows need and reshapes
-them into one long table with a ``kernel`` column: one row per (metric, side, key) with
-the measured value.  Each distance kernel then runs once over its slice of that table,
+them into one long table with one row per (measure, side, key), however many metrics use
+the measure.  Each distance kernel then runs once over its slice of that table,
 grouped by metric, and the raw distances are joined onto the catalog so that every
 requested metric yields exactly one row, also when its profile is empty.
 
@@ -18,7 +18,7 @@ every profile, kernel and join is keyed by them.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,9 @@ from tracefidelity.session import TableStore
 # Profiles that roll up from the flow table.
 FLOW_SOURCES = {"global", "srcport", "dstport", "srcip", "dstip", "ippair", "fivetuple", "proto"}
 
+# Measures that need the packets of an entity in order.
+ORDERED_MEASURES = {"std_gap", "cv_gap"}
+
 # Profile -> its key column when a kernel aligns on keys (TK, JK) or positions (W1).
 KEY_COLUMNS = {"srcport": "srcport", "dstport": "dstport", "proto": "proto", "length": "len_bucket", "time": "bucket"}
 
@@ -46,7 +49,7 @@ class ProfileSet:
         self,
         pair: DataFrame,
         scope: Sequence[str] = (),
-        hot_rows: int | None = DEFAULT_HOT_ROWS,
+        hot_rows: int = DEFAULT_HOT_ROWS,
         store: TableStore | None = None,
         direct: bool = False,
     ):
@@ -67,42 +70,18 @@ class ProfileSet:
             self._cache["_flows"] = self.keep(P.flow_table(self.pair, self.scope), "flows")
         return self._cache["_flows"]
 
-    def get(self, source: str) -> DataFrame:
+    def get(self, source: str, measures: Collection[str] = ORDERED_MEASURES) -> DataFrame:
+        """A profile with at least the given measures."""
+        if source.startswith("timing_"):
+            entity, deviation = source.removeprefix("timing_"), not ORDERED_MEASURES.isdisjoint(measures)
+            packets = None
+            if deviation and "_flows" in self._cache:
+                packets = P.entity_packets(self.flows, entity, self.scope)
+            return P.timing_profile(self.pair, entity, self.scope, self.hot_rows, deviation, packets)
         if source not in self._cache:
             self._cache[source] = self._build(source)
         return self._cache[source]
 
-    def _timing_hot(self, entities: Sequence[str]) -> dict[str, DataFrame | None]:
-        """Hot-entity tables for the gap windows; None where no entity is hot.
-
-        One small job counts the hot entities of all requested kinds, so a trace
-        without busy entities plans the plain window and skips the slicing.
-        """
-        if self.hot_rows is None or not entities:
-            return {e: None for e in entities}
-        # No entity can hold more packets than its whole side: one tiny aggregate
-        # settles the common case without looking at entities at all.
-        biggest = (
-            self.flows.groupBy(*self.scope, "side").agg(F.sum("packets").alias("n")).agg(F.max("n")).collect()[0][0]
-        )
-        if not biggest or biggest <= self.hot_rows:
-            return {e: None for e in entities}
-        tables = {e: P.entity_hot_table(self.flows, e, self.scope, self.hot_rows) for e in entities}
-        counts = reduce(
-            DataFrame.unionByName,
-            [t.agg(F.count(F.lit(1)).alias("n")).select(F.lit(e).alias("entity"), "n") for e, t in tables.items()],
-        )
-        found = {r["entity"]: r["n"] for r in counts.collect()}
-        return {e: (tables[e] if found.get(e, 0) > 0 else None) for e in entities}
-
-    def prepare_timing(self, sources: Sequence[str]) -> None:
-        entities = [s[len("timing_"):] for s in sources if s.startswith("timing_") and s not in self._cache]
-        hot = self._timing_hot(entities)
-        for e in entities:
-            self._cache[f"timing_{e}"] = P.timing_profile(
-                self.pair, e, self.scope, hot_rows=None if hot[e] is None else self.hot_rows, hot=hot[e]
-            )
-
     def _build(self, source: str) -> DataFrame:
         sc = self.scope
         if self.direct and source == "global":
@@ -121,45 +100,37 @@ class ProfileSet:
             return P.length_histogram(self.pair, sc)
         if source == "time":
             return P.time_histogram(self.pair, sc)
-        if source.startswith("timing_"):
-            self.prepare_timing([source])
-            return self._cache[source]
         raise KeyError(source)
 
 
-def long_table(profiles: ProfileSet, rows: Sequence[CatalogRow]) -> DataFrame:
-    """All kernel inputs of the given catalog rows as one table.
+def measure_table(profiles: ProfileSet, rows: Sequence[CatalogRow]) -> DataFrame:
+    """All measures that the given catalog rows compare, each once, as one table.
 
-    Columns: scope, kernel, metric, side, k (key as text), korder (key as a number, for
-    ordering keys or positions) and value.  Each profile is unpivoted once for all of
-    its metrics, whatever kernels they use, so every profile is computed a single time.
-    Null values are dropped except for the relative error, whose null input means an
+    Columns: scope, kernels (the codes of those that use the measure), measure (its profile and
+    name), side, k (key as text), korder (key as a number, for ordering keys or positions) and
+    value.  Null values are dropped except for the relative error, whose null input means an
     undefined score.
     """
     sc = profiles.scope
-    by_source: dict[str, list[CatalogRow]] = defaultdict(list)
+    by_source: dict[str, dict[str, set[str]]] = defaultdict(lambda: defaultdict(set))
     for r in rows:
-        by_source[r.source].append(r)
-    profiles.prepare_timing(sorted(by_source))
+        by_source[r.source][r.measure].add(r.kernel)
     parts = []
-    for source, metrics in by_source.items():
-        frame = profiles.get(source)
+    for source, measures in by_source.items():
+        frame = profiles.get(source, measures)
         key = KEY_COLUMNS.get(source)
         ids = [key] if key else []
-        wide = frame.select(*sc, "side", *ids, *[F.col(r.measure).cast("double").alias(r.metric) for r in metrics])
-        lf = wide.unpivot([*sc, "side", *ids], [r.metric for r in metrics], "metric", "value")
-        kernels = {r.metric: r.kernel for r in metrics}
-        kernel = F.create_map(*[F.lit(x) for kv in kernels.items() for x in kv])[F.col("metric")]
-        if "RE" not in kernels.values():
-            lf = lf.where(F.col("value").isNotNull())
-        else:
-            lf = lf.where(F.col("value").isNotNull() | (kernel == "RE"))
+        names = {m: f"{source}.{m}" for m in measures}
+        wide = frame.select(*sc, "side", *ids, *[F.col(m).cast("double").alias(name) for m, name in names.items()])
+        lf = wide.unpivot([*sc, "side", *ids], [F.col(f"`{name}`") for name in names.values()], "measure", "value")
+        users = {names[m]: "-".join(sorted(kernels)) for m, kernels in measures.items()}
+        kernels = F.create_map(*[F.lit(x) for pair in users.items() for x in pair])[F.col("measure")]
         numeric = key is not None and dict(frame.dtypes)[key] != "string"
         parts.append(
-            lf.select(
+            lf.where(F.col("value").isNotNull() | kernels.contains("RE")).select(
                 *sc,
-                kernel.alias("kernel"),
-                "metric",
+                kernels.alias("kernels"),
+                "measure",
                 "side",
                 (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("k"),
                 (F.col(key).cast("double") if numeric else F.lit(None).cast("double")).alias("korder"),
@@ -169,16 +140,35 @@ def long_table(profiles: ProfileSet, rows: Sequence[CatalogRow]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def metric_inputs(measured: DataFrame, rows: Sequence[CatalogRow], kernel: str) -> DataFrame:
+    """The rows of ``measure_table`` that one kernel compares, with the ``metric`` they are for."""
+    metrics: dict[str, list[str]] = defaultdict(list)
+    for r in rows:
+        if r.kernel == kernel:
+            metrics[f"{r.source}.{r.measure}"].append(r.metric)
+    of = F.create_map(*[x for m, names in metrics.items() for x in (F.lit(m), F.array(*map(F.lit, names)))])
+    used = measured.where(F.col("kernels").contains(kernel) & F.col("measure").isin(*metrics))
+    if kernel != "RE":
+        used = used.where(F.col("value").isNotNull())
+    return used.withColumn("metric", F.explode(of[F.col("measure")])).drop("kernels", "measure")
+
+
+def long_table(profiles: ProfileSet, rows: Sequence[CatalogRow]) -> DataFrame:
+    """What the metrics of one kernel compare: scope, metric, side, k, korder and value."""
+    (kernel,) = {r.kernel for r in rows}
+    return metric_inputs(measure_table(profiles, rows), rows, kernel)
+
+
 def raw_scores(profiles: ProfileSet, rows: Sequence[CatalogRow], top_n: int = D.TOP_N) -> DataFrame:
     """(scope, metric, raw) for every requested metric whose profiles are not both empty."""
     sc = profiles.scope
     unit = [*sc, "metric"]
     bounded = not sc
     kernels = sorted({r.kernel for r in rows})
-    long = profiles.keep(long_table(profiles, rows), "kernel_inputs", partition_by=["kernel"])
+    measured = profiles.keep(measure_table(profiles, rows), "measures", partition_by=["kernels"])
     results = []
     for kernel in kernels:
-        df = long.where(F.col("kernel") == kernel).drop("kernel")
+        df = metric_inputs(measured, rows, kernel)
         if kernel == "RE":
             results.append(D.relative_error_kernel(df, unit))
         elif kernel == "TK":
@@ -219,7 +209,7 @@ def score_table(
     pair: DataFrame,
     rows: Sequence[CatalogRow] = CATALOG,
     scope: Sequence[str] = (),
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
     top_n: int = D.TOP_N,
     store: TableStore | None = None,
     units: DataFrame | None = None,

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from tracefidelity.functions.scalar import (
     metric_category,
     metric_type,
-    order_bucket,
     quality_band,
     quality_label,
     round4,
     similarity_percent,
 )
-from tracefidelity.operators.prefix import running_totals
+from tracefidelity.operators.prefix import in_blocks, running_totals
 
 PERCENTILES = (5, 10, 20, 25, 30, 40, 50, 60, 70, 75, 80, 90, 95)
 TOP_K = 5
@@ -136,7 +135,7 @@ def rank_jobs(rms: DataFrame) -> DataFrame:
     """Rank jobs by rms ascending, ties by job_id, without a single-partition window."""
     scored = rms.where(F.col("rms").isNotNull()).withColumn("_one", F.lit(1))
     scored = scored.withColumn("_order", F.struct("rms", "job_id"))
-    ranked = running_totals(scored, [], "_order", ["_one"], order_bucket("rms"), prefix="_cum")
+    ranked = running_totals(in_blocks(scored, "rms", "job_id"), [], "_order", ["_one"], prefix="_cum")
     return ranked.withColumn("rank", F.col("_cum_one").cast("int")).drop("_one", "_order", "_cum_one")
 
 
