@@ -82,3 +82,16 @@ def test_ready_jobs(spark):
     df = spark.createDataFrame(events, "job_id bigint, status string, at timestamp, detail string")
     got = {r["job_id"]: (r["last_status"], r["mode"]) for r in JL.ready_jobs(df).collect()}
     assert got == {1: ("running", "parallel"), 3: ("queued", "parallel")}
+
+
+def test_quoted_fields_may_contain_the_delimiter(spark):
+    # Made-up lines for the test.
+    lines = [
+        (1, 1, '"time","a,b",pkt_len,srcip,dstip,srcport,dstport,proto'),
+        (1, 2, '1,"x,y",60,"h,1", "h2" ,80,443,TCP'),
+        (1, 3, ',,60,h"3,,80,443,'),
+        (1, 4, '1,"x,60,h,1,80,443,TCP,2'),
+    ]
+    result = U.ingest(spark.createDataFrame(lines, "upload_id bigint, line_no int, line string"))
+    found = {(r["time"], r["srcip"], r["dstip"], r["proto"]) for r in result.rows.collect()}
+    assert found == {(1.0, "h,1", "h2", "TCP"), (None, 'h"3', None, None)}

@@ -59,11 +59,10 @@ def approx_distinct(
     """
     keys = list(keys)
     sizes = keep(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")), "group_sizes")
-    # At most (rows / EXACT_BELOW) groups are large: a broadcast with a size bound.
     big = sizes.where(F.col("_rows") >= EXACT_BELOW).select(
         *[F.col(k).alias(f"_b_{k}") for k in keys], F.lit(True).alias("_big")
     )
-    tagged = df.join(F.broadcast(big), [df[k].eqNullSafe(big[f"_b_{k}"]) for k in keys], "left")
+    tagged = df.join(big, [df[k].eqNullSafe(big[f"_b_{k}"]) for k in keys], "left")
     tagged = tagged.withColumn("_big", F.coalesce(F.col("_big"), F.lit(False))).drop(*[f"_b_{k}" for k in keys])
     small_rows = tagged.where(~F.col("_big")).drop("_big")
     big_rows = tagged.where(F.col("_big")).drop("_big")
