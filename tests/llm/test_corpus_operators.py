@@ -149,3 +149,12 @@ def test_given_rules_and_mined_rules(spark):
 @pytest.mark.parametrize("operator", [duplicate_groups, similar_documents, remove_repeats, mix_sources, place_in_shards])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_passages_with_letters_that_change_at_word_ends_are_found(spark):
+    # A made-up passage: a sigma has another lower-case form at the end of a word.
+    passage = " ".join(["ΟΔΟΣ.ΑΒ"] * 7)
+    docs = spark.createDataFrame([(1, passage), (2, "ΑΒ")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    found = {row.doc_id: (row.n_hit, row.contaminated) for row in find_contamination(docs, items).collect()}
+    assert found == {1: (14, True), 2: (0, False)}

@@ -26,6 +26,11 @@ def word_list(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
 
 
+def loosely_lower(text: Column) -> Column:
+    """Lower-case all letters; a sigma at the end of a word becomes like any other."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use` of a value that is worked out once a row, however often `use` refers to it."""
     return F.transform(F.array(value), use)[0]
@@ -78,11 +83,11 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     # all letters is quick and finds at least what is equal when only A-Z are lower-cased; the
     # comparison below settles it.
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    lower_words = word_list(F.lower("text"))
+    lower_words = word_list(loosely_lower(F.col("text")))
     hits = keyed.select("doc_id", "text_key", F.lit(0).alias("place"), F.lit(0).alias("n")).where(F.lit(False))
     for row in found_in.select("n").distinct().collect():  # at most WINDOW rows
         half = (row.n + 1) // 2
-        probes = F.explode(probe_hashes(F.transform("window", lambda word: F.lower(word)), half, 1)).alias("hash")
+        probes = F.explode(probe_hashes(F.transform("window", loosely_lower), half, 1)).alias("hash")
         known = store.save(found_in.where(F.col("n") == row.n).select(probes).distinct(), f"probes-{row.n}")
         known = F.broadcast(known) if known.count() <= BROADCAST_HASHES else known
         hashes = let(lower_words, lambda words: probe_hashes(words, half, half))
