@@ -67,6 +67,24 @@ def test_similar_documents_share_a_class(docs):
     assert found[6].n_links > 0 and found[7].n_links == 0 and found[8].class_size == 2
 
 
+def test_every_similar_document_is_a_link(spark):
+    # Made-up pages of one template: groups of near copies, some of them twice, in a common frame.
+    rng, frame, texts = np.random.default_rng(8), words(20, 150), []
+    for group in range(12):
+        body = words(100 + group, 100).split()
+        for _ in range(8):
+            copy = list(body)
+            copy[rng.integers(0, 100)] = f"x{rng.integers(0, 10**6)}"
+            copy[rng.integers(0, 100)] = f"x{rng.integers(0, 10**6)}"
+            texts.append(f"{frame} {' '.join(copy)}")
+    texts += texts[::5]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    expected = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    rows = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.n_links for r in sorted(rows)] == expected
+    assert len({r.class_id for r in rows}) == 12
+
+
 def test_suffix_array_equals_sorted_suffixes():
     for text in (b"a", b"aaaa", b"mississippi", bytes(np.random.default_rng(0).integers(0, 3, 400, dtype=np.uint8))):
         expected = sorted(range(len(text)), key=lambda i, text=text: text[i:])

@@ -1,9 +1,8 @@
 """Join documents whose word 5-grams overlap, by an LSH forest with exact verification.
 
-Each tree of the forest sorts texts by a sequence of MinHash values.  Texts that share a prefix
-are compared; prefixes are shortened as long as the texts that share them fit one task, down to
-the length at which the trees together find the wanted part of all similar pairs.  Whether
-two texts are similar is then worked out from their whole sets of 5-grams.
+Each tree of the forest puts texts with the same few MinHash values into one node; the trees
+together bring the wanted part of all similar pairs into a common node.  There every text is
+compared with every other by their whole sets of 5-grams, however many share the node.
 """
 
 from __future__ import annotations
@@ -22,15 +21,14 @@ SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 TREES = 14
-#: Values by which a prefix grows or shrinks, and how often.
-STEP = 3
-STEPS = 3
-#: Texts that one task compares with each other.
-NODE_TEXTS = 4_000
+#: MinHash values that the texts of a node share.
+DEPTH = 3
+#: Cells of the matrices that texts are compared by.
+_CELLS = 1 << 24
 
-_FACTORS = np.random.default_rng(5).integers(1, 1 << 63, TREES * STEP * STEPS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(5).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-if 1 - (1 - SIMILARITY**STEP) ** TREES < RECALL:
+if 1 - (1 - SIMILARITY**DEPTH) ** TREES < RECALL:
     raise ValueError("too few trees for the wanted recall")
 
 
@@ -47,91 +45,114 @@ def shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each text the hash of all its shingles, the prefixes in each tree and the shingle set."""
+    """Of each text the hash of all its shingles, its node in each tree and the shingle set."""
     for batch in batches:
         for block in blocks(batch["text"]):
             text, hashes = shingles(block)
             first = np.flatnonzero(np.diff(text, prepend=-1))
             some, n = text[first], len(block)
             least = np.array([np.minimum.reduceat(hashes * factor, first) if len(first) else hashes for factor in _FACTORS])
-            prefixes = np.zeros((len(some), TREES * STEPS), np.int64)
+            nodes = np.zeros((len(some), TREES), np.int64)
             for tree in range(TREES):
-                prefix = np.full(len(some), tree, np.uint64)
-                for step in range(STEPS):
-                    for i in range(STEP):
-                        prefix = mix(prefix * np.uint64(31) + least[(tree * STEPS + step) * STEP + i])
-                    prefixes[:, tree * STEPS + step] = prefix.view(np.int64)
+                node = np.full(len(some), tree, np.uint64)
+                for i in range(DEPTH):
+                    node = mix(node * np.uint64(31) + least[tree * DEPTH + i])
+                nodes[:, tree] = node.view(np.int64)
             whole = np.add.reduceat(mix(hashes), first) if len(first) else hashes
             keys = pa.array(whole.view(np.int64))
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(prefixes.ravel()), TREES * STEPS).cast(pa.list_(pa.int64()))
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(nodes.ravel()), TREES).cast(pa.list_(pa.int64()))
             small = (hashes >> np.uint64(32)).astype(np.uint32)
             sets = pa.array([np.unique(part).tobytes() for part in np.split(small, first[1:])] if len(first) else [], pa.binary())
             place = np.full(n, -1)
             place[some] = np.arange(len(some))
             take = pa.array(place, mask=place < 0)
             ids = batch["doc_id"].slice(block.first, n)
-            yield pa.RecordBatch.from_arrays([ids, *(x.take(take) for x in (keys, lists, sets))], ["doc_id", "text_key", "prefixes", "shingles"])
+            yield pa.RecordBatch.from_arrays([ids, *(x.take(take) for x in (keys, lists, sets))], ["doc_id", "text_key", "nodes", "shingles"])
+
+
+def _common(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some of `rows` at a time, with how many shingles each shares with each of `columns`."""
+    sizes = np.array([len(s) for s in sets])
+    known, ids, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    text = np.repeat(np.arange(len(sets)), sizes)
+    text, ids = text[counts[ids] > 1], ids[counts[ids] > 1]
+    # The most frequent shingles are counted by a matrix product, the others text by text.
+    width = min(int((counts > 1).sum()), _CELLS // len(sets))
+    place = np.full(len(known), -1)
+    place[np.argsort(-counts, kind="stable")[:width]] = np.arange(width)
+    frequent = place[ids] >= 0
+    has = np.zeros((len(sets), width), np.float32)
+    has[text[frequent], place[ids[frequent]]] = 1
+    text, ids = text[~frequent], ids[~frequent]
+    edges = np.searchsorted(text, np.arange(len(sets) + 1))
+    mark = np.zeros(len(known), bool)
+    across = has[columns].T
+    strip = max(1, _CELLS // 16 // len(columns))
+    for some in np.split(rows, np.arange(strip, len(rows), strip)):
+        common = has[some] @ across
+        for i in np.flatnonzero(edges[some + 1] > edges[some]):
+            mine = ids[edges[some[i]] : edges[some[i] + 1]]
+            mark[mine] = True
+            common[i] += np.bincount(text[mark[ids]], minlength=len(sets))[columns]
+            mark[mine] = False
+        yield some, common
 
 
 def _link_texts(table: pa.Table) -> pa.Table:
-    """The links that connect similar texts among those that share a prefix.
+    """Links among the texts of a node, or between two blocks of them.
 
-    Starting from one text, each text reached is compared with all that aren't reached yet.
+    Of each text the number of documents it is linked to here, and the least text that its links
+    lead to.  A pair that shares a node in an earlier tree as well is left to that one.
     """
-    keys = table["text_key"].to_numpy()
-    sets = [np.frombuffer(x.as_py(), np.uint32) for x in table["shingles"]]
-    order = np.argsort(keys)
-    keys, sets = keys[order], [sets[i] for i in order]
-    known, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(table["text_key"].to_numpy())
+    keys, copies, block = (table[name].to_numpy()[order] for name in ("text_key", "copies", "block"))
+    tree, low, high = (table[name][0].as_py() for name in ("tree", "low", "high"))
+    shingle_sets = table["shingles"].combine_chunks()
+    sets = [np.frombuffer(shingle_sets[i].as_py(), np.uint32) for i in order]
+    earlier = np.array(table["nodes"].combine_chunks().flatten()).reshape(-1, TREES)[order, :tree]
     sizes = np.array([len(s) for s in sets])
-    ids = np.split(ids, np.cumsum(sizes)[:-1])
-    left, links, reached = np.arange(len(keys)), [], []
-    flat = starts = None
-    mark = np.zeros(len(known), bool)
-    while len(left) or reached:
-        if not reached:
-            reached, left, flat = [left[0]], left[1:], None
-        if not len(left):
-            break
-        if flat is None:
-            flat, starts = np.concatenate([ids[i] for i in left]), np.cumsum(sizes[left]) - sizes[left]
-        one = reached.pop()
-        mark[ids[one]] = True
-        common = np.add.reduceat(mark[flat], starts, dtype=np.int64)
-        mark[ids[one]] = False
-        similar = common >= SIMILARITY * (sizes[one] + sizes[left] - common)
-        if similar.any():
-            links += [(keys[one], keys[i]) for i in left[similar]]
-            reached += list(left[similar])
-            left, flat = left[~similar], None
-    pairs = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"a": pairs.max(1) if len(pairs) else pairs[:, 0], "b": pairs.min(1) if len(pairs) else pairs[:, 1]})
+    rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    n_links, root = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    if len(rows) and len(columns):
+        for some, common in _common(sets, rows, columns):
+            similar = common >= SIMILARITY * (sizes[some, None] + sizes[columns] - common)
+            similar &= some[:, None] != columns
+            if not similar.any():
+                continue
+            for nodes in earlier.T:
+                similar &= nodes[some, None] != nodes[columns]
+            n_links[some] += similar @ copies[columns]
+            if low != high:
+                n_links[columns] += copies[some] @ similar
+            for i in np.flatnonzero(similar.any(1)):
+                met = np.append(root[columns[similar[i]]], root[some[i]])
+                if (met != met[0]).any():
+                    joined = np.zeros(len(keys), bool)
+                    joined[met] = True
+                    root[joined[root]] = met.min()
+    linked = n_links > 0
+    return pa.table({"text_key": keys[linked], "root": keys[root[linked]], "n": n_links[linked]})
 
 
 def forest_nodes(texts: DataFrame, store: TableStore) -> DataFrame:
-    """(node, text_key) for the shortest prefixes whose texts fit one task.
+    """(node, tree, low, high, block, text_key): which texts are to be compared.
 
-    Texts that no other shares a prefix with are left out, and so are nodes with the same texts
-    as another.  Should even the longest prefix be shared by too many, they are dealt into
-    several nodes by a hash that differs from tree to tree.
+    Nodes of one text are left out, and so are nodes with the same texts as one of an earlier
+    tree.  A node is one block.
     """
-    open_ = texts.select("text_key", "prefixes", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    nodes = None
-    for step in range(STEPS):
-        here = open_.withColumn("node", F.get("prefixes", F.col("tree") * STEPS + step))
-        sizes = here.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.xxhash64("text_key") % (1 << 40)).alias("members"))
-        sizes = store.save(sizes.where("n > 1"), f"sizes-{step}")
-        fit = sizes.where(F.col("n") <= NODE_TEXTS).groupBy("n", "members").agg(F.min("node").alias("node"))
-        found = here.join(fit.select("node"), "node").select("node", "text_key")
-        nodes = found if nodes is None else nodes.union(found)
-        large = sizes.where(F.col("n") > NODE_TEXTS)
-        if large.isEmpty():
-            return nodes
-        open_ = store.save(here.join(large.select("node", "n"), "node").select("text_key", "prefixes", "tree", "node", "n"), f"large-{step}")
-        last = open_
-        open_ = open_.drop("node", "n")
-    share = F.pmod(F.xxhash64("text_key", "tree"), F.ceil(F.col("n") / NODE_TEXTS))
-    return nodes.union(last.select(F.xxhash64("node", share).alias("node"), "text_key"))
+    placed = texts.select("text_key", F.posexplode("nodes").alias("tree", "node"))
+    sizes = placed.groupBy("node").agg(
+        F.first("tree").alias("tree"),
+        F.count("*").alias("n"),
+        F.sum(F.xxhash64("text_key") % (1 << 40)).alias("members"),
+        F.bit_xor(F.xxhash64("text_key", F.lit(1))).alias("mixed"),
+    )
+    first = sizes.where("n > 1").groupBy("n", "members", "mixed").agg(F.min_by("node", "tree").alias("node"))
+    found = placed.join(store.save(first.select("node", "n"), "sizes"), "node")
+    n_blocks = F.lit(1)
+    found = found.withColumn("n_blocks", n_blocks).withColumn("block", F.pmod(F.xxhash64("text_key", "node"), "n_blocks").cast("int"))
+    met = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return met.select("node", "tree", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "text_key")
 
 
 def connect(links: DataFrame, store: TableStore) -> DataFrame:
@@ -159,10 +180,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """Classes of documents that are connected by a 5-gram Jaccard similarity of 0.8 or more.
 
     Returns one row per row of `docs` (doc_id, text; other columns are ignored): doc_id,
-    class_id (the least doc_id of the class), class_size, n_links and kept.  Texts with the same
-    5-grams are taken together; `n_links` counts the other documents with the same 5-grams and
-    the verified links to different texts that connect the class, of which each similar text
-    has at least one.  One row of each class is kept, one with the class_id.  Words are runs of
+    class_id (the least doc_id of the class), class_size, n_links and kept.  `n_links` counts the
+    other documents that are similar to this one, those with the same 5-grams included.  One row of each class is kept, one with the class_id.  Words are runs of
     letters, digits and non-ASCII characters with A-Z lower-cased.  A text of one to four words
     is one 5-gram; a null text, or one without words, is like no other and has a class of its
     own.  Rows that repeat a doc_id count as documents of their own.
@@ -170,19 +189,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     store = TableStore(docs.sparkSession, name="near-duplicates")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = docs.select("doc_id", "text").mapInArrow(
-        _sign, f"doc_id {id_type}, text_key long, prefixes array<long>, shingles binary"
+        _sign, f"doc_id {id_type}, text_key long, nodes array<long>, shingles binary"
     )
     signed = store.save(signed.withColumn("row", F.monotonically_increasing_id()), "signed")
-    texts = signed.where("text_key is not null").groupBy("text_key").agg(F.first("prefixes").alias("prefixes"))
+    texts = signed.where("text_key is not null").groupBy("text_key").agg(F.first("nodes").alias("nodes"))
     nodes = store.save(forest_nodes(store.save(texts, "texts"), store), "nodes")
 
     # Joined by merging at every size: on large inputs the candidates are too many to send around.
     candidates = nodes.select("text_key").distinct().hint("merge")
-    sets = signed.select("text_key", "shingles").join(candidates, "text_key", "left_semi").dropDuplicates(["text_key"])
-    grouped = nodes.join(store.save(sets, "sets"), "text_key").groupBy("node")
-    links = store.save(grouped.applyInArrow(_link_texts, "a long, b long").distinct(), "links")
-    roots = connect(links, store)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("n_text_links"))
+    sets = signed.select("text_key", "nodes", "shingles").join(candidates, "text_key", "left_semi").groupBy("text_key")
+    sets = sets.agg(F.first("nodes").alias("nodes"), F.first("shingles").alias("shingles"), F.count("*").alias("copies"))
+    grouped = nodes.join(store.save(sets, "sets"), "text_key").groupBy("node", "low", "high")
+    links = store.save(grouped.applyInArrow(_link_texts, "text_key long, root long, n long"), "links")
+    roots = connect(links.where("text_key != root").select(F.col("text_key").alias("a"), F.col("root").alias("b")).distinct(), store)
+    degrees = links.groupBy("text_key").agg(F.sum("n").alias("n_text_links"))
 
     # A row without words is a class of its own.
     text = F.coalesce("text_key", "row")
