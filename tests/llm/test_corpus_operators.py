@@ -67,7 +67,8 @@ def test_similar_documents_share_a_class(docs):
     assert found[6].n_links > 0 and found[7].n_links == 0 and found[8].class_size == 2
 
 
-def test_every_similar_document_is_a_link(spark):
+@pytest.mark.parametrize("task_texts", [4000, 20])
+def test_every_similar_document_is_a_link(spark, task_texts):
     # Made-up pages of one template: groups of near copies, some of them twice, in a common frame.
     rng, frame, texts = np.random.default_rng(8), words(20, 150), []
     for group in range(12):
@@ -80,7 +81,7 @@ def test_every_similar_document_is_a_link(spark):
     texts += texts[::5]
     sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
     expected = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
-    rows = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    rows = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), task_texts).collect()
     assert [r.n_links for r in sorted(rows)] == expected
     assert len({r.class_id for r in rows}) == 12
 

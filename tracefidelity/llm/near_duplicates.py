@@ -23,6 +23,8 @@ RECALL = 0.999
 TREES = 14
 #: MinHash values that the texts of a node share.
 DEPTH = 3
+#: Texts that one task compares with each other; larger nodes are compared block by block.
+TASK_TEXTS = 4_000
 #: Cells of the matrices that texts are compared by.
 _CELLS = 1 << 24
 
@@ -134,11 +136,12 @@ def _link_texts(table: pa.Table) -> pa.Table:
     return pa.table({"text_key": keys[linked], "root": keys[root[linked]], "n": n_links[linked]})
 
 
-def forest_nodes(texts: DataFrame, store: TableStore) -> DataFrame:
+def forest_nodes(texts: DataFrame, store: TableStore, task_texts: int = TASK_TEXTS) -> DataFrame:
     """(node, tree, low, high, block, text_key): which texts are to be compared.
 
     Nodes of one text are left out, and so are nodes with the same texts as one of an earlier
-    tree.  A node is one block.
+    tree.  A node of more than `task_texts` is dealt into blocks of half as many; each pair of
+    blocks (low, high) is compared on its own, so that every two texts of the node meet once.
     """
     placed = texts.select("text_key", F.posexplode("nodes").alias("tree", "node"))
     sizes = placed.groupBy("node").agg(
@@ -149,7 +152,7 @@ def forest_nodes(texts: DataFrame, store: TableStore) -> DataFrame:
     )
     first = sizes.where("n > 1").groupBy("n", "members", "mixed").agg(F.min_by("node", "tree").alias("node"))
     found = placed.join(store.save(first.select("node", "n"), "sizes"), "node")
-    n_blocks = F.lit(1)
+    n_blocks = F.when(F.col("n") <= task_texts, 1).otherwise(F.ceil(F.col("n") * 2 / task_texts)).cast("int")
     found = found.withColumn("n_blocks", n_blocks).withColumn("block", F.pmod(F.xxhash64("text_key", "node"), "n_blocks").cast("int"))
     met = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     return met.select("node", "tree", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "text_key")
@@ -176,12 +179,13 @@ def connect(links: DataFrame, store: TableStore) -> DataFrame:
     return links.select(F.col("a").alias("member"), F.col("b").alias("root"))
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(docs: DataFrame, task_texts: int = TASK_TEXTS) -> DataFrame:
     """Classes of documents that are connected by a 5-gram Jaccard similarity of 0.8 or more.
 
     Returns one row per row of `docs` (doc_id, text; other columns are ignored): doc_id,
     class_id (the least doc_id of the class), class_size, n_links and kept.  `n_links` counts the
-    other documents that are similar to this one, those with the same 5-grams included.  One row of each class is kept, one with the class_id.  Words are runs of
+    other documents that are similar to this one, those with the same 5-grams included.  One
+    task compares up to `task_texts` different texts.  One row of each class is kept, one with the class_id.  Words are runs of
     letters, digits and non-ASCII characters with A-Z lower-cased.  A text of one to four words
     is one 5-gram; a null text, or one without words, is like no other and has a class of its
     own.  Rows that repeat a doc_id count as documents of their own.
@@ -193,7 +197,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     signed = store.save(signed.withColumn("row", F.monotonically_increasing_id()), "signed")
     texts = signed.where("text_key is not null").groupBy("text_key").agg(F.first("nodes").alias("nodes"))
-    nodes = store.save(forest_nodes(store.save(texts, "texts"), store), "nodes")
+    nodes = store.save(forest_nodes(store.save(texts, "texts"), store, task_texts), "nodes")
 
     # Joined by merging at every size: on large inputs the candidates are too many to send around.
     candidates = nodes.select("text_key").distinct().hint("merge")
