@@ -35,7 +35,7 @@ from tracefidelity.llm.tokens import blocks
 from tracefidelity.session import TableStore
 
 #: Text bytes whose records one run holds, about.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 2 << 20
 #: Parts that the first side's ids are dealt into.  A part's counts fit in memory, since the two
 #: vocabularies bound them.
 PARTS = 64
