@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracefidelity.llm.tokens import Block, blocks, mix, prefix_hash, range_hash
+from tracefidelity.llm.tokens import Block, blocks, mix, powers, prefix_hash, range_hash
 from tracefidelity.session import TableStore
 
 LENGTH = 200
@@ -109,18 +109,23 @@ def induce(text: np.ndarray, smaller_next: np.ndarray, leftmost: np.ndarray) ->
 
 
 def sort_names(names: np.ndarray) -> np.ndarray:
-    """The order of the suffixes of a string of names, by ranks of ever longer prefixes."""
-    rank, reach = names, 1
-    while True:
-        after = np.zeros(len(rank), np.int64)
-        after[:-reach] = rank[reach:] + 1
-        key = rank * (len(rank) + 2) + after
-        order = np.argsort(key)
-        new = np.append(0, np.cumsum(np.diff(key[order]) > 0))
-        rank = np.empty(len(order), np.int64)
-        rank[order] = new
-        if new[-1] == len(rank) - 1 or (reach := reach * 2) >= len(rank):
-            return order
+    """The order of the suffixes of a string of names, by ranks of ever longer prefixes.
+
+    A suffix's rank is the first place of those that start like it; only shared ranks are sorted on.
+    """
+    order, rank = np.argsort(names, kind="stable"), np.empty(len(names), np.int64)
+    places, key, reach = np.arange(len(names)), names[order], 1
+    while len(places):
+        heads = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        sizes = np.diff(heads, append=len(places))
+        rank[order[places]] = np.repeat(places[heads], sizes)
+        places = places[np.repeat(sizes > 1, sizes)]
+        starts = order[places]
+        after = np.where(starts + reach < len(names), rank[np.minimum(starts + reach, len(names) - 1)] + 1, 0)
+        key = rank[starts] * (len(names) + 2) + after
+        by = np.argsort(key)
+        order[places], key, reach = starts[by], key[by], reach * 2
+    return order
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -156,10 +161,13 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     before = before[here]
     here, before = here[before >= 0], before[before >= 0]
     sums, shared = prefix_hash(text), np.zeros(len(text), np.int64)
-    reach = np.zeros(len(here), np.int64)
+    level, reach = powers(len(sums))[1], np.zeros(len(here), np.int64)
+    fixed = [(start, sums[start], level[start]) for start in (here, before)]
+    room = np.minimum(most, len(text) - np.maximum(here, before))
     for bit in range(most.bit_length() - 1, -1, -1):
-        longer = np.minimum(reach + (1 << bit), np.minimum(most, len(text) - np.maximum(here, before)))
-        reach = np.where(range_hash(sums, here, here + longer) == range_hash(sums, before, before + longer), longer, reach)
+        longer = np.minimum(reach + (1 << bit), room)
+        one, other = ((sums[start + longer] - first) * scale for start, first, scale in fixed)
+        reach = np.where(one == other, longer, reach)
     shared[here] = reach
     return shared
 
