@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracefidelity.operators.gaps import DEFAULT_HOT_ROWS, ENTITY_KEYS, inter_arrival_gaps
+from tracefidelity.operators.gaps import DEFAULT_HOT_ROWS, ENTITY_KEYS, gap_deviation, gap_statistics, previous_gap, squares_around
 from tracefidelity.sources.packets import SIDES
 
 FLOW = ENTITY_KEYS["fivetuple"]
@@ -37,15 +37,20 @@ MEAN_GAP_MIN_PACKETS = {"srcip": 10, "dstip": 1, "ippair": 1, "fivetuple": 1}
 MICROS_PER_SECOND = 1_000_000
 
 
-def flow_table(pair: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Directional flows: packets, bytes, length count, first and last time per 5-tuple."""
-    return pair.groupBy(*scope, "side", *FLOW).agg(
+def _flow_totals() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("packets"),
         F.sum("pkt_len").alias("bytes"),
         F.count("pkt_len").alias("n_len"),
+        F.count("time").alias("n_time"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
-    )
+    ]
+
+
+def flow_table(pair: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Directional flows: packets, bytes, how many have a length or time, first and last time."""
+    return pair.groupBy(*scope, "side", *FLOW).agg(*_flow_totals())
 
 
 def flow_records(flows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -153,9 +158,27 @@ def time_histogram(pair: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def entity_packets(flows: DataFrame, entity: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Packets per entity, rolled up from the flow table."""
-    return flows.groupBy(*scope, "side", *ENTITY_KEYS[entity]).agg(F.sum("packets").alias("packets"))
+# The entities whose packets lie together once they are dealt by source address.
+SOURCE_ENTITIES = ("srcip", "ippair", "fivetuple")
+
+
+def timed_flow_table(pair: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The flow table with ``gaps_<entity>`` for sources, address pairs and flows.
+
+    That is the number, mean and variance of the gaps that the flow's packets have within the
+    entity, from which any entity made of whole flows gets its own.  The packets are dealt once,
+    by source address, for all three.
+    """
+    rows = pair.repartition(*scope, "side", "srcip")
+    for entity in SOURCE_ENTITIES:
+        rows = rows.withColumn(f"_gap_{entity}", previous_gap([*scope, "side", *ENTITY_KEYS[entity]]))
+
+    def state(gap: str) -> Column:
+        return F.struct(F.count(gap).alias("n"), F.avg(gap).alias("mean"), F.var_pop(gap).alias("variance"))
+
+    return rows.groupBy(*scope, "side", *FLOW).agg(
+        *_flow_totals(), *[state(f"_gap_{entity}").alias(f"gaps_{entity}") for entity in SOURCE_ENTITIES]
+    )
 
 
 def timing_profile(
@@ -164,43 +187,68 @@ def timing_profile(
     scope: Sequence[str] = (),
     hot_rows: int = DEFAULT_HOT_ROWS,
     deviation: bool = True,
-    packets: DataFrame | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Mean gap, duration, byte rate, gap deviation and gap variation per entity.
 
-    Units stay microseconds and bytes per microsecond.  A zero duration counts as 1 in
-    the byte rate.  Flows also get ``byte_rate_all``, the rate without the two-packet
-    condition, so a one-packet flow's rate is its length.  Without ``deviation`` the packets
-    aren't put in order, and the deviation and variation of gaps are left out.  ``packets``
-    is passed on to ``inter_arrival_gaps``.
+    Without ``deviation`` the packets aren't put in order, and the deviation and variation of
+    gaps are left out.  ``totals`` is passed on to ``gap_statistics``.
     """
     keys = ENTITY_KEYS[entity]
-    rows = pair
     if deviation:
-        rows = inter_arrival_gaps(pair, keys, scope=scope, carry=("pkt_len",), hot_rows=hot_rows, packets=packets)
-    agg = rows.groupBy(*scope, "side", *keys).agg(
+        return _timing_measures(gap_statistics(pair, keys, scope, hot_rows, totals), entity, scope)
+    found = pair.groupBy(*scope, "side", *keys).agg(
         F.count(F.lit(1)).alias("packets"),
-        F.count("time").alias("_times"),
-        F.min("time").alias("_t0"),
-        F.max("time").alias("_t1"),
-        F.sum("pkt_len").alias("_bytes"),
-        *([F.stddev_pop("gap").alias("_std")] if deviation else []),
+        F.count("time").alias("times"),
+        F.min("time").alias("t0"),
+        F.max("time").alias("t1"),
+        F.sum("pkt_len").alias("bytes"),
     )
-    duration = F.col("_t1") - F.col("_t0")
+    return _timing_measures(found, entity, scope)
+
+
+def timing_from_flows(flows: DataFrame, entity: str, scope: Sequence[str] = ()) -> DataFrame:
+    """``timing_profile`` rolled up from the flow table; with gap deviations if it is a timed one."""
+    group, gaps = [*scope, "side", *ENTITY_KEYS[entity]], f"gaps_{entity}"
+    if timed := gaps in flows.columns:
+        whole = Window.partitionBy(*group)
+        duration = F.max("last_time").over(whole) - F.min("first_time").over(whole)
+        mean = F.try_divide(duration, F.sum("n_time").over(whole) - 1) if entity != "fivetuple" else F.col(f"{gaps}.mean")
+        flows = flows.withColumn("_mean", mean)
+        flows = flows.withColumn("_squares", squares_around(*[F.col(f"{gaps}.{x}") for x in ("n", "mean", "variance")], F.col("_mean")))
+    found = flows.groupBy(*group).agg(
+        F.sum("packets").alias("packets"),
+        F.sum("n_time").alias("times"),
+        F.min("first_time").alias("t0"),
+        F.max("last_time").alias("t1"),
+        F.sum("bytes").alias("bytes"),
+        *([F.sum("_squares").alias("squares")] if timed else []),
+    )
+    return _timing_measures(found.withColumn("std_gap", gap_deviation()) if timed else found, entity, scope)
+
+
+def _timing_measures(found: DataFrame, entity: str, scope: Sequence[str]) -> DataFrame:
+    """What the timing checks compare, from the totals of each entity.
+
+    Units stay microseconds and bytes per microsecond.  A zero duration counts as 1 in
+    the byte rate.  Flows also get ``byte_rate_all``, the rate without the two-packet
+    condition, so a one-packet flow's rate is its length.
+    """
+    duration = F.col("t1") - F.col("t0")
     # The gaps of an entity add up to its duration.
-    mean = F.when(F.col("_times") > 1, duration / (F.col("_times") - 1))
-    rate = F.col("_bytes") / F.when(duration == 0, F.lit(1.0)).otherwise(duration)
+    mean = F.when(F.col("times") > 1, F.try_divide(duration, F.col("times") - 1))
+    rate = F.col("bytes") / F.when(duration == 0, F.lit(1.0)).otherwise(duration)
     cols = [
         *scope,
         "side",
-        *keys,
+        *ENTITY_KEYS[entity],
         "packets",
         F.when(F.col("packets") > MEAN_GAP_MIN_PACKETS[entity], mean).alias("avg_gap"),
         duration.alias("duration"),
         F.when(F.col("packets") > 1, rate).alias("byte_rate"),
     ]
-    if deviation:
-        cols += [F.col("_std").alias("std_gap"), F.when(mean > 0, F.col("_std") / mean).alias("cv_gap")]
+    if "std_gap" in found.columns:
+        cols += ["std_gap", F.when(mean > 0, F.try_divide(F.col("std_gap"), mean)).alias("cv_gap")]
     if entity == "fivetuple":
         cols.append(rate.alias("byte_rate_all"))
-    return agg.select(*cols)
+    return found.select(*cols)

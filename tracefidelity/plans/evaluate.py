@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from tracefidelity.functions.scalar import finite_or_null, round4
 from tracefidelity.operators import distances as D
 from tracefidelity.operators import profiles as P
-from tracefidelity.operators.gaps import DEFAULT_HOT_ROWS
+from tracefidelity.operators.gaps import DEFAULT_HOT_ROWS, busy_entities, split_busy
 from tracefidelity.plans.catalog import CATALOG, CatalogRow
 from tracefidelity.session import TableStore
 
@@ -52,6 +52,7 @@ class ProfileSet:
         hot_rows: int = DEFAULT_HOT_ROWS,
         store: TableStore | None = None,
         direct: bool = False,
+        timed: bool = False,
     ):
         self.pair = pair
         self.scope = list(scope)
@@ -59,6 +60,9 @@ class ProfileSet:
         self.store = store
         # Aggregate flow-derived profiles straight from packets (one profile wanted).
         self.direct = direct
+        # Let the flow table carry gap deviations (several timing profiles wanted).
+        self.timed = timed
+        self._busy_sources: DataFrame | None = None
         self._cache: dict[str, DataFrame] = {}
 
     def keep(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
@@ -67,17 +71,37 @@ class ProfileSet:
     @property
     def flows(self) -> DataFrame:
         if "_flows" not in self._cache:
-            self._cache["_flows"] = self.keep(P.flow_table(self.pair, self.scope), "flows")
+            flows = self._timed_flows() if self.timed else P.flow_table(self.pair, self.scope)
+            self._cache["_flows"] = self.keep(flows, "flows")
         return self._cache["_flows"]
 
+    def _timed_flows(self) -> DataFrame:
+        """The flow table, with gap deviations except for flows of busy sources."""
+        by_source = [*self.scope, "side", "srcip"]
+        busy = busy_entities(self.pair, by_source, self.hot_rows)
+        if busy is None:
+            return P.timed_flow_table(self.pair, self.scope).withColumn("in_order", F.lit(True))
+        quiet, hot = split_busy(self.pair, busy, by_source)
+        self._busy_sources = hot.select(*self.pair.columns)
+        flows = P.timed_flow_table(quiet, self.scope).withColumn("in_order", F.lit(True))
+        rest = P.flow_table(self._busy_sources, self.scope).withColumn("in_order", F.lit(False))
+        return flows.unionByName(rest, allowMissingColumns=True)
+
+    def _timing(self, entity: str, deviation: bool) -> DataFrame:
+        if self.timed and entity in P.SOURCE_ENTITIES:
+            found = P.timing_from_flows(self.flows.where("in_order"), entity, self.scope)
+            if self._busy_sources is None:
+                return found
+            return found.unionByName(P.timing_profile(self._busy_sources, entity, self.scope, self.hot_rows))
+        flows = self._cache.get("_flows")
+        if flows is not None and not deviation:
+            return P.timing_from_flows(flows, entity, self.scope)
+        return P.timing_profile(self.pair, entity, self.scope, self.hot_rows, deviation, flows)
+
     def get(self, source: str, measures: Collection[str] = ORDERED_MEASURES) -> DataFrame:
         """A profile with at least the given measures."""
         if source.startswith("timing_"):
-            entity, deviation = source.removeprefix("timing_"), not ORDERED_MEASURES.isdisjoint(measures)
-            packets = None
-            if deviation and "_flows" in self._cache:
-                packets = P.entity_packets(self.flows, entity, self.scope)
-            return P.timing_profile(self.pair, entity, self.scope, self.hot_rows, deviation, packets)
+            return self._timing(source.removeprefix("timing_"), not ORDERED_MEASURES.isdisjoint(measures))
         if source not in self._cache:
             self._cache[source] = self._build(source)
         return self._cache[source]
@@ -228,7 +252,8 @@ def score_table(
         # The rank-aligned kernel reads its run tables several times: write them once.
         store = TableStore(spark, name="scores")
     flow_sources = {r.source for r in rows} & FLOW_SOURCES
-    profiles = ProfileSet(pair, scope, hot_rows, store, direct=len(flow_sources) <= 1)
+    ordered = {r.source for r in rows if r.measure in ORDERED_MEASURES} & {f"timing_{e}" for e in P.SOURCE_ENTITIES}
+    profiles = ProfileSet(pair, scope, hot_rows, store, direct=len(flow_sources) <= 1, timed=len(ordered) > 1)
     raw = raw_scores(profiles, rows, top_n)
     if scope:
         # Each scope value (for example each job) gets the whole requested catalog.
