@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
+from tests.helpers import HAND_REAL, HAND_SYNTHETIC, make_pair
 from tracefidelity.operators import series as S
+from tracefidelity.plans import custom
 from tracefidelity.plans.batch import evaluate_ready_jobs
 from tracefidelity.plans.custom import custom_check
 from tracefidelity.plans.evaluate import score_table
@@ -72,3 +74,13 @@ def test_shares_count_negative_values(spark):
     assert [row.real_share for row in S.top_categories(long, ["metric"]).orderBy("rank").collect()] == [0.6, 0.5, -0.1]
     head = S.rank_share_head(long.select("metric", "side", "value"), ["metric"]).orderBy("rank")
     assert [row.synthetic_share for row in head.collect()] == [0.6, 0.5, -0.1]
+
+
+def test_only_named_gap_tables_are_built(spark, monkeypatch):
+    built, real = [], custom.entity_gaps
+    monkeypatch.setattr(custom, "entity_gaps", lambda trace, entity: built.append(entity) or real(trace, entity))
+    pair = make_pair(spark, HAND_REAL, HAND_SYNTHETIC)
+    plain = custom_check(pair, "SELECT srcport AS key, count(*) AS value FROM {table_name} GROUP BY 1", [("m", "topnkey")])
+    assert plain.first().status == "success" and not built
+    gaps = custom_check(pair, "SELECT max(gap) AS value FROM {table_name}_SRCIP_gaps", [("m", "relative_error")])
+    assert gaps.first().status == "success" and built == ["srcip", "srcip"]

@@ -6,9 +6,11 @@ import os
 
 import pytest
 
+from tracefidelity import commands as C
+from tracefidelity.plans import reports as RP
 from tracefidelity.plans.evaluation import evaluate, write_document_json
 from tracefidelity.session import TableStore
-from tests.helpers import HAND_REAL, HAND_SYNTHETIC, make_pair
+from tests.helpers import HAND_REAL, HAND_SYNTHETIC, make_pair, norm, sorted_rows
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +39,51 @@ def test_document_json_round_trip(evaluation, scratch):
     metrics = [m["metric"] for p in ("packet", "flow_stateless", "flow_stateful") for q in doc[p]["results"] for m in q["metrics"]]
     assert len(metrics) == 135 and len(set(metrics)) == 135
     assert doc["packet"]["report"]["summary"]["count"] > 0
+
+
+def test_reports_from_one_aggregate_equal_the_single_reports(evaluation):
+    ev, _ = evaluation
+    scored = ev.scores.where("status = 'success'").selectExpr("cast(null as bigint) job_id", "*", "ordinal position")
+    for name, report in ev.reports.items():
+        single = getattr(RP, f"report_{name}")(scored)
+        assert sorted_rows(report.select(single.columns).collect()) == sorted_rows(single.collect()), name
+
+
+def test_document_lists_groups_and_failures(spark, scratch):
+    # Made-up traces without a packet on one side of some profiles and without lengths.
+    real = [(1.0, None, "A", "X", 1, 2, "TCP"), (2.0, None, "A", "X", 1, 2, "TCP")]
+    ev = evaluate(make_pair(spark, real, real), TableStore(spark, name="failures-test"))
+    doc = write_document_json(ev.document, os.path.join(scratch, "doc")).first()
+    failed = {(r.phase, r.metric) for r in ev.scores.where("status = 'error'").collect()}
+    phases = ("packet", "flow_stateless", "flow_stateful")
+    assert failed and {(p, f.metric) for p in phases for f in doc[p].report.failures} == failed
+    for p in phases:
+        report = doc[p].report
+        assert report.failed == len(report.failures) and all(f.error for f in report.failures)
+        assert sum(g["count"] for g in report.by_category.values()) == report.summary["count"]
+        assert sum(g["count"] for g in report.by_metric_type.values()) == report.summary["count"]
+
+
+def test_charts_hold_every_point_of_the_series(spark, small_dir):
+    found = {r.metric: (r.points, norm(r.real_sum), norm(r.synthetic_sum)) for r in C.result_document_charts(spark, small_dir).collect()}
+    assert len(found) == 135
+    expected = {}
+
+    def add(rows, metric, real, synthetic):
+        groups = {}
+        for r in rows:
+            groups.setdefault(metric or r.metric, []).append((r[real], r[synthetic]))
+        for name, points in groups.items():
+            sides = [[float(x) for x in side if x is not None] for side in zip(*points, strict=True)]
+            expected[name] = (len(points), *[sum(side) if side else None for side in sides])
+
+    add(C.series_scalar_pair(spark, small_dir).collect(), None, "real", "synthetic")
+    add(C.series_topn_values(spark, small_dir).collect(), None, "real", "synthetic")
+    add(C.series_topn_key_overlap(spark, small_dir).collect(), None, "in_real", "in_synthetic")
+    for name in ("top_categories", "dominant_categories", "rank_share_head", "rank_share_log"):
+        add(getattr(C, f"series_{name}")(spark, small_dir).collect(), None, "real_share", "synthetic_share")
+    add(C.series_time_histogram(spark, small_dir).collect(), "packet_stateless_time_distribution", "real_share", "synthetic_share")
+    add(C.series_length_histogram(spark, small_dir).collect(), "packet_stateless_pktlen_distribution", "real_share", "synthetic_share")
+    assert set(expected) == set(found)
+    for metric, (n, *sums) in expected.items():
+        assert found[metric] == (n, *[pytest.approx(x, rel=1e-8) for x in sums]), metric

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tracefidelity.operators.gaps import inter_arrival_gaps
+from tracefidelity.operators import gaps
+from tracefidelity.operators.gaps import busy_entities, gap_statistics, inter_arrival_gaps
 from tracefidelity.operators.prefix import in_blocks
-from tracefidelity.operators.profiles import timing_profile
+from tracefidelity.operators.profiles import timed_flow_table, timing_from_flows, timing_profile
 from tracefidelity.plans.catalog import checks_of
 from tracefidelity.plans.evaluate import score_table
 from tracefidelity.sources.packets import load_trace_pair
@@ -69,7 +70,7 @@ def test_timing_phase_scores_equal_with_and_without_slicing(spark, odd_dir):
     pair = load_trace_pair(spark, odd_dir)
     rows = checks_of(phases={"flow_stateful"})
     plain = {r["metric"]: r["score"] for r in score_table(pair, rows).collect()}
-    sliced = {r["metric"]: r["score"] for r in score_table(pair, rows, hot_rows=300).collect()}
+    sliced = {r["metric"]: r["score"] for r in score_table(pair, rows, hot_rows=301).collect()}
     assert plain == sliced and len(plain) == 40
 
 
@@ -87,3 +88,43 @@ def test_durations_and_rates_need_no_order(spark, odd_dir):
     unordered = timing_profile(pair, "srcip", deviation=False)
     assert "Window" not in unordered._jdf.queryExecution().optimizedPlan().toString()
     assert sorted_rows(unordered.select(columns).collect()) == sorted_rows(timing_profile(pair, "srcip").select(columns).collect())
+
+
+def test_nothing_is_written_without_a_busy_entity(spark, monkeypatch):
+    def write(*args, **kwargs):
+        raise AssertionError("a table was written")
+
+    monkeypatch.setattr(gaps.TableStore, "save", write)
+    pair = _hot_pair(spark)
+    assert busy_entities(pair, ["side", "srcip"], hot_rows=301) is None
+    assert inter_arrival_gaps(pair, ["srcip"], hot_rows=301).count() == pair.count()
+    assert gap_statistics(pair, ["srcip"], hot_rows=301).count() == 5
+
+
+def test_merged_states_equal_one_window(spark, odd_dir):
+    for pair, hot_rows in ((_hot_pair(spark), 17), (load_trace_pair(spark, odd_dir), 100)):
+        for keys in (["srcip"], ["dstip"]):
+            columns = ["side", *keys, "packets", "times", "t0", "t1", "bytes", "std_gap"]
+            plain = sorted_rows(gap_statistics(pair, keys).select(columns).collect())
+            merged = sorted_rows(gap_statistics(pair, keys, hot_rows=hot_rows).select(columns).collect())
+            assert len(plain) == len(merged)
+            for one, other in zip(plain, merged, strict=True):
+                assert one[:-1] == other[:-1] and one[-1] == (other[-1] if other[-1] is None else pytest.approx(other[-1], rel=1e-9))
+
+
+def test_a_burst_and_equal_gaps_merge_to_no_deviation(spark):
+    steps = [(float(t) * 0.1, 1.0, "G", "S", 1, 2, "TCP") for t in range(400)]
+    burst = [(5.0, 1.0, "H", "S", 1, 2, "TCP")] * 400
+    found = {r.srcip: r for r in gap_statistics(make_pair(spark, steps + burst, []), ["srcip"], hot_rows=20).collect()}
+    assert found["G"].std_gap < 1e-12 and found["H"].std_gap == 0.0 and found["H"].times == 400
+
+
+def test_flow_table_gives_the_timing_of_sources_pairs_and_flows(spark, odd_dir):
+    pair = load_trace_pair(spark, odd_dir)
+    flows = timed_flow_table(pair)
+    for entity in ("srcip", "ippair", "fivetuple"):
+        own = timing_profile(pair, entity)
+        rolled = timing_from_flows(flows, entity).select(own.columns)
+        assert sorted_rows([[round(x, 6) if isinstance(x, float) else x for x in r] for r in rolled.collect()]) == sorted_rows(
+            [[round(x, 6) if isinstance(x, float) else x for x in r] for r in own.collect()]
+        )

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tests.helpers import sorted_rows
+from tracefidelity import commands as C
 from tracefidelity.plans import reports as RP
 from tracefidelity.sources import saved_results as SR
 
@@ -113,3 +117,20 @@ def test_categories_types_bands_percent(spark, docs):
     assert pct[1] == 80 and pct[4] == 0 and pct[6] == 0
     sec = {(r["grouping"], r["name"]): r["count"] for r in RP.report_by_section(scored).where("job_id = 7 AND phase = 'packet'").collect()}
     assert sec[("section", "S-packet")] == 4 and sec[("metric", "packet_stateless__count")] == 1
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_completed_documents_say_what_the_reports_say(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    found = C.complete_saved_documents(spark, data).cache()
+    last = {r.job_id: r.run for r in found.groupBy("job_id").agg(F.max("run").alias("run")).collect()}
+    now = [r for r in found.collect() if r.run == last[r.job_id]]
+    for part, report, item in (
+        ("overall", C.report_overall, None), ("by_category", C.report_by_category, "category"),
+        ("by_metric_type", C.report_by_metric_type, "metric_type"),
+    ):
+        rows = [(r.job_id, r.phase, r[item] if item else "all", r.mean, r.min, r.max, r["count"]) for r in report(spark, data).collect()]
+        mine = [(r.job_id, r.phase, r.item, r.mean, r.min, r.max, r["count"]) for r in now if r.part == part]
+        assert sorted_rows(mine) == sorted_rows(rows)
+    failures = Counter((r.job_id, r.phase, r.error or "unknown error") for r in C.report_failures(spark, data).collect())
+    assert {(r.job_id, r.phase, r.item): r["count"] for r in now if r.part == "failed"} == failures

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tracefidelity.sources.packets import MissingTraceColumns, pair_traces, project_trace, read_trace_csv
+from tracefidelity.sources.packets import MissingTraceColumns, detect_delimiter, pair_traces, project_trace, read_trace_csv
 
 
 def test_read_csv_by_header_name(spark, scratch):
@@ -47,3 +47,16 @@ def test_text_ports_with_a_decimal_point_or_no_number(spark):
     columns = ["time", "pkt_len", "srcip", "dstip", "srcport", "dstport", "proto"]
     found = project_trace(spark.createDataFrame([row], columns)).first()
     assert (found.srcport, found.dstport, found.time) == (80, None, 1.0)
+
+
+@pytest.mark.parametrize("delimiter", [",", ";", "\t", "|"])
+def test_delimiter_is_found_among_others(spark, scratch, delimiter):
+    # Made-up rows whose note holds all delimiters and quotation marks.
+    path = os.path.join(scratch, "any.csv")
+    header = ["note", "time", "pkt_len", "srcip", "dstip", "srcport", "dstport", "proto"]
+    row = ['"a,b;c\td|""e"""', "1", "", '"A"', '""', "3", "4", '"TCP"']
+    with open(path, "w") as fh:
+        fh.write("\n".join(delimiter.join(x) for x in (header, row, row)) + "\n")
+    assert detect_delimiter(spark, path) == delimiter
+    found = read_trace_csv(spark, path, extra=["note"]).collect()
+    assert len(found) == 2 and found[0].note == 'a,b;c\td|"e"' and found[0].pkt_len is None and found[0].srcport == 3

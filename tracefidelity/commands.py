@@ -30,7 +30,9 @@ from tracefidelity.sources import saved_results as SR
 from tracefidelity.sources import uploads as U
 from tracefidelity.streaming import flows as ST
 from tracefidelity.operators.gaps import ENTITY_KEYS, entity_gaps
-from tracefidelity.plans.catalog import CATALOG, checks_of
+from tracefidelity.plans.catalog import CATALOG, PHASES, checks_of
+from tracefidelity.plans.charts import charts_of_document
+from tracefidelity.plans.completion import complete_documents, flatten_reports
 from tracefidelity.plans.evaluate import ProfileSet, long_table, score_table
 from tracefidelity.session import TableStore, checkpoint_dir
 from tracefidelity.sources.packets import TRACE_COLUMNS, load_trace_pair, read_table
@@ -361,12 +363,19 @@ def report_similarity_percent(spark, data_dir):
     return RP.report_similarity_percent(SR.metric_entries(_current(spark, data_dir)))
 
 
+def complete_saved_documents(spark, data_dir):
+    """Every saved document rewritten with its reports and failures, and what these then say."""
+    store = TableStore(spark, name="complete-documents")
+    whole = EV.write_document_json(complete_documents(_saved(spark, data_dir)), store.path("documents_json"))
+    return flatten_reports(whole)
+
+
 # ---- whole evaluations -----------------------------------------------------------------
 
-def evaluate_folder(spark, data_dir, name="evaluation"):
+def evaluate_folder(spark, data_dir, name="evaluation", charts=False):
     """Evaluate the folder's trace pair, writing scores, reports and the document."""
     store = TableStore(spark, name=name)
-    return EV.evaluate(load_trace_pair(spark, data_dir), store), store
+    return EV.evaluate(load_trace_pair(spark, data_dir), store, charts=charts), store
 
 
 def evaluate_trace_pair(spark, data_dir):
@@ -376,11 +385,16 @@ def evaluate_trace_pair(spark, data_dir):
 
 
 def export_result_document(spark, data_dir):
-    """The evaluation as one nested JSON document, written and read back."""
-    ev, store = evaluate_folder(spark, data_dir, name="export")
+    """The evaluation as one nested JSON document with all chart series, written and read back."""
+    ev, store = evaluate_folder(spark, data_dir, name="export", charts=True)
     return EV.write_document_json(ev.document, store.path("document_json"))
 
 
+def result_document_charts(spark, data_dir):
+    """What each metric's chart shows, as the evaluation's written JSON document holds it."""
+    return charts_of_document(export_result_document(spark, data_dir), PHASES)
+
+
 # ---- uploads, pairing and the job queue ------------------------------------------------
 
 def _lines(spark, data_dir):

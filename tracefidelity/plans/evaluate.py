@@ -183,13 +183,24 @@ def long_table(profiles: ProfileSet, rows: Sequence[CatalogRow]) -> DataFrame:
     return metric_inputs(measure_table(profiles, rows), rows, kernel)
 
 
-def raw_scores(profiles: ProfileSet, rows: Sequence[CatalogRow], top_n: int = D.TOP_N) -> DataFrame:
+def compared_measures(
+    pair: DataFrame, rows: Sequence[CatalogRow], scope: Sequence[str], hot_rows: int, store: TableStore | None
+) -> DataFrame:
+    """The ``measure_table`` of a trace pair, written once if there is a store."""
+    flow_sources = {r.source for r in rows} & FLOW_SOURCES
+    ordered = {r.source for r in rows if r.measure in ORDERED_MEASURES} & {f"timing_{e}" for e in P.SOURCE_ENTITIES}
+    profiles = ProfileSet(pair, scope, hot_rows, store, direct=len(flow_sources) <= 1, timed=len(ordered) > 1)
+    return profiles.keep(measure_table(profiles, rows), "measures", partition_by=["kernels"])
+
+
+def raw_scores(
+    measured: DataFrame, rows: Sequence[CatalogRow], scope: Sequence[str] = (), top_n: int = D.TOP_N, keep=D._identity
+) -> DataFrame:
     """(scope, metric, raw) for every requested metric whose profiles are not both empty."""
-    sc = profiles.scope
+    sc = list(scope)
     unit = [*sc, "metric"]
     bounded = not sc
     kernels = sorted({r.kernel for r in rows})
-    measured = profiles.keep(measure_table(profiles, rows), "measures", partition_by=["kernels"])
     results = []
     for kernel in kernels:
         df = metric_inputs(measured, rows, kernel)
@@ -202,7 +213,7 @@ def raw_scores(profiles: ProfileSet, rows: Sequence[CatalogRow], top_n: int = D.
         elif kernel == "JK":
             results.append(D.js_keyed_kernel(df, unit, bounded_units=bounded))
         elif kernel == "JR":
-            results.append(D.js_ranked_kernel(df, unit, bounded_units=bounded, keep=profiles.keep))
+            results.append(D.js_ranked_kernel(df, unit, bounded_units=bounded, keep=keep))
         elif kernel == "W1":
             pos = df.select(*unit, "side", F.col("korder").alias("x"), F.col("value").alias("w"))
             results.append(D.wasserstein_scaled_kernel(pos, unit))
@@ -237,10 +248,12 @@ def score_table(
     top_n: int = D.TOP_N,
     store: TableStore | None = None,
     units: DataFrame | None = None,
+    measured: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (scope, requested metric): catalog fields, ``score`` and ``status``.
 
     ``units`` lists the scope values to report, by default those that occur in ``pair``.
+    ``measured`` has the pair's ``compared_measures`` if they are there already.
 
     The score is the raw distance rounded to 4 decimals, half up.  A metric whose
     profiles are both empty, or whose distance is undefined, gets a null score and
@@ -251,10 +264,9 @@ def score_table(
     if store is None and any(r.kernel == "JR" for r in rows):
         # The rank-aligned kernel reads its run tables several times: write them once.
         store = TableStore(spark, name="scores")
-    flow_sources = {r.source for r in rows} & FLOW_SOURCES
-    ordered = {r.source for r in rows if r.measure in ORDERED_MEASURES} & {f"timing_{e}" for e in P.SOURCE_ENTITIES}
-    profiles = ProfileSet(pair, scope, hot_rows, store, direct=len(flow_sources) <= 1, timed=len(ordered) > 1)
-    raw = raw_scores(profiles, rows, top_n)
+    if measured is None:
+        measured = compared_measures(pair, rows, scope, hot_rows, store)
+    raw = raw_scores(measured, rows, scope, top_n, keep=store.save if store else D._identity)
     if scope:
         # Each scope value (for example each job) gets the whole requested catalog.
         entries = F.array(*[

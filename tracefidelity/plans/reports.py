@@ -78,6 +78,84 @@ def report_by_metric_type(scores: DataFrame) -> DataFrame:
     return _stats(scores.withColumn("metric_type", metric_type("metric")), ["job_id", "phase", "metric_type"])
 
 
+def phase_summaries(scores: DataFrame, keys=("job_id",)) -> DataFrame:
+    """All statistics of each phase, metric family and metric type, from one aggregate.
+
+    One row per key, phase, ``part`` ('overall', 'by_category' or 'by_metric_type') and ``item``,
+    with mean, median, min, max, std, count, percentiles (in the order of ``PERCENTILES``) and the
+    best and worst metrics with their scores.  A group never holds more than the catalog.
+    """
+    whole = [*keys, "phase"]
+    tagged = scores.withColumn("category", metric_category("metric")).withColumn("metric_type", metric_type("metric"))
+    sets = tagged.groupingSets([whole, [*whole, "category"], [*whole, "metric_type"]], *whole, "category", "metric_type")
+    found = sets.agg(
+        *[round4(f("score")).alias(name) for name, f in
+          {"mean": F.avg, "median": F.median, "min": F.min, "max": F.max, "std": F.stddev_pop}.items()],
+        F.count(F.lit(1)).alias("count"),
+        F.percentile("score", [p / 100.0 for p in PERCENTILES]).alias("_percentiles"),
+        F.sort_array(F.collect_list(F.struct("score", "position", "metric"))).alias("_up"),
+        F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("_down"), "position", "metric", "score"))).alias("_down"),
+        F.grouping("category").alias("_c"),
+        F.grouping("metric_type").alias("_t"),
+    )
+    first = lambda ranked: F.transform(F.slice(ranked, 1, TOP_K), lambda x: F.struct(x["metric"], x["score"]))
+    return found.select(
+        *whole,
+        F.when(F.col("_c") == 0, "by_category").when(F.col("_t") == 0, "by_metric_type").otherwise("overall").alias("part"),
+        F.when(F.col("_c") == 0, F.col("category")).when(F.col("_t") == 0, F.col("metric_type")).otherwise("all").alias("item"),
+        "mean", "median", "min", "max", "std", "count",
+        F.transform("_percentiles", round4).alias("percentiles"),
+        first("_up").alias("best"),
+        first("_down").alias("worst"),
+    )
+
+
+def phase_reports(summaries: DataFrame) -> dict[str, DataFrame]:
+    """The single reports as views of ``phase_summaries``, each as its own function returns it."""
+    overall = summaries.where("part = 'overall'")
+    group = lambda part: summaries.where(F.col("part") == part).withColumnRenamed("item", part.removeprefix("by_"))
+    ranked = lambda kind: overall.select("job_id", "phase", F.posexplode(kind).alias("_i", "_m")).select(
+        "job_id", "phase", (F.col("_i") + 1).alias("rank"), "_m.metric", "_m.score"
+    )
+    pcts = F.posexplode("percentiles").alias("_i", "value")
+    at = F.array(*[F.lit(p) for p in PERCENTILES])
+    return {
+        "overall": overall.select("job_id", "phase", "mean", "median", "min", "max", "std", "count"),
+        "percentiles": overall.select("job_id", "phase", pcts).select("job_id", "phase", at[F.col("_i")].alias("pct"), "value"),
+        "by_category": group("by_category").select("job_id", "phase", "category", "mean", "min", "max", "count"),
+        "by_metric_type": group("by_metric_type").select("job_id", "phase", "metric_type", "mean", "min", "max", "count"),
+        "best": ranked("best"),
+        "worst": ranked("worst"),
+    }
+
+
+def nested_reports(summaries: DataFrame, keys=("job_id",)) -> DataFrame:
+    """One row per key and phase with the whole phase report as one struct, ``report``."""
+    stats = F.struct("mean", "min", "max", "count")
+    of = lambda part, value: F.first(F.when(F.col("part") == part, value), ignorenulls=True)
+    grouped = lambda part: F.map_from_entries(
+        F.sort_array(F.collect_list(F.when(F.col("part") == part, F.struct("item", stats.alias("stats")))))
+    ).alias(part)
+    names = F.array(*[F.lit(str(p)) for p in PERCENTILES])
+    wide = summaries.groupBy(*keys, "phase").agg(
+        of("overall", F.struct("mean", "median", "min", "max", "std", "count")).alias("summary"),
+        of("overall", F.map_from_arrays(names, "percentiles")).alias("percentiles"),
+        grouped("by_category"),
+        grouped("by_metric_type"),
+        of("overall", F.col("best")).alias("best"),
+        of("overall", F.col("worst")).alias("worst"),
+    )
+    parts = [c for c in wide.columns if c not in (*keys, "phase")]
+    return wide.select(*keys, "phase", F.struct(*parts).alias("report"))
+
+
+def overall_rms(summary_means) -> F.Column:
+    """Root mean square of the phase means in an array, nulls left out; null if none is left."""
+    means = F.filter(summary_means, lambda x: x.isNotNull())
+    squares = F.aggregate(means, F.lit(0.0), lambda total, x: total + x * x)
+    return F.sqrt(F.try_divide(squares, F.size(means)))
+
+
 def report_by_section(scores: DataFrame) -> DataFrame:
     """Statistics per section and per full metric name, in one grouping-sets aggregate."""
     g = scores.groupingSets([["job_id", "phase", "section"], ["job_id", "phase", "metric"]], "job_id", "phase", "section", "metric")

@@ -7,7 +7,9 @@ profile is a single grouped aggregate over both traces instead of two plans.
 
 from __future__ import annotations
 
+import csv
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,10 @@ SIDES = ("real", "synthetic")
 REAL_TABLE = "real_packets"
 SYNTHETIC_TABLE = "synthetic_packets"
 
+# Delimiters that CSV files are looked through for, and how many lines decide.
+DELIMITERS = (",", ";", "\t", "|")
+SAMPLE_LINES = 100
+
 
 class MissingTraceColumns(ValueError):
     """A trace lacks one or more of the seven required columns."""
@@ -39,7 +45,7 @@ class MissingTraceColumns(ValueError):
         super().__init__("missing trace columns: " + ", ".join(self.missing))
 
 
-def project_trace(df: DataFrame) -> DataFrame:
+def project_trace(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Keep the seven trace columns, matched by name ignoring case, cast to their types.
 
     Extra columns are dropped before anything reads them, so the scan prunes them.
@@ -60,7 +66,7 @@ def project_trace(df: DataFrame) -> DataFrame:
         else:
             c = c.cast(typ)
         cols.append(c.alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def pair_traces(real: DataFrame, synthetic: DataFrame) -> DataFrame:
@@ -85,14 +91,38 @@ def load_trace_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_trace_csv(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
+def find_delimiter(lines: Sequence[str]) -> str:
+    """The delimiter of a CSV text, from its first lines.
+
+    Of the usual delimiters it is the one that finds the most trace columns in the header, then
+    the one that cuts the most lines into as many fields as the header.  Quoted fields may hold
+    any of them.
+    """
+
+    def fit(delimiter: str) -> tuple[int, int]:
+        header, *rows = list(csv.reader(lines, delimiter=delimiter)) or [[]]
+        names = {name.strip().lower() for name in header}
+        return len(names.intersection(TRACE_COLUMNS)), sum(len(row) == len(header) for row in rows)
+
+    return max(DELIMITERS, key=fit)
+
+
+def detect_delimiter(spark: SparkSession, path: str) -> str:
+    """The delimiter of the CSV files in ``path``, which share it."""
+    return find_delimiter([row.value for row in spark.read.text(path).limit(SAMPLE_LINES).collect()])
+
+
+def read_trace_csv(spark: SparkSession, path: str, delimiter: str | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """A trace from CSV files with a header, columns matched by name in any order and case.
 
-    Spark does not sniff delimiters: pass ``delimiter`` for ';'-separated files.  Values
-    are read as text and cast by name, since a schema given to the CSV reader would bind
-    columns by position.
+    Without a ``delimiter`` it is found from the first lines.
+    Fields may stand in double quotes, with double quotes inside them doubled.  ``extra`` names
+    further columns to keep, as text.  Values are read as text and cast by name, since a schema
+    given to the CSV reader would bind columns by position.
     """
-    reader = spark.read.option("header", "true").option("inferSchema", "false")
-    if delimiter:
-        reader = reader.option("sep", delimiter)
-    return project_trace(reader.csv(path))
+    delimiter = delimiter or detect_delimiter(spark, path)
+    options = {"header": "true", "inferSchema": "false", "sep": delimiter, "escape": '"'}
+    options |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    table = spark.read.options(**options).csv(path)
+    table = table.toDF(*[name.strip() for name in table.columns])
+    return project_trace(table, extra)
