@@ -128,6 +128,8 @@ def with_copies(items: DataFrame, plan: DataFrame) -> DataFrame:
     taken = (F.col("i.hash") < F.col("p.threshold")) | (
         (F.col("i.size") <= F.col("p.unused")) & (F.col("i.hash") < F.col("p.fill_threshold"))
     )
+    # A text without words fits any budget, but needs no more copies than full passes bring.
+    taken &= (F.col("i.size") > 0) | (F.col("p.passes") == 0)
     joined = items.alias("i").join(plan.alias("p"), F.col("i.source").eqNullSafe(F.col("p.source")))
     return joined.select("i.*", "p.source_size", "p.target", (F.col("p.passes") + taken.cast("long")).alias("copies"))
 

@@ -135,17 +135,20 @@ def place_in_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
 def with_shard(docs: DataFrame, shards: int = 40) -> DataFrame:
     """The documents with all their columns and their `shard`, each shard's rows together.
 
-    A column that was called `shard` before is replaced.
+    A large shard's rows lie in several partitions that follow one another.  A column that was
+    called `shard` before is replaced.  An empty table stays empty and gets the column.
     """
     items = TableStore(docs.sparkSession, name="sharding").save(keyed(docs), "items")
-    splitters, starts, _ = balanced_splitters(items, shards)
+    splitters, starts, ranges = balanced_splitters(items, shards)
+    if not ranges:
+        return docs.drop("shard").withColumn("shard", F.lit(0))
     firsts = [splitters[r - 1] if r <= len(splitters) else 1 << KEY_BITS for r in starts]
     key = shard_key(F.col("doc_id"), F.col("text"))
     placed = in_ranges(docs.select(key.alias("key"), F.struct("*").alias("row")), sorted(set(firsts)), "part")
     numbers = [0, *(bisect.bisect_right(firsts, first) for first in sorted(set(firsts)))]
     number = F.get(F.array(*map(F.lit, numbers)), F.col("part"))
     columns = [F.col(f"row.`{name}`") for name in docs.columns if name != "shard"]
-    return placed.select(*columns, number.alias("shard")).repartitionByRange(shards, "shard")
+    return placed.repartitionByRange(number, "key").select(*columns, number.alias("shard"))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
