@@ -10,7 +10,7 @@ import pytest
 from tracefidelity.llm.decontamination import find_contamination
 from tracefidelity.llm.exact import duplicate_groups, grow_directory
 from tracefidelity.llm.language import learn_profiles, nearest_profile
-from tracefidelity.llm.mixing import mix_sources
+from tracefidelity.llm.mixing import mix_sources, mixed_documents
 from tracefidelity.llm.near_duplicates import similar_documents
 from tracefidelity.llm.repeats import remove_repeats, suffix_array
 from tracefidelity.llm.scoring import RisingSequence, score_texts, train_model
@@ -119,6 +119,18 @@ def test_mix_stays_near_targets(spark):
     assert {r.copies for r in mixed} <= {0, 1, 2}
 
 
+def test_repeated_rows_are_taken_in_part(spark):
+    rows = [(1, "a b c d", "x")] * 500 + [(i, "a b", "y") for i in range(10, 310)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_sources(docs).collect()
+    assert len(mixed) == len(rows)
+    for size, doc_ids in ((4, {1}), (2, set(range(10, 310)))):
+        of_source = [r for r in mixed if r.doc_id in doc_ids]
+        assert abs(sum(r.size * r.copies for r in of_source) - of_source[0].target) <= size
+    expected = sum(r.copies for r in mixed if r.doc_id == 1)
+    assert mixed_documents(docs).where("doc_id = 1").count() == expected
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     placed = place_in_shards(spark.createDataFrame([(i, "same text") for i in range(2000)], "doc_id long, text string"), 8).collect()
     for shard in range(8):

@@ -109,29 +109,59 @@ def plan_mix(items: DataFrame, weights: tuple[float, ...], share: float, most: f
     t, i = first.alias("t"), items.alias("i")
     same = F.col("i.source").eqNullSafe(F.col("t.source"))
     fitting = i.join(t, same & (F.col("i.hash") >= F.col("t.threshold")) & (F.col("i.size") <= F.col("t.unused")))
-    second = budget_thresholds(fitting.select("i.*"), first.select("source", F.col("unused").alias("budget")), store)
-    # Take the last document too if that ends nearer to the target.
-    last = (F.col("next_size") - F.col("unused") < F.col("unused")).cast("long")
-    second = second.select("source", (F.col("threshold") + F.coalesce(last, F.lit(0))).alias("fill_threshold"))
+    fitting = fitting.select("i.*")
+    second = budget_thresholds(fitting, first.select("source", F.col("unused").alias("budget")), store)
+    i, f = fitting.where("size > 0").alias("i"), second.alias("f")
+    edge = i.join(f, F.col("i.source").eqNullSafe(F.col("f.source")) & (F.col("i.hash") == F.col("f.threshold")), "right")
+    second = edge.groupBy(F.col("f.source"), F.col("f.threshold").alias("fill_threshold"), F.col("f.unused").alias("rest")).agg(
+        F.count("i.hash").alias("n_edge")
+    )
 
     g = targets.alias("g")
     plan = (
         g.join(t, F.col("g.source").eqNullSafe(F.col("t.source")))
         .join(second.alias("f"), F.col("g.source").eqNullSafe(F.col("f.source")))
-        .select("g.*", "t.threshold", "t.unused", "f.fill_threshold")
+        .select("g.*", "t.threshold", "t.unused", "f.fill_threshold", "f.rest", "f.n_edge")
     )
     return store.save(plan, "plan")
 
 
 def with_copies(items: DataFrame, plan: DataFrame) -> DataFrame:
-    """Join the plan of its source to each item and say how often the mix takes it."""
-    taken = (F.col("i.hash") < F.col("p.threshold")) | (
-        (F.col("i.size") <= F.col("p.unused")) & (F.col("i.hash") < F.col("p.fill_threshold"))
-    )
+    """Join the plan of its source to each item and say how often the mix takes it.
+
+    Where the second threshold ends, items are taken while that ends nearer to the target.
+    """
+    joined = items.alias("i").join(plan.alias("p"), F.col("i.source").eqNullSafe(F.col("p.source")))
+    filling = (F.col("i.hash") >= F.col("p.threshold")) & (F.col("i.size") <= F.col("p.unused"))
+    edge = filling & (F.col("i.hash") == F.col("p.fill_threshold")) & (F.col("i.size") > 0)
+    taken = (F.col("i.hash") < F.col("p.threshold")) | (filling & (F.col("i.hash") < F.col("p.fill_threshold")))
+    taken |= edge & (F.col("i.size") < 2 * F.col("p.rest"))
     # A text without words fits any budget, but needs no more copies than full passes bring.
     taken &= (F.col("i.size") > 0) | (F.col("p.passes") == 0)
-    joined = items.alias("i").join(plan.alias("p"), F.col("i.source").eqNullSafe(F.col("p.source")))
-    return joined.select("i.*", "p.source_size", "p.target", (F.col("p.passes") + taken.cast("long")).alias("copies"))
+    kept = ["i.*", "p.source_size", "p.target"]
+    found = joined.select(*kept, (F.col("p.passes") + taken.cast("long")).alias("copies"))
+    if plan.where("n_edge > 1").isEmpty():
+        return found
+    shared = edge & (F.col("p.n_edge") > 1)
+    return joined.where(~shared).select(*kept, (F.col("p.passes") + taken.cast("long")).alias("copies")).union(
+        _share_edge(joined.where(shared).select(*kept, "p.passes", "p.rest"))
+    )
+
+
+def _share_edge(edge: DataFrame) -> DataFrame:
+    """Copies of the items that share the hash at which the budget of their source runs out.
+
+    Most are repeated rows.  They are counted where they are read, so however many there are,
+    only one row for each partition is put in order; then each count becomes rows again.
+    """
+    alike = edge.withColumn("_part", F.spark_partition_id()).groupBy(*edge.columns, "_part").agg(F.count("*").alias("_n"))
+    item = F.to_json(F.struct(*[c for c in edge.columns if c not in ("passes", "rest")]))
+    earlier = Window.partitionBy("source").orderBy(item, "_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.col("_n") * F.col("size")).over(earlier), F.lit(0))
+    alike = alike.withColumn("_taken", F.ceil((F.col("rest") - before) / F.col("size") - 0.5))
+    rows = alike.withColumn("_number", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
+    copies = F.col("passes") + (F.col("_number") <= F.col("_taken")).cast("long")
+    return rows.withColumn("copies", copies).drop("passes", "rest", "_part", "_n", "_taken", "_number")
 
 
 def mix_sources(
@@ -143,8 +173,8 @@ def mix_sources(
     doc_id, size, source_size, target and copies.  Copies are whole documents: as many full
     passes over a source as its target holds, then those with the lowest hashes.  A second
     threshold fills what the first document too large for the budget would leave open, from
-    documents that fit.  Null or empty texts have size 0.  Rows alike in doc_id and text are
-    taken alike.  An empty table gives an empty result.  The choice depends on the rows only,
+    documents that fit.  Null or empty texts have size 0.  Of repeated rows as many are
+    taken as the target needs.  An empty table gives an empty result.  The choice depends on the rows only,
     so a rerun repeats it.
     """
     store = TableStore(docs.sparkSession, name="mixing")
