@@ -6,17 +6,19 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tracefidelity.llm.decontamination import find_contamination
 from tracefidelity.llm.exact import duplicate_groups, grow_directory
 from tracefidelity.llm.language import learn_profiles, nearest_profile
 from tracefidelity.llm.mixing import mix_sources, mixed_documents
-from tracefidelity.llm.near_duplicates import similar_documents
+from tracefidelity.llm.near_duplicates import LONGEST, SHORTEST, TREES, lengthen_prefixes, prefix_length, similar_documents
 from tracefidelity.llm.repeats import remove_repeats, suffix_array
 from tracefidelity.llm.scoring import RisingSequence, score_texts, train_model
 from tracefidelity.llm.sharding import place_in_shards
 from tracefidelity.llm.toxicity import learn_toxicity, toxicity_score
 from tracefidelity.llm.url_filter import judge_urls
+from tracefidelity.session import TableStore
 
 COLUMNS = "doc_id long, text string, lang string, source string, size string"
 
@@ -67,8 +69,8 @@ def test_similar_documents_share_a_class(docs):
     assert found[6].n_links > 0 and found[7].n_links == 0 and found[8].class_size == 2
 
 
-@pytest.mark.parametrize("task_texts", [4000, 20])
-def test_every_similar_document_is_a_link(spark, task_texts):
+@pytest.mark.parametrize(("task_texts", "crowd"), [(4000, 50), (20, 4)])
+def test_every_similar_document_is_a_link(spark, task_texts, crowd):
     # Made-up pages of one template: groups of near copies, some of them twice, in a common frame.
     rng, frame, texts = np.random.default_rng(8), words(20, 150), []
     for group in range(12):
@@ -81,11 +83,25 @@ def test_every_similar_document_is_a_link(spark, task_texts):
     texts += texts[::5]
     sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
     expected = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
-    rows = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), task_texts).collect()
+    rows = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), task_texts, crowd).collect()
     assert [r.n_links for r in sorted(rows)] == expected
     assert len({r.class_id for r in rows}) == 12
 
 
+def test_crowded_prefixes_grow_only_as_far_as_every_text_allows(spark, scratch):
+    # Made-up signatures: 20 texts share the shortest prefix in all trees, 20 others in two trees.
+    per_tree = LONGEST - SHORTEST
+    rows = [(i, list(range(TREES)), [i] * (TREES * per_tree), 4) for i in range(20)]
+    rows += [(i, [900, 901] + [i * 100 + t for t in range(2, TREES)], [7] + [i] * (TREES * per_tree - 1), 4) for i in range(20, 40)]
+    texts = spark.createDataFrame(rows, "text_key long, nodes array<long>, rest array<int>, n_bytes int")
+    found = {r.text_key: r.nodes for r in lengthen_prefixes(texts, TableStore(spark, scratch), 10).collect()}
+    assert len({found[i][0] for i in range(20)}) == 20 and len({found[i][0] for i in range(20, 40)}) == 20
+    assert found[25][2:] == rows[25][1][2:]
+    lengths = spark.range(TREES + 1).select(prefix_length(F.col("id"))).collect()
+    missed = [(1 - 0.8**SHORTEST) ** (TREES - n) * (1 - 0.8 ** r[0]) ** n for n, r in enumerate(lengths)]
+    assert max(missed) <= 0.001 and lengths[1][0] == LONGEST and lengths[TREES][0] == 4
+
+
 def test_suffix_array_equals_sorted_suffixes():
     for text in (b"a", b"aaaa", b"mississippi", bytes(np.random.default_rng(0).integers(0, 3, 400, dtype=np.uint8))):
         expected = sorted(range(len(text)), key=lambda i, text=text: text[i:])
