@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracefidelity.llm.decontamination import find_contamination
-from tracefidelity.llm.exact import duplicate_groups, grow_directory
+from tracefidelity.llm.exact import MAX_DEPTH, duplicate_groups, further_bits, grow_directory
 from tracefidelity.llm.language import learn_profiles, nearest_profile
 from tracefidelity.llm.mixing import mix_sources, mixed_documents
 from tracefidelity.llm.near_duplicates import LONGEST, SHORTEST, TREES, lengthen_prefixes, prefix_length, similar_documents
@@ -60,6 +60,11 @@ def test_directory_splits_only_what_is_overfull():
     assert len(set(grow_directory({0: 8, 1 << 12: 8, 1 << 13: 4}, 10))) == 3
 
 
+def test_slots_of_a_full_directory_go_on_splitting(docs):
+    assert further_bits({3: 10, 4: 11, 5: 41}, 10, MAX_DEPTH) == {4: 1, 5: 3} and further_bits({3: 99}, 10, 5) == {}
+    assert sorted(duplicate_groups(docs, bucket_bytes=1).collect()) == sorted(duplicate_groups(docs).collect())
+
+
 def test_similar_documents_share_a_class(docs):
     rows = similar_documents(docs).collect()
     found = {r.doc_id: r for r in rows}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tracefidelity.session import TableStore
 
+#: Bits of the hash that the driver's directory can tell apart; slots that are still overfull go on splitting by themselves.
 MAX_DEPTH = 14
 
 
@@ -79,6 +80,13 @@ def grow_directory(load: dict[int, int], capacity: int) -> list[int]:
     return directory
 
 
+def further_bits(load: dict[int, int], capacity: int, depth: int) -> dict[int, int]:
+    """How many more bits of the hash divide each slot that is overfull when the directory is full."""
+    if depth < MAX_DEPTH:
+        return {}
+    return {slot: min(63 - depth, (-(-size // capacity) - 1).bit_length()) for slot, size in load.items() if size > capacity}
+
+
 def duplicate_groups(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
     """Group documents whose texts are equal but for the case of A-Z.
 
@@ -99,11 +107,14 @@ def duplicate_groups(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame
     load = {row[0]: row[1] for row in entries.groupBy(slot).agg(F.sum("n_bytes")).collect()}  # at most 2**MAX_DEPTH rows
     directory = grow_directory(load, bucket_bytes)
     depth = len(directory).bit_length() - 1
-    buckets = spark.createDataFrame(list(enumerate(directory)), "slot long, bucket int")
+    further = further_bits(load, bucket_bytes, depth)
+    slots = [(slot, bucket, further.get(slot, 0)) for slot, bucket in enumerate(directory)]
+    buckets = spark.createDataFrame(slots, "slot long, bucket int, further int")
+    part = F.when(F.col("further") > 0, F.expr(f"shiftright(hash, {63 - depth} - further)")).otherwise(0)
     owned = (
         entries.withColumn("slot", F.shiftright("hash", 63 - depth))
         .join(F.broadcast(buckets), "slot")
-        .repartition("bucket")
+        .repartition("bucket", part)
         .sortWithinPartitions("bucket", "hash")
         .select("hash", "entry", F.array_max("doc_ids").alias("last_id"), F.size("doc_ids").alias("n"), "text")
     )
