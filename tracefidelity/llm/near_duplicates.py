@@ -73,11 +73,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     node = mix(node * np.uint64(31) + least[tree * LONGEST + i])
                 nodes[:, tree] = node.view(np.int64)
             later = np.arange(TREES * LONGEST).reshape(TREES, LONGEST)[:, SHORTEST:].ravel()
-            rest = (mix(least[later]) >> np.uint64(32)).astype(np.uint32).view(np.int32).T
+            # A byte of each later value tells texts of one node apart well enough; equal bytes only add comparisons.
+            rest = (mix(least[later]) >> np.uint64(56)).astype(np.uint8).view(np.int8).T
             whole = np.add.reduceat(mix(hashes), first) if len(first) else hashes
             keys = pa.array(whole.view(np.int64))
             lists = pa.FixedSizeListArray.from_arrays(pa.array(nodes.ravel()), TREES).cast(pa.list_(pa.int64()))
-            tails = pa.FixedSizeListArray.from_arrays(pa.array(rest.ravel()), len(later)).cast(pa.list_(pa.int32()))
+            tails = pa.FixedSizeListArray.from_arrays(pa.array(rest.ravel()), len(later)).cast(pa.list_(pa.int8()))
             small = (hashes >> np.uint64(32)).astype(np.uint32)
             sets = pa.array([np.unique(part).tobytes() for part in np.split(small, first[1:])] if len(first) else [], pa.binary())
             place = np.full(n, -1)
@@ -249,7 +250,7 @@ def similar_documents(docs: DataFrame, task_texts: int = TASK_TEXTS, crowd: int
     store = TableStore(docs.sparkSession, name="near-duplicates")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = docs.select("doc_id", "text").mapInArrow(
-        _sign, f"doc_id {id_type}, text_key long, nodes array<long>, rest array<int>, shingles binary"
+        _sign, f"doc_id {id_type}, text_key long, nodes array<long>, rest array<tinyint>, shingles binary"
     )
     signed = store.save(signed.withColumn("row", F.monotonically_increasing_id()), "signed")
     texts = signed.where("text_key is not null").groupBy("text_key").agg(
