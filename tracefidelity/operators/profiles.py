@@ -30,6 +30,8 @@ PROFILE_SPECS = {
     "ippair": (("srcip", "dstip"), ("srcport", "dstport"), ()),
 }
 
+PORTS = {"srcport", "dstport"}
+
 # Mean gap is reported only for entities with more than this many packets.
 MEAN_GAP_MIN_PACKETS = {"srcip": 10, "dstip": 1, "ippair": 1, "fivetuple": 1}
 
@@ -61,13 +63,19 @@ def _count_tuple(cols: Sequence[str]) -> Column:
     return F.count_distinct(F.struct(*[F.col(c) for c in cols]))
 
 
+def _count_ports(port: str) -> Column:
+    return F.size(F.collect_set(port)).cast("bigint")
+
+
 def entity_profile(flows: DataFrame, entity: str, scope: Sequence[str] = ()) -> DataFrame:
     """Packets, bytes and fan-out per entity, rolled up from the flow table."""
     if entity == "fivetuple":
         return flows.select(*scope, "side", *FLOW, "packets", "bytes")
     keys, singles, tuples = PROFILE_SPECS[entity]
     aggs = [F.sum("packets").alias("packets"), F.sum("bytes").alias("bytes")]
-    aggs += [F.count_distinct(c).alias(f"n_{c}") for c in singles]
+    # Where only ports are counted, sets of them (at most 65,536) save a copy of each row per count.
+    count = _count_ports if PORTS.issuperset(singles) and not tuples else F.count_distinct
+    aggs += [count(c).alias(f"n_{c}") for c in singles]
     aggs += [_count_tuple(cols).alias(f"n_{name}") for name, cols in tuples]
     # Each flow row is one distinct 5-tuple, so distinct flows are flow rows.
     aggs.append(F.count(F.lit(1)).alias("n_flows"))
