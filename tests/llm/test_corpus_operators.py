@@ -198,6 +198,17 @@ def test_given_rules_and_mined_rules(spark):
     assert (found[102].host, found[102].path, found[102].verdict) == ("", "", "allow")
 
 
+def test_rare_tokens_of_long_addresses_are_mined(spark):
+    # Made-up addresses: the 10 most frequent tokens say nothing, those after them tell the verdict.
+    common = "/".join(f"part{i}" for i in range(10))
+    urls = [f"http://{start}/{common}/{i}" for start in ("example.com/de", "example.net/en") for i in range(50)]
+    urls += [f"http://example.org/{lang}/{common}" for lang in ("de", "en")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in judge_urls(pages, basket_tokens=4).collect()}
+    assert (found[100].verdict, found[101].verdict) == ("block", "allow")
+    assert "path:de" in found[100].mined_tokens and found[100].confidence == 1.0
+
+
 @pytest.mark.parametrize("operator", [duplicate_groups, similar_documents, remove_repeats, mix_sources, place_in_shards])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).count() == 0

@@ -8,6 +8,8 @@ only with rules that it shares that token with.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,29 +47,35 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_except(F.concat(labels, parts), F.array(F.lit("host:"), F.lit("path:")))
 
 
-def mine_rules(labelled: DataFrame, support: float, confidence: float, most_tokens: int, store: TableStore) -> DataFrame:
+def mine_rules(labelled: DataFrame, support: float, confidence: float, basket_tokens: int, store: TableStore) -> DataFrame:
     """Token combinations that predict a verdict.
 
     `labelled` has (tokens, verdict), one row per address.  A combination must occur in
-    `support` of the rows and agree with its verdict in `confidence` of its own.  Of an address
-    the `most_tokens` most frequent tokens are looked at, which bounds the combinations.
+    `support` of the rows and agree with its verdict in `confidence` of its own.  An address with
+    more than `basket_tokens` frequent tokens is mined in parts of so many, by frequency: each
+    token is looked at, and the combinations of a long address stay bounded.
     Returns index_token, tokens, verdict, confidence, support.
     """
     rows = store.save(labelled.withColumn("row", F.monotonically_increasing_id()), "labelled")
-    least = rows.count() * support
+    n_rows = rows.count()
+    least = ceil(n_rows * support)
     tokens = rows.select("row", "verdict", F.explode("tokens").alias("token"))
     frequent = store.save(tokens.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") >= least), "frequent")
     first = Window.partitionBy("row").orderBy(F.desc("n"), "token")
-    kept = tokens.join(frequent, "token").withColumn("place", F.row_number().over(first)).where(F.col("place") <= most_tokens)
+    part = F.floor((F.row_number().over(first) - 1) / basket_tokens)
     label = F.concat(F.lit(_LABEL), F.first("verdict"))
-    baskets = kept.groupBy("row").agg(F.concat(F.collect_list("token"), F.array(label)).alias("items"))
+    baskets = tokens.join(frequent, "token").withColumn("part", part).groupBy("row", "part")
+    baskets = store.save(baskets.agg(F.concat(F.collect_list("token"), F.array(label)).alias("items")).select("items"), "baskets")
+    # Support counts rows, whereas the miner takes a share of baskets; half a row less keeps rounding from adding one.
+    n_baskets = max(1, baskets.count())
+    share = max(0.0, (least - 0.5) / n_baskets)
     # The shortest combinations come to nothing without rows, so an empty table is no special case.
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0].startswith(_LABEL)).select(
         F.array_sort("antecedent").alias("tokens"),
         F.substring_index(F.col("consequent")[0], "=", -1).alias("verdict"),
         "confidence",
-        "support",
+        (F.col("support") * n_baskets / max(1, n_rows)).alias("support"),
     )
     by_token = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
     index = by_token.groupBy("tokens", "verdict", "confidence", "support").agg(F.min_by("token", F.struct("n", "token")).alias("index_token"))
@@ -79,7 +87,7 @@ def judge_urls(
     rules: tuple[tuple[str, str], ...] = SITE_RULES,
     support: float = 0.01,
     confidence: float = 0.8,
-    most_tokens: int = 12,
+    basket_tokens: int = 12,
 ) -> DataFrame:
     """A verdict for the address of each row of `pages` (page_id, url; other columns are ignored).
 
@@ -94,7 +102,7 @@ def judge_urls(
     urls = split.groupBy("host", "path").agg(F.first("given").alias("given"))
     urls = store.save(urls.withColumn("tokens", url_tokens(F.col("host"), F.col("path"))), "urls")
     labelled = urls.where("given is not null").select("tokens", F.col("given.verdict").alias("verdict"))
-    mined = mine_rules(labelled, support, confidence, most_tokens, store)
+    mined = mine_rules(labelled, support, confidence, basket_tokens, store)
 
     u = urls.where("given is null").select("host", "path", "tokens", F.explode("tokens").alias("index_token")).alias("u")
     fits = F.size(F.array_except("m.tokens", "u.tokens")) == 0
