@@ -107,3 +107,20 @@ def test_stream_reads_a_table_of_several_part_files(spark, small_dir, scratch):
         spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(2).write.parquet(f"{scratch}/{name}.parquet")
     streamed = C.stream_flow_records(spark, scratch)
     assert streamed.count() == C.flow_records(spark, small_dir).count()
+
+
+def _streamed_in_two_runs(spark, small_dir, scratch, job, log):
+    """Rows of ``job`` after each half of the packets, the second appended, and the number of batches."""
+    found = []
+    for half in (0, 1):
+        for name in ("real_packets", "synthetic_packets"):
+            mine = spark.read.parquet(f"{small_dir}/{name}.parquet").where(F.pmod(F.coalesce("srcport", F.lit(0)), F.lit(2)) == half)
+            mine.repartition(5).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+        found.append(sorted_rows(job(spark, scratch, f"{scratch}/state").collect()))
+    return found, spark.read.parquet(f"{scratch}/state/{log}").select("batch_id").distinct().count()
+
+
+def test_flow_stream_takes_many_files_in_one_batch_and_resumes(spark, small_dir, scratch):
+    found, batches = _streamed_in_two_runs(spark, small_dir, scratch, C.stream_flow_records, "flows_log")
+    assert batches == 2 and len(found[0]) < len(found[1])
+    assert found[1] == sorted_rows(C.flow_records(spark, small_dir).collect())
