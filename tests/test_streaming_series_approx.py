@@ -124,3 +124,9 @@ def test_flow_stream_takes_many_files_in_one_batch_and_resumes(spark, small_dir,
     found, batches = _streamed_in_two_runs(spark, small_dir, scratch, C.stream_flow_records, "flows_log")
     assert batches == 2 and len(found[0]) < len(found[1])
     assert found[1] == sorted_rows(C.flow_records(spark, small_dir).collect())
+
+
+def test_profile_stream_takes_many_files_in_one_batch_and_resumes(spark, small_dir, scratch):
+    found, batches = _streamed_in_two_runs(spark, small_dir, scratch, C.stream_global_profile, "profile_log")
+    assert batches == 2 and found[0] != found[1]
+    assert found[1] == sorted_rows(C.profile_global(spark, small_dir).collect())
