@@ -128,3 +128,12 @@ def test_flow_table_gives_the_timing_of_sources_pairs_and_flows(spark, odd_dir):
         assert sorted_rows([[round(x, 6) if isinstance(x, float) else x for x in r] for r in rolled.collect()]) == sorted_rows(
             [[round(x, 6) if isinstance(x, float) else x for x in r] for r in own.collect()]
         )
+
+
+def test_tasks_hold_few_packets_however_well_these_compress(spark, monkeypatch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    monkeypatch.setattr(gaps, "TASK_ROWS", 50)
+    pair = make_pair(spark, [(float(t), 1.0, f"S{t % 400}", "D", 1, 2, "TCP") for t in range(4000)], [])
+    for found in (inter_arrival_gaps(pair, ["srcip"]), gap_statistics(pair, ["srcip"]), timed_flow_table(pair)):
+        per_task = found.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+        assert per_task[0] < per_task[1] / 20
