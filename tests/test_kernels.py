@@ -200,3 +200,24 @@ def test_identical_traces_score_zero_except_short_top_keys(spark):
             assert r["score"] > 0  # fewer than ten keys: overlap is divided by 10
         elif r["score"] is not None:
             assert r["score"] == 0.0, r["metric"]
+
+
+def test_only_few_values_are_sorted_for_the_largest(spark):
+    from pyspark.sql import functions as F
+
+    from tracefidelity.operators import distances
+
+    # One metric with different values, one whose values are nearly all equal, one with three values.
+    rows = spark.range(20_000).select(
+        F.explode(F.map_from_arrays(
+            F.array(*map(F.lit, ("different", "equal", "few"))),
+            F.array(F.col("id") * 1.5, F.when(F.col("id") < 4, F.col("id") + 2.0).otherwise(1.0), F.when(F.col("id") < 3, F.col("id") - 1.0)),
+        )).alias("metric", "value"), F.lit("real").alias("side"),
+    ).where("value is not null")
+    assert distances.largest_values(rows, ["metric"], 10).groupBy("metric").count().agg(F.max("count")).first()[0] < 500
+    found = {}
+    for row in distances.topn_value_pairs(rows, ["metric"]).orderBy("metric", "rank").collect():
+        found.setdefault(row.metric, []).append(row.real)
+    assert found == {
+        "different": [(20_000 - i) * 1.5 for i in range(1, 11)], "equal": [5.0, 4.0, 3.0, 2.0] + [1.0] * 6, "few": [1.0, 0.0, -1.0],
+    }
