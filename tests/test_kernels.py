@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracefidelity.functions.scalar import round4
 from tracefidelity.operators import distances as D
 from tracefidelity.operators.prefix import in_blocks
+from tracefidelity.operators.series import rank_share_head
 from tracefidelity.plans.catalog import checks_of
 from tracefidelity.plans.evaluate import score_table
 from tests.helpers import HAND_REAL, HAND_SYNTHETIC, make_pair
@@ -221,3 +222,14 @@ def test_only_few_values_are_sorted_for_the_largest(spark):
     assert found == {
         "different": [(20_000 - i) * 1.5 for i in range(1, 11)], "equal": [5.0, 4.0, 3.0, 2.0] + [1.0] * 6, "few": [1.0, 0.0, -1.0],
     }
+
+
+def test_first_ranks_put_only_the_largest_values_in_order(spark):
+    # 20,000 different values on one side, three values of 300 each on the other.
+    many = spark.range(20_000).select(F.lit("m").alias("metric"), F.lit("real").alias("side"), (F.col("id") + 1.0).alias("value"))
+    equal = spark.range(900).select(F.lit("m").alias("metric"), F.lit("synthetic").alias("side"), (F.col("id") % 3 + 1.0).alias("value"))
+    values = many.unionByName(equal)
+    assert 500 <= D.largest_counts(values, ["metric"], 500).where("side = 'real'").count() < 2_000
+    total = 20_000 * 20_001 / 2
+    found = [(r.rank, r.real_share, r.synthetic_share) for r in rank_share_head(values, ["metric"]).orderBy("rank").collect()]
+    assert found == [(i, (20_001 - i) / total, (3 if i <= 300 else 2) / 1_800) for i in range(1, 501)]
