@@ -68,6 +68,14 @@ def test_named_metrics_unknown_names(spark):
     assert len(rows) == 2
 
 
+def test_named_metrics_are_scored_once(spark):
+    from tracefidelity.plans.custom import named_metrics
+
+    found = named_metrics(make_pair(spark, HAND_REAL, HAND_SYNTHETIC), ["packet_stateless__count"])
+    # Reading the result reads its written scores, not what they are made from.
+    assert found.inputFiles() and all("-scores/" in file for file in found.inputFiles())
+
+
 def test_custom_check_error_row(spark):
     pair = make_pair(spark, HAND_REAL, HAND_SYNTHETIC)
     from tracefidelity.plans.custom import custom_check
