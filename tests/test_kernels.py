@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tracefidelity.functions.scalar import round4
 from tracefidelity.operators import distances as D
 from tracefidelity.operators.prefix import in_blocks
-from tracefidelity.operators.series import rank_share_head
+from tracefidelity.operators.series import rank_share_head, rank_share_log
 from tracefidelity.plans.catalog import checks_of
 from tracefidelity.plans.evaluate import score_table
 from tests.helpers import HAND_REAL, HAND_SYNTHETIC, make_pair
@@ -233,3 +233,25 @@ def test_first_ranks_put_only_the_largest_values_in_order(spark):
     total = 20_000 * 20_001 / 2
     found = [(r.rank, r.real_share, r.synthetic_share) for r in rank_share_head(values, ["metric"]).orderBy("rank").collect()]
     assert found == [(i, (20_001 - i) / total, (3 if i <= 300 else 2) / 1_800) for i in range(1, 501)]
+
+
+def test_ranked_values_give_the_same_scores_and_series_without_a_new_order(spark, scratch):
+    # Equal, negative and zero values, and sides of different lengths.
+    values = _values(spark, [x % 700 - 3 for x in range(1_500)], [x * 1.5 - 2 for x in range(620)])
+    kept = []
+
+    def keep(df, name):
+        kept.append(name)
+        df.write.parquet(f"{scratch}/{len(kept)}")
+        return spark.read.parquet(f"{scratch}/{len(kept)}")
+
+    ranked = D.rank_runs(values, ["metric"], keep)
+    assert kept == ["ranked_runs"]
+    for job in (D.topn_value_pairs, D.js_ranked_kernel, rank_share_head, rank_share_log):
+        more = {"keep": keep} if job in (D.js_ranked_kernel, rank_share_log) else {}
+        found = [tuple(r)[1:] for r in job(ranked, ["metric"], **more).collect()]
+        assert kept == ["ranked_runs"], job.__name__
+        plain = [tuple(r)[1:] for r in job(values, ["metric"]).collect()]
+        assert len(found) == len(plain) > 0
+        for row, other in zip(sorted(found), sorted(plain)):
+            assert row == pytest.approx(other, rel=1e-12), job.__name__
